@@ -292,3 +292,67 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, encode(category)) AS INTE
        category, CAST(count(*) AS BIGINT) AS row_count
 FROM archive_categories GROUP BY category
 """)
+
+# ---- the original 12-hour clock --------------------------------------------------------
+
+
+def _fold(col: str) -> str:
+    return f"CASE WHEN hour({col}) = 12 THEN {col} - INTERVAL 12 HOUR ELSE {col} END"
+
+
+LEGACY_OUTAGES_CTE = OUTAGE_LINES_CTE + f""",
+legacy_outages AS (
+  SELECT msg_id, household_id, region, status, off_text, on_text,
+         {_fold('off_ts')} AS off_ts, {_fold('on_ts')} AS on_ts
+  FROM outages
+),
+legacy_clean AS (
+  SELECT * FROM legacy_outages WHERE {DURATION_EXPR} >= 180 AND status <> 2
+)
+"""
+
+EVENT_TIMES_LEGACY_SQL = _with(OUTAGE_LINES_CTE, f"""
+SELECT msg_id, off_text, on_text, {_fold('off_ts')} AS off_ts, {_fold('on_ts')} AS on_ts FROM outage_fields
+""")
+
+FORWARD_INTERVALS_LEGACY_SQL = _with(LEGACY_OUTAGES_CTE, """
+SELECT msg_id, household_id, region, off_ts, on_ts, status FROM legacy_outages WHERE on_ts > off_ts
+""")
+
+SUSTAINED_OUTAGES_LEGACY_SQL = _with(LEGACY_OUTAGES_CTE, f"""
+SELECT msg_id, household_id, region, off_ts, on_ts, status FROM legacy_outages WHERE {DURATION_EXPR} >= 180
+""")
+
+YEARLY_HOUSEHOLD_OUTAGES_LEGACY_SQL = _with(LEGACY_OUTAGES_CTE, """
+SELECT CAST(year(off_ts) AS INTEGER) AS year, household_id, CAST(count(*) AS BIGINT) AS outage_count
+FROM legacy_clean GROUP BY ALL
+""")
+
+YEARLY_REGION_OUTAGES_LEGACY_SQL = _with(LEGACY_OUTAGES_CTE, """
+SELECT CAST(year(off_ts) AS INTEGER) AS year, region, CAST(count(*) AS BIGINT) AS outage_count
+FROM legacy_clean GROUP BY ALL
+""")
+
+COMPACT_TIMES_LEGACY_SQL = _with(LEGACY_OUTAGES_CTE, """
+SELECT msg_id, strftime(off_ts, '%Y%m%d%I%M%S') AS off_compact, strftime(on_ts, '%Y%m%d%I%M%S') AS on_compact
+FROM legacy_clean
+""")
+
+SAME_DAY_COEFFICIENT_LEGACY_SQL = _with(OUTAGE_LINES_CTE, """
+SELECT msg_id, u AS units, u / 1152000.0 AS coefficient FROM (
+  SELECT msg_id,
+         CASE WHEN hour(off_ts) < 6 AND hour(on_ts) >= 22
+              THEN 14 * (21600 - (hour(off_ts) * 3600 + minute(off_ts) * 60 + second(off_ts)))
+                 + 14 * ((hour(on_ts) * 3600 + minute(on_ts) * 60 + second(on_ts)) - 79200)
+              ELSE units END AS u
+  FROM clean WHERE CAST(on_ts AS DATE) = CAST(off_ts AS DATE)
+)
+""")
+
+OVERNIGHT_COEFFICIENT_LEGACY_SQL = _with(OUTAGE_LINES_CTE, """
+SELECT msg_id, u AS units, u / 1152000.0 AS coefficient FROM (
+  SELECT msg_id,
+         units + CASE WHEN hour(off_ts) >= 22 AND hour(on_ts) BETWEEN 6 AND 21 THEN 302400 ELSE 0 END AS u
+  FROM clean WHERE duration_s < 86400 AND CAST(on_ts AS DATE) > CAST(off_ts AS DATE)
+)
+""")

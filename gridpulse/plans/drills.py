@@ -1,0 +1,81 @@
+"""Recovery drills: stop and crash a counter stream on purpose, then check its totals.
+
+A drill runs a real job over a landed export and interrupts it the ways a
+cluster does: a clean stop between runs, and an executor or driver loss in
+the middle of a micro-batch (after its deltas are written but before it is
+committed, or after our commit but before Spark records the batch done).
+Each returns the totals after the last run, which must equal the totals of
+an uninterrupted run.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+
+from gridpulse.session import work_dir
+from gridpulse.sources import tables as tb
+from gridpulse.sources.landing import land_messages, landing_stream, offset_window
+from gridpulse.streaming import jobs
+
+FILES_PER_BATCH = 2
+ROWS_PER_FILE = 6000
+
+
+class InjectedStop(RuntimeError):
+    """The failure a drill raises inside a micro-batch."""
+
+
+def fail_once(at_batch: int | None = None):
+    """A batch hook that raises the first time it runs (at `at_batch`, or at any batch)."""
+    state = {"armed": True}
+
+    def hook(batch_id: int, attempt: str) -> None:
+        if state["armed"] and (at_batch is None or batch_id == at_batch):
+            state["armed"] = False
+            raise InjectedStop(f"drill stop in batch {batch_id} ({attempt})")
+
+    return hook
+
+
+def _expect_stop(query) -> None:
+    try:
+        jobs.run_to_end(query)
+    except (StreamingQueryException, InjectedStop):
+        return
+    raise AssertionError("the drill's stop did not happen")
+
+
+def click_stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run, stop, let the topic grow, crash mid-batch, resume: daily course totals."""
+    messages = tb.click_messages(spark, base_dir)
+    root = work_dir(spark, "click-resume")
+    landing = f"{root}/_landing"
+    store = jobs.click_store(spark, root)
+
+    def stream():
+        return landing_stream(spark, landing, tb.CLICK_TOPICS, FILES_PER_BATCH)
+
+    land_messages(offset_window(messages, 0.0, 0.5), landing, ROWS_PER_FILE, mode="append")
+    jobs.run_to_end(jobs.start_click_counters(stream(), store, jobs.DRAIN))
+    land_messages(offset_window(messages, 0.5, 1.0), landing, ROWS_PER_FILE, mode="append")
+    _expect_stop(jobs.start_click_counters(stream(), store, jobs.DRAIN, before_commit=fail_once()))
+    jobs.run_to_end(jobs.start_click_counters(stream(), store, jobs.DRAIN))
+    return jobs.course_totals(store)
+
+
+def counter_replay_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outage counters after a crash before a commit and one after it: yearly household totals."""
+    messages = tb.outage_messages(spark, base_dir)
+    root = work_dir(spark, "replay-recovery")
+    landing = f"{root}/_landing"
+    land_messages(messages, landing, ROWS_PER_FILE)
+    store = jobs.outage_store(spark, root)
+
+    def stream():
+        return landing_stream(spark, landing, tb.OUTAGE_TOPICS, 1)
+
+    _expect_stop(jobs.start_outage_counters(stream(), store, jobs.DRAIN, before_commit=fail_once(1)))
+    _expect_stop(jobs.start_outage_counters(stream(), store, jobs.DRAIN, after_commit=fail_once()))
+    jobs.run_to_end(jobs.start_outage_counters(stream(), store, jobs.DRAIN))
+    return jobs.household_year_totals(store)

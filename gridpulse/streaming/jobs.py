@@ -77,13 +77,16 @@ def outage_store(spark: SparkSession, root: str, legacy: bool = False) -> Counte
 
 
 def _run(stream: DataFrame, store: CounterStore, body: Callable[[DataFrame, int, str], None],
-         trigger: Trigger, before_commit: BatchHook | None, query_name: str | None) -> StreamingQuery:
+         trigger: Trigger, before_commit: BatchHook | None, query_name: str | None,
+         after_commit: BatchHook | None = None) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         attempt = new_attempt()
         body(batch, batch_id, attempt)
         if before_commit is not None:
             before_commit(batch_id, attempt)
         store.commit(batch_id, attempt)
+        if after_commit is not None:
+            after_commit(batch_id, attempt)
 
     store.create()
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", store.checkpoint)
@@ -110,14 +113,19 @@ def click_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, at
 
 def start_click_counters(stream: DataFrame, store: CounterStore, trigger: Trigger = Trigger(),
                          before_commit: BatchHook | None = None,
-                         query_name: str | None = None) -> StreamingQuery:
-    """Daily course clicks and daily referrer clicks from a click message stream."""
+                         query_name: str | None = None,
+                         after_commit: BatchHook | None = None) -> StreamingQuery:
+    """Daily course clicks and daily referrer clicks from a click message stream.
+
+    `before_commit` and `after_commit` are called around a batch's commit
+    (for metrics or alerts); an exception there stops the query.
+    """
     counters = tuple(store.specs)
 
     def body(batch: DataFrame, batch_id: int, attempt: str) -> None:
         click_counter_batch(store, batch, batch_id, attempt, counters)
 
-    return _run(stream, store, body, trigger, before_commit, query_name)
+    return _run(stream, store, body, trigger, before_commit, query_name, after_commit)
 
 
 def outage_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, attempt: str,
@@ -145,13 +153,14 @@ def outage_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, a
 
 def start_outage_counters(stream: DataFrame, store: CounterStore, trigger: Trigger = Trigger(),
                           legacy: bool = False, before_commit: BatchHook | None = None,
-                          query_name: str | None = None) -> StreamingQuery:
+                          query_name: str | None = None,
+                          after_commit: BatchHook | None = None) -> StreamingQuery:
     """Yearly household and region outage counts and the daily household coefficient."""
 
     def body(batch: DataFrame, batch_id: int, attempt: str) -> None:
         outage_counter_batch(store, batch, batch_id, attempt, legacy)
 
-    return _run(stream, store, body, trigger, before_commit, query_name)
+    return _run(stream, store, body, trigger, before_commit, query_name, after_commit)
 
 
 def run_to_end(query: StreamingQuery) -> None:
