@@ -53,3 +53,21 @@ def assert_same_rows(df: DataFrame, con, sql: str, columns: list[str] | None = N
     for g, w in zip(got, want):
         assert g == w, f"first difference: spark {g} vs sql {w}"
     return len(got)
+
+
+def message_frame(spark, payloads, topic="weblog", start_id=1, keys=None):
+    """A message table of the given payloads, one partition, offsets in order."""
+    from gridpulse.sources.tables import MESSAGE_SCHEMA
+
+    base = dt.datetime(2022, 3, 10, 0, 0, 0)
+    rows = []
+    for i, p in enumerate(payloads):
+        key = keys[i] if keys else None
+        rows.append((start_id + i, topic, 0, start_id + i, base + dt.timedelta(seconds=i), key, p))
+    return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+
+def archive_frame(spark, lines, source_file="export_0.tsv"):
+    from gridpulse.sources.tables import ARCHIVE_SCHEMA
+
+    return spark.createDataFrame([(line, source_file) for line in lines], ARCHIVE_SCHEMA)
