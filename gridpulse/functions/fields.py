@@ -17,7 +17,7 @@ INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 def strip_trailing(text: Column, char: str) -> Column:
     """Remove every trailing occurrence of one character."""
-    return F.regexp_replace(text, "[" + char + "]+\\z", "")
+    return F.rtrim(text, F.lit(char))
 
 
 def split_fields(line: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.coefficient import FIXED_POINT_SCALE, to_coefficient
-from gridpulse.functions.times import elapsed_seconds, period_prefix
+from gridpulse.functions.times import elapsed_seconds
 
 
 def _count(df: DataFrame, keys: list[Column], name: str) -> DataFrame:
@@ -113,18 +113,72 @@ def frequency_ranking(frequency: DataFrame) -> DataFrame:
     return global_rank(frequency, order, "freq_rank").select("freq_rank", "category", "row_count")
 
 
-def row_keyed(counter: DataFrame, name: str, grain: str, period_col: str, entity: Column,
-              count_col: str | None, coef_col: str | None) -> DataFrame:
-    """A counter under its text row key `<period>_<entity>`."""
-    key = F.concat(period_prefix(F.col(period_col), grain), F.lit("_"), entity)
-    return counter.select(
-        F.lit(name).alias("counter"),
-        key.alias("row_key"),
-        (F.col(count_col) if count_col else F.lit(None)).cast("bigint").alias("total_count"),
-        (F.col(coef_col) if coef_col else F.lit(None)).cast("double").alias("coefficient"),
-    )
-
-
 def fixed_point_total(scaled: Column) -> Column:
     """A fixed-point counter (coefficient x 10,000) read back as a coefficient."""
     return scaled.cast("double") / FIXED_POINT_SCALE
+
+
+# ---- several counters from one pass ------------------------------------------------------
+#
+# A job that keeps several counters over the same input computes them as
+# grouping sets of one aggregate: the input is scanned and parsed once, each
+# row is expanded once per set before the partial aggregate, and a single
+# shuffle carries all counters.  `grouping_id()` tells the sets apart, so a
+# null key in the data is never confused with "not part of this set".
+
+CLICK_COUNTER_COLUMNS = ["counter", "day", "course_id", "referrer_host", "click_count"]
+OUTAGE_COUNTER_COLUMNS = ["counter", "year", "day", "household_id", "region", "outage_count", "units"]
+
+
+def click_counter_sets(course_clicks: DataFrame) -> DataFrame:
+    """Daily course and daily referrer counts in one pass.
+
+    counter is 'course' (key day, course_id) or 'referrer' (key day,
+    referrer_host); the key column of the other counter is null.
+    """
+    from gridpulse.functions.web import referrer_host
+
+    staged = course_clicks.select(
+        F.to_date("ts").alias("day"), "course_id", referrer_host(F.col("referrer")).alias("referrer_host")
+    )
+    # grouping_id bits follow (day, course_id, referrer_host): 1 = not grouped
+    grouped = staged.groupingSets(
+        [["day", "course_id"], ["day", "referrer_host"]], "day", "course_id", "referrer_host"
+    ).agg(F.count(F.lit(1)).alias("click_count"), F.grouping_id().alias("_set"))
+    host = F.col("referrer_host")
+    kept = (F.col("_set") == 1) | ((F.col("_set") == 2) & host.isNotNull() & (host != ""))
+    return grouped.where(kept).select(
+        F.when(F.col("_set") == 1, "course").otherwise("referrer").alias("counter"),
+        "day", "course_id", "referrer_host", "click_count",
+    )
+
+
+def outage_counter_sets(outages: DataFrame) -> DataFrame:
+    """Yearly household and region counts and daily household units in one pass.
+
+    counter is 'household_year' (year, household_id), 'region_year' (year,
+    region) or 'household_day' (day, household_id, with `units`).
+    """
+    staged = outages.select(
+        F.year("off_ts").alias("year"), F.to_date("off_ts").alias("day"), "household_id", "region", "units"
+    )
+    # grouping_id bits follow (year, day, household_id, region): 8, 4, 2, 1
+    grouped = staged.groupingSets(
+        [["year", "household_id"], ["year", "region"], ["day", "household_id"]],
+        "year", "day", "household_id", "region",
+    ).agg(
+        F.count(F.lit(1)).alias("outage_count"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.grouping_id().alias("_set"),
+    )
+    counter = (
+        F.when(F.col("_set") == 5, "household_year")
+        .when(F.col("_set") == 6, "region_year")
+        .otherwise("household_day")
+    )
+    is_day = F.col("_set") == 9
+    return grouped.select(
+        counter.alias("counter"), "year", "day", "household_id", "region",
+        F.when(~is_day, F.col("outage_count")).alias("outage_count"),
+        F.when(is_day, F.col("units")).alias("units"),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.functions.coefficient import to_coefficient
 from gridpulse.functions.times import period_prefix
 from gridpulse.operators import aggregates as agg
 from gridpulse.operators import archive as ar
@@ -180,36 +181,31 @@ def household_outage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def counter_row_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The five counters under their text row keys `<period>_<entity>`."""
-    clicks = ck.course_clicks(ck.parse_clicks(tb.click_messages(spark, base_dir)))
-    clean = og.with_units(_clean(spark, base_dir))
-    year_text = F.lpad(F.col("year").cast("string"), 4, "0")
-
-    def keyed(df: DataFrame, name: str, period, entity, count_col, coef_col) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("counter"),
-            F.concat(period, F.lit("_"), entity).alias("row_key"),
-            (F.col(count_col) if count_col else F.lit(None)).cast("bigint").alias("total_count"),
-            (F.col(coef_col) if coef_col else F.lit(None)).cast("double").alias("coefficient"),
-        )
+    """The five counters under their text row keys `<period>_<entity>`.
 
+    Each log is scanned once: its counters are grouping sets of one aggregate.
+    """
+    clicks = agg.click_counter_sets(ck.course_clicks(ck.parse_clicks(tb.click_messages(spark, base_dir))))
+    outages = agg.outage_counter_sets(og.with_units(_clean(spark, base_dir)))
     day = period_prefix(F.col("day"), "day")
-    parts = [
-        keyed(agg.daily_course_clicks(clicks), "course_day", day, F.col("course_id").cast("string"),
-              "click_count", None),
-        keyed(agg.daily_referrer_clicks(ck.referred_clicks(clicks)), "referrer_day", day,
-              F.col("referrer_host"), "click_count", None),
-        keyed(agg.yearly_outages(clean, "household_id"), "household_year", year_text,
-              F.col("household_id"), "outage_count", None),
-        keyed(agg.yearly_outages(clean, "region"), "region_year", year_text, F.col("region"),
-              "outage_count", None),
-        keyed(agg.daily_coefficient(clean, "household_id"), "household_day", day,
-              F.col("household_id"), None, "coefficient"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    year = F.lpad(F.col("year").cast("string"), 4, "0")
+    click_keys = clicks.select(
+        F.when(F.col("counter") == "course", "course_day").otherwise("referrer_day").alias("counter"),
+        F.concat(day, F.lit("_"), F.coalesce(F.col("course_id").cast("string"), F.col("referrer_host"))).alias("row_key"),
+        F.col("click_count").cast("bigint").alias("total_count"),
+        F.lit(None).cast("double").alias("coefficient"),
+    )
+    is_day = F.col("counter") == "household_day"
+    outage_keys = outages.select(
+        "counter",
+        F.concat(
+            F.when(is_day, day).otherwise(year), F.lit("_"),
+            F.when(F.col("counter") == "region_year", F.col("region")).otherwise(F.col("household_id")),
+        ).alias("row_key"),
+        F.col("outage_count").cast("bigint").alias("total_count"),
+        to_coefficient(F.col("units")).alias("coefficient"),
+    )
+    return click_keys.unionByName(outage_keys)
 
 
 # ---- the original 12-hour clock -------------------------------------------------------

@@ -17,16 +17,18 @@ from gridpulse.sources import tables as tb
 from gridpulse.sources.landing import land_messages, landing_stream, offset_window
 from gridpulse.streaming import jobs
 
-# Landing files hold at most one minute of a partition at the capped rate of
-# 100 messages per second.
+# The capped rate of the outage stream: 100 messages per second and partition,
+# so at most one minute of that per partition in a 60-second micro-batch.
 RATE_PER_PARTITION = 100
 RATE_WINDOW_SECONDS = 60
 CAP_PER_PARTITION = RATE_PER_PARTITION * RATE_WINDOW_SECONDS
-FILES_PER_BATCH = 2
+# Uncapped landing: files of up to a million messages, eight files per batch.
+ROWS_PER_FILE = 1_000_000
+FILES_PER_BATCH = 8
 
 
 def _landed(spark: SparkSession, messages: DataFrame, root: str, files: int | None = None,
-            max_rows_per_file: int = CAP_PER_PARTITION) -> str:
+            max_rows_per_file: int = ROWS_PER_FILE) -> str:
     path = f"{root}/_landing"
     land_messages(messages, path, max_rows_per_file, files)
     return path
@@ -86,7 +88,7 @@ def counter_totals_read(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def counter_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Course totals after folding the first half of the batches into one snapshot."""
-    store = run_click_counters(spark, base_dir, name="compaction", files_per_batch=1)
+    store = run_click_counters(spark, base_dir, name="compaction", files_per_batch=2)
     last = store.commits().agg({"batch_id": "max"}).first()[0]
     if last is not None:
         store.compact(last // 2)
@@ -169,7 +171,7 @@ def outage_stream_drain_resume(spark: SparkSession, base_dir: str, stages: int =
     store = jobs.outage_store(spark, root)
     for i in range(stages):
         part = offset_window(messages, i / stages, (i + 1) / stages)
-        land_messages(part, landing, CAP_PER_PARTITION, mode="append")
+        land_messages(part, landing, ROWS_PER_FILE, mode="append")
         stream = landing_stream(spark, landing, tb.OUTAGE_TOPICS, FILES_PER_BATCH)
         jobs.run_to_end(jobs.start_outage_counters(stream, store, jobs.DRAIN))
     return jobs.household_year_totals(store)
@@ -188,7 +190,7 @@ def kafka_source_earliest(spark: SparkSession, base_dir: str,
     root = work_dir(spark, "earliest")
     landing = f"{root}/_landing"
     messages = tb.click_messages(spark, base_dir).unionByName(tb.outage_messages(spark, base_dir))
-    land_messages(messages, landing, CAP_PER_PARTITION)
+    land_messages(messages, landing, ROWS_PER_FILE)
     stream = landing_stream(spark, landing, tb.parse_topic_list(topics), FILES_PER_BATCH)
     lines = stream.select("topic", "kafka_partition", "kafka_offset", stream["payload"].alias("line"))
     out = f"{root}/lines"

@@ -6,8 +6,9 @@ the batch's per-key deltas to durable counter tables (see
 `gridpulse.sinks.counters`).  Keys come from event time, so a line of any age
 adds to its own day or year: there is no watermark and periods never close.
 
-One micro-batch = one parse, persisted while its two or three counters are
-written, then one commit.  A batch that runs again writes a new attempt and
+One micro-batch = one parse and one aggregate for all its counters (grouping
+sets); the small aggregate is cached while its slices are written, then one
+commit.  A batch that runs again writes a new attempt and
 replaces the earlier one for readers.
 """
 
@@ -97,18 +98,22 @@ def _run(stream: DataFrame, store: CounterStore, body: Callable[[DataFrame, int,
 
 def click_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, attempt: str,
                         counters: tuple[str, ...] = ("course_day", "referrer_day")) -> None:
-    """Writes one micro-batch's course and referrer deltas."""
-    courses = ck.course_clicks(ck.parse_clicks(batch)).select("ts", "course_id", "referrer")
-    courses = courses.persist(StorageLevel.MEMORY_AND_DISK)
+    """Writes one micro-batch's course and referrer deltas.
+
+    Both counters come from one aggregate (grouping sets); only that small
+    result is cached while its slices are written.
+    """
+    sets = agg.click_counter_sets(ck.course_clicks(ck.parse_clicks(batch)))
+    sets = sets.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if "course_day" in counters:
-            store.write_delta("course_day", agg.daily_course_clicks(courses), batch_id, attempt)
+            course = sets.where(F.col("counter") == "course").select("day", "course_id", "click_count")
+            store.write_delta("course_day", course, batch_id, attempt)
         if "referrer_day" in counters:
-            store.write_delta(
-                "referrer_day", agg.daily_referrer_clicks(ck.referred_clicks(courses)), batch_id, attempt
-            )
+            referrer = sets.where(F.col("counter") == "referrer").select("day", "referrer_host", "click_count")
+            store.write_delta("referrer_day", referrer, batch_id, attempt)
     finally:
-        courses.unpersist()
+        sets.unpersist()
 
 
 def start_click_counters(stream: DataFrame, store: CounterStore, trigger: Trigger = Trigger(),
@@ -135,11 +140,15 @@ def outage_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, a
         clean = og.with_legacy_stream_units(og.clean_outages_legacy(batch))
     else:
         clean = og.with_units(og.clean_outages(batch))
-    clean = clean.select("household_id", "region", "off_ts", "units").persist(StorageLevel.MEMORY_AND_DISK)
+    sets = agg.outage_counter_sets(clean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write_delta("household_year", agg.yearly_outages(clean, "household_id"), batch_id, attempt)
-        store.write_delta("region_year", agg.yearly_outages(clean, "region"), batch_id, attempt)
-        units = agg.daily_units(clean, "household_id")
+        def part(name: str, *cols: str) -> DataFrame:
+            return sets.where(F.col("counter") == name).select(*cols)
+
+        store.write_delta("household_year", part("household_year", "year", "household_id", "outage_count"),
+                          batch_id, attempt)
+        store.write_delta("region_year", part("region_year", "year", "region", "outage_count"), batch_id, attempt)
+        units = part("household_day", "day", "household_id", "units")
         if legacy:
             # The original store added each batch's coefficient sum, scaled by
             # 10,000 and truncated, to the running counter.
@@ -148,7 +157,7 @@ def outage_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, a
         else:
             store.write_delta("household_day", units, batch_id, attempt)
     finally:
-        clean.unpersist()
+        sets.unpersist()
 
 
 def start_outage_counters(stream: DataFrame, store: CounterStore, trigger: Trigger = Trigger(),
