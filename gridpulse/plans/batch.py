@@ -304,3 +304,8 @@ def category_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def frequency_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.frequency_ranking(category_frequency(spark, base_dir))
+
+
+def archive_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive lines unusable for the coefficient: line, source_file, reason."""
+    return ar.archive_rejects(tb.outage_archive(spark, base_dir))

@@ -61,8 +61,10 @@ def offset_window(messages: DataFrame, lower: float, upper: float) -> DataFrame:
         F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi")
     )
     rel = (F.col("kafka_offset") - F.col("_lo")) / F.greatest(F.col("_hi") - F.col("_lo") + 1, F.lit(1))
+    # One row per topic partition: its size is bounded by the partition count,
+    # so it is broadcast and the message table is never shuffled for the join.
     return (
-        messages.join(bounds, ["topic", "kafka_partition"])
+        messages.join(F.broadcast(bounds), ["topic", "kafka_partition"])
         .where((rel >= lower) & (rel < upper))
         .select(*MESSAGE_COLUMNS)
     )

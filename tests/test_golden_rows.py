@@ -18,6 +18,8 @@ from tests.support import archive_frame, message_frame
 
 DAY = dt.date(2022, 3, 9)
 
+# All log lines below are made up for the test; many are malformed on purpose.
+
 
 def click(path, status="200", referrer="-", tail=""):
     return f"192.0.2.1\t2022-03-09 14:05:00\tGET {path} HTTP/1.1\t{status}\t{referrer}{tail}"
