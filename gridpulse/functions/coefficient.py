@@ -20,9 +20,10 @@ Two forms are provided:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridpulse.functions.fields import evaluate_once
 from gridpulse.functions.times import (
     SECONDS_PER_DAY,
     day_number,
@@ -81,10 +82,27 @@ def legacy_units(off: Column, on: Column) -> Column:
     `off` and `on` are the times the original code saw (already folded where
     it folded them).  Reversed intervals get a value too, as they did.
     """
-    a = second_of_day(off)
-    b = second_of_day(on)
-    delta = elapsed_seconds(off, on)
-    same = F.dayofyear(off) == F.dayofyear(on)
+    return _legacy_from_parts(
+        second_of_day(off), second_of_day(on), elapsed_seconds(off, on),
+        F.dayofyear(off) == F.dayofyear(on),
+    )
+
+
+def with_legacy_units(df: DataFrame, off: Column, on: Column, name: str = "units") -> DataFrame:
+    """Adds `legacy_units(off, on)` as a column, with its inputs computed once per row."""
+    staged = evaluate_once(df, df.columns, {
+        "_a": second_of_day(off),
+        "_b": second_of_day(on),
+        "_delta": elapsed_seconds(off, on),
+        "_same": F.dayofyear(off) == F.dayofyear(on),
+    })
+    units = _legacy_from_parts(F.col("_a"), F.col("_b"), F.col("_delta"), F.col("_same"))
+    return staged.withColumn(name, units).drop("_a", "_b", "_delta", "_same")
+
+
+def _legacy_from_parts(a: Column, b: Column, delta: Column, same: Column) -> Column:
+    """The case table on second of day of cut (a) and restoration (b), elapsed
+    seconds and whether both fall on the same day of the year."""
     whole = F.when(same | (delta < SECONDS_PER_DAY), F.lit(0).cast("bigint")).otherwise(
         F.floor(delta / SECONDS_PER_DAY).cast("bigint")
     )

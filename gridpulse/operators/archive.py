@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.functions.coefficient import legacy_units, standard_units, to_coefficient
+from gridpulse.functions.coefficient import standard_units, to_coefficient
+from gridpulse.functions.coefficient import with_legacy_units as add_legacy_units
 from gridpulse.functions.fields import evaluate_once, field, split_fields
 from gridpulse.functions.times import fold_noon, parse_compact
 
@@ -129,5 +130,8 @@ def archive_categories(archive: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOU
 
 
 def with_archive_units(records: DataFrame, legacy: bool = False) -> DataFrame:
-    units = (legacy_units if legacy else standard_units)(F.col("off_ts"), F.col("on_ts"))
-    return records.withColumn("units", units).withColumn("coefficient", to_coefficient(F.col("units")))
+    if legacy:
+        with_units = add_legacy_units(records, F.col("off_ts"), F.col("on_ts"))
+    else:
+        with_units = records.withColumn("units", standard_units(F.col("off_ts"), F.col("on_ts")))
+    return with_units.withColumn("coefficient", to_coefficient(F.col("units")))

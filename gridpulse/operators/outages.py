@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.functions.coefficient import (
-    legacy_units,
     standard_units,
     to_coefficient,
 )
+from gridpulse.functions.coefficient import with_legacy_units as add_legacy_units
 from gridpulse.functions.fields import evaluate_once, field, parse_int, split_fields
 from gridpulse.functions.times import (
     compact_stamp,
@@ -179,17 +179,22 @@ def with_legacy_stream_units(outages: DataFrame) -> DataFrame:
     The stream rewrote validated times as 12-hour stamps and read them back,
     so the weights see every hour modulo 12.
     """
-    units = legacy_units(fold_afternoon(F.col("off_ts")), fold_afternoon(F.col("on_ts")))
-    return outages.withColumn("units", units).withColumn(
-        "coefficient", to_coefficient(F.col("units"))
+    staged = evaluate_once(outages, outages.columns, {
+        "_off12": fold_afternoon(F.col("off_ts")),
+        "_on12": fold_afternoon(F.col("on_ts")),
+    })
+    return (
+        add_legacy_units(staged, F.col("_off12"), F.col("_on12"))
+        .drop("_off12", "_on12")
+        .withColumn("coefficient", to_coefficient(F.col("units")))
     )
 
 
 def with_legacy_units(outages: DataFrame) -> DataFrame:
     """Legacy `units` of the times as given (the original case table)."""
-    return outages.withColumn(
-        "units", legacy_units(F.col("off_ts"), F.col("on_ts"))
-    ).withColumn("coefficient", to_coefficient(F.col("units")))
+    return add_legacy_units(outages, F.col("off_ts"), F.col("on_ts")).withColumn(
+        "coefficient", to_coefficient(F.col("units"))
+    )
 
 
 def compact_times_legacy(outages: DataFrame) -> DataFrame:
