@@ -55,3 +55,25 @@ def test_global_rank_matches_a_full_sort(spark, partitions):
     got = sorted((r["rank"], r["category"]) for r in ranked.collect())
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == [(i + 1, c) for i, (c, _) in enumerate(want)]
+
+
+def test_archive_text_files_feed_the_export(spark, tmp_path):
+    """Archive lines read straight from exported text files, then the coefficient export."""
+    from gridpulse.plans.jobs import write_archive_coefficients
+    from gridpulse.session import work_dir
+    from gridpulse.sinks.text import read_tuple_text
+    from gridpulse.sources.tables import read_text_lines
+
+    # Made-up export files for the test.
+    (tmp_path / "export_a.tsv").write_text(
+        "1\tE1\tS\tplanned\t20220301010000\t20220301030000\tnote\t2\n\n"
+        "2\tE1\tS\tplanned\t20220301050000\t20220301230000\tnote\t2\n"
+    )
+    (tmp_path / "export_b.tsv").write_text("3\tE2\tS\tfault\t20220301080000\t20220301080036\n4\tE3\tS\n")
+    lines = read_text_lines(spark, str(tmp_path))
+    assert lines.count() == 5
+    assert {r["source_file"].rsplit("/", 1)[-1] for r in lines.collect()} == {"export_a.tsv", "export_b.tsv"}
+    out = f"{work_dir(spark, 'text-export')}/out"
+    write_archive_coefficients(lines, out)
+    got = {r["entity_id"]: r["coefficient"] for r in read_tuple_text(spark, out).collect()}
+    assert got == pytest.approx({"E1": 0.825, "E2": 0.00040625})
