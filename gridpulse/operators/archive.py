@@ -83,20 +83,33 @@ def archive_outages(archive: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOUT)
     )
 
 
-def archive_rejects(archive: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Lines that are not usable outage records: line, source_file, reason."""
+def triage_archive(archive: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every line once: typed record columns, the line and a reject reason.
+
+    `reason` is null exactly for lines usable by the coefficient job.
+    """
     f = F.col("_fields")
-    off_ts = parse_compact(field(f, layout.off))
-    on_ts = parse_compact(field(f, layout.on))
+    staged = evaluate_once(_fields(archive), ["line", "source_file", "_n", "_fields"], {
+        "off_ts": parse_compact(field(f, layout.off)),
+        "on_ts": parse_compact(field(f, layout.on)),
+    })
     reason = (
         F.when(F.col("_n") < layout.record_fields, "field_count")
-        .when(off_ts.isNull(), "bad_off_time")
-        .when(on_ts.isNull(), "bad_on_time")
-        .when(on_ts < off_ts, "reversed")
+        .when(F.col("off_ts").isNull(), "bad_off_time")
+        .when(F.col("on_ts").isNull(), "bad_on_time")
+        .when(F.col("on_ts") < F.col("off_ts"), "reversed")
+    )
+    return staged.select(
+        field(f, layout.entity).alias("entity_id"),
+        field(f, layout.category).alias("category"),
+        "off_ts", "on_ts", "source_file", "line", reason.alias("reason"),
     )
+
+
+def archive_rejects(archive: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Lines that are not usable outage records: line, source_file, reason."""
     return (
-        _fields(archive)
-        .withColumn("reason", reason)
+        triage_archive(archive, layout)
         .where(F.col("reason").isNotNull())
         .select("line", "source_file", "reason")
     )

@@ -104,3 +104,14 @@ def request_paths(messages: DataFrame) -> DataFrame:
         .withColumn("path", request_path(F.col("request")))
         .where(F.col("path").isNotNull())
     )
+
+
+def triage_clicks(messages: DataFrame, prefix: str = COURSE_PREFIX) -> DataFrame:
+    """Every message once: the typed click columns, its payload and a reject reason.
+
+    `reason` is null exactly for accepted clicks, so one pass can feed both
+    the typed table and the quarantine.
+    """
+    return _parsed(messages, prefix).withColumn("reason", _reject_reason()).select(
+        *CLICK_COLUMNS, "payload", "reason"
+    )

@@ -103,20 +103,8 @@ def clean_outages(messages: DataFrame, min_seconds: int = MIN_OUTAGE_SECONDS) ->
 
 def outage_rejects(messages: DataFrame, min_seconds: int = MIN_OUTAGE_SECONDS) -> DataFrame:
     """Messages that are not clean outages: msg_id, payload, reason."""
-    duration = elapsed_seconds(F.col("off_ts"), F.col("on_ts"))
-    reason = (
-        F.when(F.col("payload").isNull(), "null_payload")
-        .when(F.col("_n") != 5, "field_count")
-        .when(F.col("off_ts").isNull(), "bad_off_time")
-        .when(F.col("on_ts").isNull(), "bad_on_time")
-        .when(F.col("status").isNull(), "bad_status")
-        .when(duration <= 0, "reversed_or_zero_length")
-        .when(duration < min_seconds, "too_short")
-        .when(F.col("status") == INVALID_STATUS, "invalid_status")
-    )
     return (
-        _parsed(messages)
-        .withColumn("reason", reason)
+        triage_outages(messages, min_seconds)
         .where(F.col("reason").isNotNull())
         .select("msg_id", "payload", "reason")
     )
@@ -204,3 +192,25 @@ def compact_times_legacy(outages: DataFrame) -> DataFrame:
         compact_stamp_12h(F.col("off_ts")).alias("off_compact"),
         compact_stamp_12h(F.col("on_ts")).alias("on_compact"),
     )
+
+
+def triage_outages(messages: DataFrame, min_seconds: int = MIN_OUTAGE_SECONDS) -> DataFrame:
+    """Every message once: typed outage columns, duration, payload and a reject reason.
+
+    `reason` is null exactly for clean outages.
+    """
+    duration = elapsed_seconds(F.col("off_ts"), F.col("on_ts"))
+    reason = (
+        F.when(F.col("payload").isNull(), "null_payload")
+        .when(F.col("_n") != 5, "field_count")
+        .when(F.col("off_ts").isNull(), "bad_off_time")
+        .when(F.col("on_ts").isNull(), "bad_on_time")
+        .when(F.col("status").isNull(), "bad_status")
+        .when(duration <= 0, "reversed_or_zero_length")
+        .when(duration < min_seconds, "too_short")
+        .when(F.col("status") == INVALID_STATUS, "invalid_status")
+    )
+    return _parsed(messages).select(
+        "msg_id", "arrival_ts", "household_id", "region", "off_ts", "on_ts", "status",
+        duration.alias("duration_s"), "payload", reason.alias("reason"),
+    )

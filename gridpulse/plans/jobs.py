@@ -71,42 +71,71 @@ def category_frequency_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- ingest with quarantine -------------------------------------------------------------------
+#
+# An ingest job parses its input once and writes one dataset partitioned by
+# `outcome`: `outcome=accepted` is the typed table, `outcome=rejected` the
+# quarantine.  Columns that do not apply to an outcome are null, which
+# Parquet stores at almost no cost; readers select one partition, so only
+# that folder is scanned.
+
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+CLICK_TYPED = ck.CLICK_COLUMNS
+CLICK_QUARANTINE = ["msg_id", "payload", "reason"]
+OUTAGE_TYPED = ["msg_id", "arrival_ts", "household_id", "region", "off_ts", "on_ts", "status", "duration_s"]
+OUTAGE_QUARANTINE = ["msg_id", "payload", "reason"]
+ARCHIVE_TYPED = ["entity_id", "category", "off_ts", "on_ts", "source_file"]
+ARCHIVE_QUARANTINE = ["line", "source_file", "reason"]
+
+
+def _write_triaged(triaged: DataFrame, typed: list[str], quarantine: list[str], path: str) -> None:
+    accepted = F.col("reason").isNull()
+    columns = []
+    for name in dict.fromkeys(typed + quarantine):
+        if name in typed and name in quarantine:
+            columns.append(F.col(name))
+        elif name in typed:
+            columns.append(F.when(accepted, F.col(name)).alias(name))
+        else:
+            columns.append(F.when(~accepted, F.col(name)).alias(name))
+    outcome = F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome")
+    triaged.select(*columns, outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+
+
+def read_outcome(spark: SparkSession, path: str, outcome: str, columns: list[str]) -> DataFrame:
+    """One side of an ingest: the typed table (accepted) or the quarantine (rejected)."""
+    return spark.read.parquet(path).where(F.col("outcome") == outcome).select(*columns)
 
 
 def write_click_ingest(messages: DataFrame, path: str) -> None:
-    """Typed clicks to `<path>/clicks`, rejected messages to `<path>/quarantine`."""
-    ck.parse_clicks(messages).write.mode("errorifexists").parquet(f"{path}/clicks")
-    ck.click_rejects(messages).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    """Typed clicks and rejected messages from one pass over the messages."""
+    _write_triaged(ck.triage_clicks(messages), CLICK_TYPED, CLICK_QUARANTINE, path)
 
 
 def write_outage_ingest(messages: DataFrame, path: str) -> None:
-    """Clean outages to `<path>/outages`, everything else to `<path>/quarantine`."""
-    clean = og.clean_outages(messages).select(
-        "msg_id", "arrival_ts", "household_id", "region", "off_ts", "on_ts", "status", "duration_s"
-    )
-    clean.write.mode("errorifexists").parquet(f"{path}/outages")
-    og.outage_rejects(messages).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    """Clean outages and every other message (with a reason) from one pass."""
+    _write_triaged(og.triage_outages(messages), OUTAGE_TYPED, OUTAGE_QUARANTINE, path)
 
 
 def write_archive_ingest(archive: DataFrame, path: str) -> None:
-    """Usable archive records to `<path>/records`, other lines to `<path>/quarantine`."""
-    ar.archive_outages(archive).write.mode("errorifexists").parquet(f"{path}/records")
-    ar.archive_rejects(archive).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    """Usable archive records and the other lines (with a reason) from one pass."""
+    _write_triaged(ar.triage_archive(archive), ARCHIVE_TYPED, ARCHIVE_QUARANTINE, path)
 
 
 def click_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = work_dir(spark, "click-ingest")
+    path = f"{work_dir(spark, 'click-ingest')}/clicks"
     write_click_ingest(tb.click_messages(spark, base_dir), path)
-    return spark.read.parquet(f"{path}/clicks")
+    return read_outcome(spark, path, ACCEPTED, CLICK_TYPED)
 
 
 def outage_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = work_dir(spark, "outage-ingest")
+    path = f"{work_dir(spark, 'outage-ingest')}/outages"
     write_outage_ingest(tb.outage_messages(spark, base_dir), path)
-    return spark.read.parquet(f"{path}/outages")
+    return read_outcome(spark, path, ACCEPTED, OUTAGE_TYPED)
 
 
 def archive_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = work_dir(spark, "archive-ingest")
+    path = f"{work_dir(spark, 'archive-ingest')}/records"
     write_archive_ingest(tb.outage_archive(spark, base_dir), path)
-    return spark.read.parquet(f"{path}/records")
+    return read_outcome(spark, path, ACCEPTED, ARCHIVE_TYPED)

@@ -184,3 +184,27 @@ def test_category_report_order(spark):
     files = sorted(spark.read.text(path).select(F.input_file_name().alias("f"), "value").collect(),
                    key=lambda r: r["f"])
     assert [r["value"] for r in files] == ["planned\t3", "storm\t2", "fault\t1"]
+
+
+@pytest.mark.parametrize("kind", ["click", "outage", "archive"])
+def test_ingest_writes_both_sides_in_one_pass(spark, kind):
+    if kind == "click":
+        data, write = message_frame(spark, CLICKS), jobs.write_click_ingest
+        typed, quarantine = jobs.CLICK_TYPED, jobs.CLICK_QUARANTINE
+        accepted = ck.parse_clicks(data)
+        rejected = ck.click_rejects(data)
+    elif kind == "outage":
+        data, write = message_frame(spark, OUTAGES, topic="outage-log"), jobs.write_outage_ingest
+        typed, quarantine = jobs.OUTAGE_TYPED, jobs.OUTAGE_QUARANTINE
+        accepted = og.clean_outages(data)
+        rejected = og.outage_rejects(data)
+    else:
+        data, write = archive_frame(spark, ARCHIVE), jobs.write_archive_ingest
+        typed, quarantine = jobs.ARCHIVE_TYPED, jobs.ARCHIVE_QUARANTINE
+        accepted = ar.archive_outages(data)
+        rejected = ar.archive_rejects(data)
+    path = f"{work_dir(spark, 'golden-ingest')}/out"
+    write(data, path)
+    rows = lambda df, cols: sorted(map(tuple, df.select(*cols).collect()), key=repr)
+    assert rows(jobs.read_outcome(spark, path, jobs.ACCEPTED, typed), typed) == rows(accepted, typed)
+    assert rows(jobs.read_outcome(spark, path, jobs.REJECTED, quarantine), quarantine) == rows(rejected, quarantine)
