@@ -202,3 +202,33 @@ def kafka_source_earliest(spark: SparkSession, base_dir: str,
     )
     jobs.run_to_end(query)
     return spark.read.schema(lines.schema).parquet(out)
+
+
+def kafka_source_resume(spark: SparkSession, base_dir: str, group: str = "click-lines") -> DataFrame:
+    """A named group's click lines: none of the backlog at its first start, then only new messages.
+
+    The click export lands in two stages.  The group first starts after the
+    first stage (and so skips it); the second run delivers the messages of
+    the second stage only, from the saved position.
+    """
+    from gridpulse.streaming.groups import LandingGroup, batch_folder_writer
+
+    messages = tb.click_messages(spark, base_dir)
+    root = work_dir(spark, "group-resume")
+    landing = f"{root}/_landing"
+    out = f"{root}/lines"
+    columns = ["topic", "kafka_partition", "kafka_offset", "line"]
+    consumer = LandingGroup(spark, landing, f"{root}/groups/{group}", tb.CLICK_TOPICS, FILES_PER_BATCH)
+
+    def lines(batch: DataFrame, batch_id: int) -> None:
+        batch_folder_writer(out, columns)(batch.withColumnRenamed("payload", "line"), batch_id)
+
+    land_messages(offset_window(messages, 0.0, 0.5), landing, ROWS_PER_FILE, mode="append")
+    jobs.run_to_end(consumer.start(lines))
+    land_messages(offset_window(messages, 0.5, 1.0), landing, ROWS_PER_FILE, mode="append")
+    jobs.run_to_end(consumer.start(lines))
+    schema = "topic string, kafka_partition int, kafka_offset bigint, line string, batch_id bigint"
+    try:
+        return spark.read.schema(schema).parquet(out).select(*columns)
+    except Exception:
+        return spark.createDataFrame([], schema).select(*columns)

@@ -1,0 +1,91 @@
+"""Named consumers of a landing folder.
+
+A group that has never run starts at the newest position: everything already
+in the folder is skipped, and only files that arrive later are delivered.
+After that the group resumes from its checkpoint.  This is the landing-folder
+counterpart of a Kafka subscription with a group id and
+`startingOffsets=latest` (see `gridpulse.sources.kafka.subscribe_group`).
+
+Skipping is a first micro-batch whose handler ignores its input: the file
+source records those files as processed without reading them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable, Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from gridpulse.sources.landing import landing_stream
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+_MARKER_SCHEMA = T.StructType([T.StructField("started_at", T.TimestampNTZType())])
+
+
+class LandingGroup:
+    """A named consumer of a landing folder; its state lives under `root`."""
+
+    def __init__(self, spark: SparkSession, landing: str, root: str, topics: Iterable[str] | None = None,
+                 max_files_per_trigger: int | None = None):
+        self.spark = spark
+        self.landing = landing
+        self.root = root.rstrip("/")
+        self.topics = list(topics) if topics is not None else None
+        self.max_files_per_trigger = max_files_per_trigger
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint"
+
+    @property
+    def _marker(self) -> str:
+        return f"{self.root}/_started"
+
+    def has_position(self) -> bool:
+        """Whether the group has run before (and so has a saved position)."""
+        try:
+            return self.spark.read.schema(_MARKER_SCHEMA).parquet(self._marker).limit(1).count() > 0
+        except AnalysisException:
+            return False
+
+    def _stream(self) -> DataFrame:
+        return landing_stream(self.spark, self.landing, self.topics, self.max_files_per_trigger)
+
+    def _skip_backlog(self) -> None:
+        def ignore(batch: DataFrame, batch_id: int) -> None:
+            return None
+
+        query = (
+            landing_stream(self.spark, self.landing, self.topics)
+            .writeStream.foreachBatch(ignore)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        self.spark.createDataFrame([(dt.datetime.now(),)], _MARKER_SCHEMA).write.mode("append").parquet(
+            self._marker
+        )
+
+    def start(self, handler: BatchHandler, available_now: bool = True,
+              processing_time: str = "60 seconds") -> StreamingQuery:
+        """Starts delivering micro-batches to `handler`, from the newest position on first start."""
+        if not self.has_position():
+            self._skip_backlog()
+        writer = self._stream().writeStream.foreachBatch(handler).option("checkpointLocation", self.checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+        return writer.start()
+
+
+def batch_folder_writer(path: str, columns: list[str]) -> BatchHandler:
+    """A handler writing each micro-batch to `<path>/batch_id=<n>`, replacing a replayed batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*columns).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write

@@ -171,3 +171,22 @@ def test_rate_cap_per_partition(spark):
     assert sum(n for _, _, n, _, _ in seen) == 69
     for _, _, n, lo, hi in seen:
         assert hi - lo + 1 == n  # each batch reads a contiguous offset range of a partition
+
+
+def test_group_starts_at_newest_then_resumes(spark):
+    from gridpulse.streaming.groups import LandingGroup
+
+    root = work_dir(spark, "t-group")
+    landing = f"{root}/_landing"
+    land_file(spark, landing, CLICKS[:3], "weblog", 1)
+    seen = []
+    consumer = LandingGroup(spark, landing, f"{root}/group", CLICK_TOPICS)
+    record = lambda batch, batch_id: seen.extend(r["msg_id"] for r in batch.collect())
+    jobs.run_to_end(consumer.start(record))
+    assert seen == []  # the backlog at first start is skipped
+    land_file(spark, landing, CLICKS[3:5], "weblog", 10)
+    jobs.run_to_end(consumer.start(record))
+    assert sorted(seen) == [10, 11]
+    land_file(spark, landing, CLICKS[5:6], "weblog", 20)
+    jobs.run_to_end(consumer.start(record))
+    assert sorted(seen) == [10, 11, 20]
