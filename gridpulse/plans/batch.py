@@ -309,3 +309,13 @@ def frequency_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 def archive_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive lines unusable for the coefficient: line, source_file, reason."""
     return ar.archive_rejects(tb.outage_archive(spark, base_dir))
+
+
+def daily_category_coefficient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted outage duration per day and cause category, from the archive.
+
+    The same records and weights as the feeder coefficient, keyed by cause, so
+    causes can be compared by their impact rather than by their row counts.
+    """
+    records = ar.with_archive_units(ar.archive_outages(tb.outage_archive(spark, base_dir)))
+    return agg.daily_coefficient(records, "category")

@@ -356,3 +356,8 @@ SELECT msg_id, u AS units, u / 1152000.0 AS coefficient FROM (
   FROM clean WHERE duration_s < 86400 AND CAST(on_ts AS DATE) > CAST(off_ts AS DATE)
 )
 """)
+
+DAILY_CATEGORY_COEFFICIENT_SQL = _with(ARCHIVE_LINES_CTE, """
+SELECT CAST(off_ts AS DATE) AS day, category, CAST(sum(units) AS BIGINT) / 1152000.0 AS coefficient
+FROM archive_outages GROUP BY ALL
+""")

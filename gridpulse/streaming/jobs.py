@@ -79,7 +79,7 @@ def outage_store(spark: SparkSession, root: str, legacy: bool = False) -> Counte
 
 def _run(stream: DataFrame, store: CounterStore, body: Callable[[DataFrame, int, str], None],
          trigger: Trigger, before_commit: BatchHook | None, query_name: str | None,
-         after_commit: BatchHook | None = None) -> StreamingQuery:
+         after_commit: BatchHook | None = None, compact_every: int | None = None) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         attempt = new_attempt()
         body(batch, batch_id, attempt)
@@ -88,6 +88,10 @@ def _run(stream: DataFrame, store: CounterStore, body: Callable[[DataFrame, int,
         store.commit(batch_id, attempt)
         if after_commit is not None:
             after_commit(batch_id, attempt)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            # Between micro-batches nothing else writes, so every earlier batch
+            # is committed; folding them keeps the totals read bounded.
+            store.compact(batch_id)
 
     store.create()
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", store.checkpoint)
@@ -119,18 +123,21 @@ def click_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, at
 def start_click_counters(stream: DataFrame, store: CounterStore, trigger: Trigger = Trigger(),
                          before_commit: BatchHook | None = None,
                          query_name: str | None = None,
-                         after_commit: BatchHook | None = None) -> StreamingQuery:
+                         after_commit: BatchHook | None = None,
+                         compact_every: int | None = None) -> StreamingQuery:
     """Daily course clicks and daily referrer clicks from a click message stream.
 
     `before_commit` and `after_commit` are called around a batch's commit
-    (for metrics or alerts); an exception there stops the query.
+    (for metrics or alerts); an exception there stops the query.  With
+    `compact_every=n`, every n-th batch folds all earlier deltas into one
+    snapshot, so reading the totals costs the same after a year as after a day.
     """
     counters = tuple(store.specs)
 
     def body(batch: DataFrame, batch_id: int, attempt: str) -> None:
         click_counter_batch(store, batch, batch_id, attempt, counters)
 
-    return _run(stream, store, body, trigger, before_commit, query_name, after_commit)
+    return _run(stream, store, body, trigger, before_commit, query_name, after_commit, compact_every)
 
 
 def outage_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, attempt: str,
@@ -163,13 +170,14 @@ def outage_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, a
 def start_outage_counters(stream: DataFrame, store: CounterStore, trigger: Trigger = Trigger(),
                           legacy: bool = False, before_commit: BatchHook | None = None,
                           query_name: str | None = None,
-                          after_commit: BatchHook | None = None) -> StreamingQuery:
+                          after_commit: BatchHook | None = None,
+                          compact_every: int | None = None) -> StreamingQuery:
     """Yearly household and region outage counts and the daily household coefficient."""
 
     def body(batch: DataFrame, batch_id: int, attempt: str) -> None:
         outage_counter_batch(store, batch, batch_id, attempt, legacy)
 
-    return _run(stream, store, body, trigger, before_commit, query_name, after_commit)
+    return _run(stream, store, body, trigger, before_commit, query_name, after_commit, compact_every)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -40,6 +40,15 @@ CASES = {
     "daily_archive_coefficient": batch_sql.DAILY_ARCHIVE_COEFFICIENT_SQL,
     "category_frequency": batch_sql.CATEGORY_FREQUENCY_SQL,
     "frequency_ranking": batch_sql.FREQUENCY_RANKING_SQL,
+    "daily_category_coefficient": batch_sql.DAILY_CATEGORY_COEFFICIENT_SQL,
+    "event_times_legacy": batch_sql.EVENT_TIMES_LEGACY_SQL,
+    "forward_intervals_legacy": batch_sql.FORWARD_INTERVALS_LEGACY_SQL,
+    "sustained_outages_legacy": batch_sql.SUSTAINED_OUTAGES_LEGACY_SQL,
+    "yearly_household_outages_legacy": batch_sql.YEARLY_HOUSEHOLD_OUTAGES_LEGACY_SQL,
+    "yearly_region_outages_legacy": batch_sql.YEARLY_REGION_OUTAGES_LEGACY_SQL,
+    "compact_times_legacy": batch_sql.COMPACT_TIMES_LEGACY_SQL,
+    "same_day_coefficient_legacy": batch_sql.SAME_DAY_COEFFICIENT_LEGACY_SQL,
+    "overnight_coefficient_legacy": batch_sql.OVERNIGHT_COEFFICIENT_LEGACY_SQL,
 }
 
 

@@ -190,3 +190,16 @@ def test_group_starts_at_newest_then_resumes(spark):
     land_file(spark, landing, CLICKS[5:6], "weblog", 20)
     jobs.run_to_end(consumer.start(record))
     assert sorted(seen) == [10, 11, 20]
+
+
+def test_stream_compacts_as_it_goes(spark):
+    root = work_dir(spark, "t-autocompact")
+    landing = f"{root}/_landing"
+    for i in range(5):
+        land_file(spark, landing, [CLICKS[0], CLICKS[4]], "weblog", 1 + 10 * i)
+    store = jobs.click_store(spark, root)
+    stream = landing_stream(spark, landing, CLICK_TOPICS, max_files_per_trigger=1)
+    jobs.run_to_end(jobs.start_click_counters(stream, store, jobs.DRAIN, compact_every=2))
+    assert store.compacted_through() == 4
+    assert as_dict(jobs.course_totals(store), ["course_id"], "click_count") == {112: 5, 7: 5}
+    assert store.deltas("course_day").select("batch_id").distinct().count() == 1
