@@ -180,24 +180,25 @@ class CounterStore:
 
     # -- compaction ---------------------------------------------------------------
     def _contiguous_through(self, through: int) -> int | None:
-        """Largest id <= `through` such that every batch after the last compaction up to it is committed."""
+        """Largest id <= `through` such that every batch after the last compaction up to it is committed.
+
+        The first missing id is found with an anti-join of the committed ids
+        against themselves shifted by one; only that one number reaches the
+        driver, however many batches there are.
+        """
         start = self.compacted_through()
         lower = -1 if start is None else start
-        ids = [
-            r[0]
-            for r in self.commits()
+        ids = (
+            self.commits()
             .where((F.col("kind") == BATCH) & (F.col("batch_id") > lower) & (F.col("batch_id") <= through))
             .select("batch_id")
             .distinct()
-            .orderBy("batch_id")
-            .collect()
-        ]
-        last = lower
-        for i in ids:
-            if i != last + 1:
-                break
-            last = i
-        return None if last == lower else last
+        )
+        if ids.where(F.col("batch_id") == lower + 1).limit(1).count() == 0:
+            return None
+        following = ids.select((F.col("batch_id") + 1).alias("batch_id"))
+        first_missing = following.join(ids, "batch_id", "left_anti").agg(F.min("batch_id")).first()[0]
+        return min(first_missing - 1, through)
 
     def compact(self, through: int) -> int | None:
         """Folds committed deltas up to `through` into one snapshot per table.
