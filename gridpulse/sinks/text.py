@@ -33,13 +33,16 @@ def day_entity_key(day_col: str, entity_col: str) -> F.Column:
 
 
 def read_tuple_text(spark, path: str) -> DataFrame:
-    """Reads `(yyyyMMdd_entity,value)` lines back as day, entity_id, coefficient."""
-    lines = spark.read.text(path)
+    """Reads `(yyyyMMdd_entity,value)` lines back as day, entity_id, coefficient.
+
+    The value follows the last comma, so an entity containing commas survives.
+    """
     body = F.expr("substring(value, 2, length(value) - 2)")
-    comma = F.expr("length(substring(value, 2, length(value) - 2)) - locate(',', reverse(substring(value, 2, length(value) - 2))) + 1")
-    staged = lines.select(body.alias("body"), comma.alias("comma"))
+    staged = spark.read.text(path).select(body.alias("body"))
+    value = F.substring_index(F.col("body"), ",", -1)
+    key = F.expr("left(body, length(body) - length(substring_index(body, ',', -1)) - 1)")
     return staged.select(
-        F.to_date(F.substring("body", 1, 8), "yyyyMMdd").alias("day"),
-        F.expr("substring(body, 10, comma - 10)").alias("entity_id"),
-        F.expr("cast(substring(body, comma + 1) as double)").alias("coefficient"),
+        F.to_date(F.substring(key, 1, 8), "yyyyMMdd").alias("day"),
+        key.substr(F.lit(10), F.length(key)).alias("entity_id"),
+        value.cast("double").alias("coefficient"),
     )
