@@ -5,18 +5,23 @@ and household, ...).  A streaming job adds to them once per micro-batch.
 Micro-batches run at least once: a batch that dies after writing can run
 again with the same id.  So totals are not updated in place; instead:
 
-* each batch writes its deltas to a fresh folder
-  `<table>/batch_id=<n>/attempt=<a>` (a new attempt id per run),
-* after all tables of the batch are written, one commit row
-  `(batch_id, attempt)` is appended to `<root>/_commits`,
+* each batch writes the deltas of all its tables in one write to a fresh
+  folder `deltas/batch_id=<n>/attempt=<a>`, partitioned by `counter` (a new
+  attempt id per run), so a batch costs one job however many tables it feeds,
+* after the batch is written, one commit row `(batch_id, attempt)` is
+  appended to `<root>/_commits`,
 * readers take, per batch, the latest committed attempt and ignore the rest,
   so a half-written batch contributes nothing and a batch written twice
   counts once.
 
+All tables share one dataset; a table is its `counter` partition, and each
+row carries the columns of every table of the store (null where they do not
+apply), so a reader of one table prunes the other partitions and columns.
 Totals are a `groupBy(keys).sum(delta)` over the committed deltas, planned
-as a partial and a final aggregate.  Compaction replaces the deltas of
-batches up to some id with one consolidated snapshot, committed the same way;
-it never touches later batches and can run while the stream writes.
+as a partial and a final aggregate; `all_totals` reads every table in one
+scan and one shuffle.  Compaction replaces the deltas of batches up to some
+id with one consolidated snapshot, committed the same way; it never touches
+later batches and can run while the stream writes.
 
 The stream checkpoint lives in `<root>/_checkpoint`, next to the tables it
 feeds: batch ids restart with a new checkpoint, so the two must never be
@@ -26,7 +31,6 @@ deltas stay on disk until a retention job removes them.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -65,18 +69,21 @@ class CounterSpec:
         fields.append(T.StructField(self.measure, T.LongType()))
         return T.StructType(fields)
 
-    @property
-    def stored_schema(self) -> T.StructType:
-        return T.StructType(
-            self.delta_schema.fields
-            + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-        )
-
 
 def new_attempt(prefix: str = "a") -> str:
     return f"{prefix}{uuid.uuid4().hex}"
 
 
+def _shared_columns(specs: Sequence[CounterSpec]) -> dict[str, T.DataType]:
+    """Every key and measure column of the store, in first-seen order; one type per name."""
+    columns: dict[str, T.DataType] = {}
+    for spec in specs:
+        for f in spec.delta_schema.fields:
+            if columns.setdefault(f.name, f.dataType) != f.dataType:
+                raise ValueError(f"column {f.name} has two types: {columns[f.name]} and {f.dataType}")
+    return columns
+
+
 class CounterStore:
     """Counter tables, their commit log and the feeding stream's checkpoint under one root."""
 
@@ -84,6 +91,9 @@ class CounterStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs = {s.name: s for s in specs}
+        self.columns = _shared_columns(list(self.specs.values()))
+        self.measures = list(dict.fromkeys(s.measure for s in self.specs.values()))
+        self.keys = [c for c in self.columns if c not in self.measures]
 
     # -- layout -------------------------------------------------------------------
     @property
@@ -94,31 +104,78 @@ class CounterStore:
     def commit_log(self) -> str:
         return f"{self.root}/_commits"
 
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    @property
+    def delta_root(self) -> str:
+        return f"{self.root}/deltas"
+
+    def batch_path(self, batch_id: int, attempt: str) -> str:
+        return f"{self.delta_root}/batch_id={int(batch_id)}/attempt={attempt}"
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        fields = [T.StructField(c, t) for c, t in self.columns.items()]
+        fields += [
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("attempt", T.StringType()),
+            T.StructField("counter", T.StringType()),
+        ]
+        return T.StructType(fields)
 
     def create(self) -> CounterStore:
-        """Creates the empty commit log and tables; safe to call again."""
-        empty = self.spark.createDataFrame([], COMMIT_SCHEMA)
-        empty.write.mode("append").parquet(self.commit_log)
-        for spec in self.specs.values():
-            self.spark.createDataFrame([], spec.delta_schema).write.mode("append").parquet(
-                f"{self.table_path(spec.name)}/batch_id=-1/attempt=init"
-            )
+        """Creates the empty commit log and delta dataset; safe to call again."""
+        self._commit_rows(self.spark.range(0), -1, "", BATCH).write.mode("append").parquet(self.commit_log)
+        # A partitioned write of no rows makes the folder and no data files.
+        empty = self.spark.range(0).select(
+            *[F.lit(None).cast(t).alias(c) for c, t in self.columns.items()], F.lit("").alias("counter")
+        )
+        empty.write.mode("append").partitionBy("counter").parquet(self.delta_root)
         return self
 
     # -- writing ------------------------------------------------------------------
+    def _aligned(self, frame: DataFrame) -> list:
+        """The store's columns in order; null where a column is not part of the row's table."""
+        present = set(frame.columns)
+        out = []
+        for c, t in self.columns.items():
+            owners = [n for n, spec in self.specs.items() if c in spec.delta_schema.fieldNames()]
+            value = F.when(F.col("counter").isin(owners), F.col(c)) if c in present else F.lit(None)
+            out.append(value.cast(t).alias(c))
+        return out
+
+    def write_deltas(self, frame: DataFrame, batch_id: int, attempt: str) -> None:
+        """Writes one batch's deltas of several tables in one job.
+
+        `frame` has a `counter` column naming the table of each row, plus the
+        key and measure columns of those tables; rows of other tables are
+        left out.
+        """
+        frame = frame.where(F.col("counter").isin(list(self.specs)))
+        frame.select(*self._aligned(frame), F.col("counter")).write.mode("errorifexists").partitionBy(
+            "counter"
+        ).parquet(self.batch_path(batch_id, attempt))
+
     def write_delta(self, name: str, deltas: DataFrame, batch_id: int, attempt: str) -> None:
+        """Writes one table's deltas of a batch."""
         spec = self.specs[name]
         cols = spec.key_names + [spec.measure]
         deltas.select(*cols).write.mode("errorifexists").parquet(
-            f"{self.table_path(name)}/batch_id={int(batch_id)}/attempt={attempt}"
+            f"{self.batch_path(batch_id, attempt)}/counter={name}"
+        )
+
+    def _commit_rows(self, rows: DataFrame, batch_id: int, attempt: str, kind: str) -> DataFrame:
+        return rows.select(
+            F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
+            F.lit(attempt).alias("attempt"),
+            F.lit(kind).alias("kind"),
+            F.localtimestamp().alias("committed_at"),
         )
 
     def commit(self, batch_id: int, attempt: str, kind: str = BATCH) -> None:
-        """Publishes a written batch (or compaction) to readers."""
-        row = [(int(batch_id), attempt, kind, dt.datetime.now())]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        """Publishes a written batch (or compaction) to readers.
+
+        The row is built in the JVM (no Python rows to ship), one file per commit.
+        """
+        self._commit_rows(self.spark.range(1), batch_id, attempt, kind).write.mode("append").parquet(
             self.commit_log
         )
 
@@ -161,13 +218,15 @@ class CounterStore:
             chosen = chosen.where(F.col("batch_id") <= through)
         return chosen.select("batch_id", "attempt")
 
+    def _committed(self, names: Sequence[str], through: int | None = None) -> DataFrame:
+        stored = self.spark.read.schema(self.stored_schema).parquet(self.delta_root)
+        stored = stored.where(F.col("counter").isin(list(names)))
+        return stored.join(self.valid_attempts(through), ["batch_id", "attempt"], "left_semi")
+
     def deltas(self, name: str, through: int | None = None) -> DataFrame:
         """Committed deltas of one table, with their batch_id."""
         spec = self.specs[name]
-        stored = self.spark.read.schema(spec.stored_schema).parquet(self.table_path(name))
-        return stored.join(self.valid_attempts(through), ["batch_id", "attempt"], "left_semi").drop(
-            "attempt"
-        )
+        return self._committed([name], through).select("batch_id", *spec.key_names, spec.measure)
 
     def totals(self, name: str) -> DataFrame:
         """Current totals: one row per key with the summed measure."""
@@ -178,6 +237,23 @@ class CounterStore:
             .agg(F.sum(spec.measure).cast("bigint").alias(spec.measure))
         )
 
+    def _summed(self, names: Sequence[str], through: int | None = None) -> DataFrame:
+        """counter, every key and measure column: one row per table and key.
+
+        One scan and one aggregate for all tables.  Each table's rows have
+        null in other tables' keys, so grouping on all keys groups each table
+        on its own keys; a measure a table lacks sums to null.
+        """
+        return (
+            self._committed(names, through)
+            .groupBy("counter", *self.keys)
+            .agg(*[F.sum(m).cast("bigint").alias(m) for m in self.measures])
+        )
+
+    def all_totals(self) -> DataFrame:
+        """Totals of every table in one frame: counter, keys and measures of all tables."""
+        return self._summed(list(self.specs)).select("counter", *self.columns)
+
     # -- compaction ---------------------------------------------------------------
     def _contiguous_through(self, through: int) -> int | None:
         """Largest id <= `through` such that every batch after the last compaction up to it is committed.
@@ -201,22 +277,17 @@ class CounterStore:
         return min(first_missing - 1, through)
 
     def compact(self, through: int) -> int | None:
-        """Folds committed deltas up to `through` into one snapshot per table.
+        """Folds committed deltas up to `through` into one snapshot of every table.
 
         Batches still missing below `through` stop the compaction just before
         them.  Returns the id compacted through, or None when nothing new
-        could be compacted.  Totals are unchanged.
+        could be compacted.  Totals are unchanged.  All tables are folded by
+        one aggregate and written by one job.
         """
         upto = self._contiguous_through(through)
         if upto is None:
             return None
         attempt = new_attempt("c")
-        for name, spec in self.specs.items():
-            summed = (
-                self.deltas(name, through=upto)
-                .groupBy(*spec.key_names)
-                .agg(F.sum(spec.measure).cast("bigint").alias(spec.measure))
-            )
-            self.write_delta(name, summed, upto, attempt)
+        self.write_deltas(self._summed(list(self.specs), through=upto), upto, attempt)
         self.commit(upto, attempt, COMPACTION)
         return upto

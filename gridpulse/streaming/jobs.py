@@ -6,9 +6,8 @@ the batch's per-key deltas to durable counter tables (see
 `gridpulse.sinks.counters`).  Keys come from event time, so a line of any age
 adds to its own day or year: there is no watermark and periods never close.
 
-One micro-batch = one parse and one aggregate for all its counters (grouping
-sets); the small aggregate is cached while its slices are written, then one
-commit.  A batch that runs again writes a new attempt and
+One micro-batch = one parse, one aggregate for all its counters (grouping
+sets), one partitioned write of all their deltas, then one commit row.  A batch that runs again writes a new attempt and
 replaces the earlier one for readers.
 """
 
@@ -17,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,24 +98,23 @@ def _run(stream: DataFrame, store: CounterStore, body: Callable[[DataFrame, int,
     return trigger.apply(writer).start()
 
 
+# Counter names of the grouping-set rows, and the tables they feed.
+CLICK_SET_TABLES = {"course": COURSE_DAY.name, "referrer": REFERRER_DAY.name}
+
+
 def click_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, attempt: str,
                         counters: tuple[str, ...] = ("course_day", "referrer_day")) -> None:
     """Writes one micro-batch's course and referrer deltas.
 
-    Both counters come from one aggregate (grouping sets); only that small
-    result is cached while its slices are written.
+    Both counters come from one aggregate (grouping sets) and are written by
+    one job, partitioned by table: the batch is read and parsed once.
     """
     sets = agg.click_counter_sets(ck.course_clicks(ck.parse_clicks(batch)))
-    sets = sets.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if "course_day" in counters:
-            course = sets.where(F.col("counter") == "course").select("day", "course_id", "click_count")
-            store.write_delta("course_day", course, batch_id, attempt)
-        if "referrer_day" in counters:
-            referrer = sets.where(F.col("counter") == "referrer").select("day", "referrer_host", "click_count")
-            store.write_delta("referrer_day", referrer, batch_id, attempt)
-    finally:
-        sets.unpersist()
+    table = F.col("counter")
+    for set_name, table_name in CLICK_SET_TABLES.items():
+        table = F.when(F.col("counter") == set_name, F.lit(table_name)).otherwise(table)
+    named = sets.withColumn("counter", table).where(F.col("counter").isin(list(counters)))
+    store.write_deltas(named, batch_id, attempt)
 
 
 def start_click_counters(stream: DataFrame, store: CounterStore, trigger: Trigger = Trigger(),
@@ -142,29 +139,22 @@ def start_click_counters(stream: DataFrame, store: CounterStore, trigger: Trigge
 
 def outage_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, attempt: str,
                          legacy: bool = False) -> None:
-    """Writes one micro-batch's household, region and coefficient deltas."""
+    """Writes one micro-batch's household, region and coefficient deltas in one job."""
     if legacy:
         clean = og.with_legacy_stream_units(og.clean_outages_legacy(batch))
     else:
         clean = og.with_units(og.clean_outages(batch))
-    sets = agg.outage_counter_sets(clean).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        def part(name: str, *cols: str) -> DataFrame:
-            return sets.where(F.col("counter") == name).select(*cols)
-
-        store.write_delta("household_year", part("household_year", "year", "household_id", "outage_count"),
-                          batch_id, attempt)
-        store.write_delta("region_year", part("region_year", "year", "region", "outage_count"), batch_id, attempt)
-        units = part("household_day", "day", "household_id", "units")
-        if legacy:
-            # The original store added each batch's coefficient sum, scaled by
-            # 10,000 and truncated, to the running counter.
-            fixed = units.select("day", "household_id", to_fixed_point(F.col("units")).alias("scaled"))
-            store.write_delta("household_day_fixed", fixed, batch_id, attempt)
-        else:
-            store.write_delta("household_day", units, batch_id, attempt)
-    finally:
-        sets.unpersist()
+    sets = agg.outage_counter_sets(clean)
+    if legacy:
+        # The original store added each batch's coefficient sum, scaled by
+        # 10,000 and truncated, to the running counter.
+        is_day = F.col("counter") == HOUSEHOLD_DAY_UNITS.name
+        sets = sets.select(
+            F.when(is_day, F.lit(HOUSEHOLD_DAY_FIXED.name)).otherwise(F.col("counter")).alias("counter"),
+            "year", "day", "household_id", "region", "outage_count",
+            F.when(is_day, to_fixed_point(F.col("units"))).alias("scaled"),
+        )
+    store.write_deltas(sets, batch_id, attempt)
 
 
 def start_outage_counters(stream: DataFrame, store: CounterStore, trigger: Trigger = Trigger(),
@@ -222,38 +212,34 @@ def household_day_fixed_point(store: CounterStore) -> DataFrame:
 
 
 def click_counter_rows(store: CounterStore) -> DataFrame:
-    """Both click counters in one frame: counter, day, course_id, referrer_host, click_count."""
-    course = course_totals(store).select(
-        F.lit("course").alias("counter"), "day", "course_id",
-        F.lit(None).cast("string").alias("referrer_host"), "click_count",
-    )
-    referrer = referrer_totals(store).select(
-        F.lit("referrer").alias("counter"), "day",
-        F.lit(None).cast("int").alias("course_id"), "referrer_host", "click_count",
+    """Both click counters in one frame: counter, day, course_id, referrer_host, click_count.
+
+    Read with one scan and one aggregate over both tables.
+    """
+    counter = F.col("counter")
+    for set_name, table_name in CLICK_SET_TABLES.items():
+        counter = F.when(F.col("counter") == table_name, F.lit(set_name)).otherwise(counter)
+    return store.all_totals().select(
+        counter.alias("counter"), "day", "course_id", "referrer_host", "click_count"
     )
-    return course.unionByName(referrer)
 
 
 def outage_counter_rows(store: CounterStore, legacy: bool = False) -> DataFrame:
-    """All three outage counters in one frame, unused columns null."""
-    null_s = F.lit(None).cast("string")
-    household = household_year_totals(store).select(
-        F.lit("household_year").alias("counter"), "year", F.lit(None).cast("date").alias("day"),
-        "household_id", null_s.alias("region"), "outage_count",
-        F.lit(None).cast("double").alias("coefficient"),
-    )
-    region = region_year_totals(store).select(
-        F.lit("region_year").alias("counter"), "year", F.lit(None).cast("date").alias("day"),
-        null_s.alias("household_id"), "region", "outage_count",
-        F.lit(None).cast("double").alias("coefficient"),
-    )
-    daily = household_day_fixed_point(store) if legacy else household_day_coefficients(store)
-    daily = daily.select(
-        F.lit("household_day").alias("counter"), F.lit(None).cast("int").alias("year"), "day",
-        "household_id", null_s.alias("region"), F.lit(None).cast("bigint").alias("outage_count"),
-        "coefficient",
+    """All three outage counters in one frame, unused columns null.
+
+    Read with one scan and one aggregate over the three tables.
+    """
+    totals = store.all_totals()
+    if legacy:
+        coefficient = agg.fixed_point_total(F.col("scaled"))
+        counter = F.when(F.col("counter") == HOUSEHOLD_DAY_FIXED.name, F.lit(HOUSEHOLD_DAY_UNITS.name))
+    else:
+        coefficient = to_coefficient(F.col("units"))
+        counter = F.lit(None)
+    return totals.select(
+        F.coalesce(counter, F.col("counter")).alias("counter"), "year", "day", "household_id", "region",
+        "outage_count", coefficient.cast("double").alias("coefficient"),
     )
-    return household.unionByName(region).unionByName(daily)
 
 
 def batch_deltas(store: CounterStore) -> DataFrame:
