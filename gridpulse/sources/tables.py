@@ -41,20 +41,39 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spreads a scan over the cluster's cores when it yields fewer partitions than that.
 
+    A scan is split by file and Parquet row group; a few large files with one
+    row group each give a few tasks, and parsing every line in them would run
+    on a few cores.  Such a scan is round-robined into `parallelism` parts
+    (the session's default parallelism) before the per-row work.  A large
+    input already has many more scan partitions than cores and is returned
+    as it is, so it is never shuffled here.  Column pruning and pushed
+    filters still reach the scan.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
-def click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "click_messages")
 
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """A raw table; with `spread_rows`, spread over the cores when its scan is small (see `spread`)."""
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if spread_rows else df
 
-def outage_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "outage_messages")
 
+def click_messages(spark: SparkSession, base_dir: str, spread_rows: bool = True) -> DataFrame:
+    return read_table(spark, base_dir, "click_messages", spread_rows)
 
-def outage_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "outage_archive")
+
+def outage_messages(spark: SparkSession, base_dir: str, spread_rows: bool = True) -> DataFrame:
+    return read_table(spark, base_dir, "outage_messages", spread_rows)
+
+
+def outage_archive(spark: SparkSession, base_dir: str, spread_rows: bool = True) -> DataFrame:
+    return read_table(spark, base_dir, "outage_archive", spread_rows)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

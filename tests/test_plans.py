@@ -8,6 +8,7 @@ import io
 import pytest
 
 from gridpulse.plans import batch
+from gridpulse.sources import tables
 
 
 def physical_plan(df) -> str:
@@ -25,8 +26,14 @@ SINGLE_AGGREGATES = [
 ]
 
 
+def no_spread(monkeypatch):
+    """Plans as for a large input, whose scan has more partitions than the cluster has cores."""
+    monkeypatch.setattr(tables, "spread", lambda df, parallelism=None: df)
+
+
 @pytest.mark.parametrize("name", SINGLE_AGGREGATES)
-def test_one_shuffle_and_no_python(spark, sf_small, name):
+def test_one_shuffle_and_no_python(spark, sf_small, name, monkeypatch):
+    no_spread(monkeypatch)
     plan = physical_plan(getattr(batch, name)(spark, sf_small))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert plan.count("Exchange hashpartitioning") + plan.count("Exchange (") >= 1
@@ -35,7 +42,28 @@ def test_one_shuffle_and_no_python(spark, sf_small, name):
     assert "ReadSchema: struct<payload:string>" in plan or "ReadSchema: struct<line:string>" in plan
 
 
-def test_counter_row_keys_scan_each_log_once(spark, sf_small):
+@pytest.mark.parametrize("name", SINGLE_AGGREGATES)
+def test_small_scan_is_spread_before_parsing(spark, sf_small, name):
+    """A scan with fewer partitions than cores gets one round-robin exchange right above it."""
+    plan = physical_plan(getattr(batch, name)(spark, sf_small))
+    body = plan.split("\n\n")[0]
+    assert body.count("Exchange") == 2, body
+    assert plan.count("RoundRobinPartitioning") == 1
+    lines = [line.strip() for line in body.splitlines()]
+    assert lines[-1].startswith("+- Scan parquet"), body
+    between = lines[-2] if lines[-2].startswith("+- Exchange") else lines[-3]
+    assert between.startswith("+- Exchange"), body
+    assert lines[-2].startswith(("+- Exchange", "+- Filter")), body
+    assert "ReadSchema: struct<payload:string>" in plan or "ReadSchema: struct<line:string>" in plan
+
+
+def test_large_scan_is_not_spread(spark, sf_small):
+    df = tables.click_messages(spark, sf_small, spread_rows=False)
+    assert tables.spread(df, parallelism=1) is df
+
+
+def test_counter_row_keys_scan_each_log_once(spark, sf_small, monkeypatch):
+    no_spread(monkeypatch)
     plan = physical_plan(batch.counter_row_keys(spark, sf_small))
     body = plan.split("\n\n")[0]
     assert body.count("Scan parquet") == 2
