@@ -361,3 +361,88 @@ DAILY_CATEGORY_COEFFICIENT_SQL = _with(ARCHIVE_LINES_CTE, """
 SELECT CAST(off_ts AS DATE) AS day, category, CAST(sum(units) AS BIGINT) / 1152000.0 AS coefficient
 FROM archive_outages GROUP BY ALL
 """)
+
+# ---- the original case table ------------------------------------------------------------
+#
+# The original coefficient as specified: whole days booked at 1,152,000 units,
+# then one row of its case table on the second of day of the cut (a) and of
+# the restoration (b).  Bands: night 00:00-06:00 [0, 21600), day 06:00-22:00
+# [21600, 79200), late night 22:00-24:00 [79200, 86400).  "Same day" compares
+# the day of the year only.  Reversed intervals get a value as well.
+
+
+def _second_of_day(col: str) -> str:
+    return f"(hour({col}) * 3600 + minute({col}) * 60 + second({col}))"
+
+
+def _afternoon_fold(col: str) -> str:
+    return f"CASE WHEN hour({col}) >= 12 THEN {col} - INTERVAL 12 HOUR ELSE {col} END"
+
+
+def _case_table_units(relation: str, off: str = "off_ts", on: str = "on_ts") -> str:
+    """SELECT *, units FROM `relation`, weighting [off, on) by the original case table."""
+    return f"""
+SELECT * EXCLUDE (_a, _b, _delta, _same, _k, _r), CAST(1152000 * _k + CASE
+    WHEN _same OR (_k > 0 AND _b >= _a) THEN CASE
+      WHEN _a < 21600 AND _b < 21600 THEN 14 * _r
+      WHEN _a < 21600 AND _b < 79200 THEN 14 * (21600 - _a) + 13 * (_b - 21600)
+      WHEN _a < 21600 THEN 14 * (21600 - _a) + 14 * (_b - 79200)
+      WHEN _a < 79200 AND _b >= 21600 AND _b < 79200 THEN 13 * _r
+      WHEN _a < 79200 THEN 13 * (79200 - _a) + 14 * (_b - 79200)
+      ELSE 14 * _r END
+    ELSE CASE
+      WHEN _a < 21600 THEN 1152000 - 14 * (86400 - _r)
+      WHEN _a < 79200 AND _b < 21600 THEN 13 * (79200 - _a) + 14 * (7200 + _b)
+      WHEN _a < 79200 THEN 1152000 - 13 * (86400 - _r)
+      WHEN _b < 21600 THEN 14 * (86400 - _a + _b)
+      WHEN _b < 79200 THEN 14 * (129600 - _a) + 13 * (_b - 21600)
+      ELSE 1152000 - 14 * (86400 - _r) END
+  END AS BIGINT) AS units
+FROM (
+  SELECT *, _delta - 86400 * _k AS _r FROM (
+    SELECT *, CASE WHEN _same OR _delta < 86400 THEN 0 ELSE _delta // 86400 END AS _k FROM (
+      SELECT *, {_second_of_day(off)} AS _a, {_second_of_day(on)} AS _b,
+             {_epoch(on)} - {_epoch(off)} AS _delta, dayofyear({off}) = dayofyear({on}) AS _same
+      FROM {relation})))
+"""
+
+
+# Clean outages judged on the 12-hour clock; weights on every hour modulo 12,
+# as the original stream read its own 12-hour stamps back.
+LEGACY_STREAM_UNITS_CTE = LEGACY_OUTAGES_CTE + f""",
+legacy_weighed AS (
+  SELECT msg_id, household_id, off_ts, on_ts,
+         {_afternoon_fold('off_ts')} AS off12, {_afternoon_fold('on_ts')} AS on12
+  FROM legacy_clean
+),
+legacy_stream_units AS ({_case_table_units('legacy_weighed', 'off12', 'on12')})
+"""
+
+# Archive lines with both times valid, read on the 12-hour clock, reversed kept.
+LEGACY_ARCHIVE_UNITS_CTE = ARCHIVE_LINES_CTE + f""",
+legacy_archive AS (
+  SELECT entity_id, category, {_fold('off_ts')} AS off_ts, {_fold('on_ts')} AS on_ts, source_file
+  FROM archive_records WHERE off_ts IS NOT NULL AND on_ts IS NOT NULL
+),
+legacy_archive_units AS ({_case_table_units('legacy_archive')})
+"""
+
+DAILY_HOUSEHOLD_COEFFICIENT_LEGACY_SQL = _with(LEGACY_STREAM_UNITS_CTE, """
+SELECT CAST(off_ts AS DATE) AS day, household_id, CAST(sum(units) AS BIGINT) / 1152000.0 AS coefficient
+FROM legacy_stream_units GROUP BY ALL
+""")
+
+DAILY_ARCHIVE_COEFFICIENT_LEGACY_SQL = _with(LEGACY_ARCHIVE_UNITS_CTE, """
+SELECT CAST(off_ts AS DATE) AS day, entity_id, CAST(sum(units) AS BIGINT) / 1152000.0 AS coefficient
+FROM legacy_archive_units GROUP BY ALL
+""")
+
+OUTAGE_COEFFICIENTS_LEGACY_SQL = _with(LEGACY_STREAM_UNITS_CTE + "," + LEGACY_ARCHIVE_UNITS_CTE, """
+SELECT 'stream' AS source, msg_id, household_id AS entity_id, off_ts, on_ts, units,
+       units / 1152000.0 AS coefficient
+FROM legacy_stream_units
+UNION ALL
+SELECT 'archive' AS source, CAST(NULL AS BIGINT) AS msg_id, entity_id, off_ts, on_ts, units,
+       units / 1152000.0 AS coefficient
+FROM legacy_archive_units
+""")

@@ -49,6 +49,9 @@ CASES = {
     "compact_times_legacy": batch_sql.COMPACT_TIMES_LEGACY_SQL,
     "same_day_coefficient_legacy": batch_sql.SAME_DAY_COEFFICIENT_LEGACY_SQL,
     "overnight_coefficient_legacy": batch_sql.OVERNIGHT_COEFFICIENT_LEGACY_SQL,
+    "daily_household_coefficient_legacy": batch_sql.DAILY_HOUSEHOLD_COEFFICIENT_LEGACY_SQL,
+    "daily_archive_coefficient_legacy": batch_sql.DAILY_ARCHIVE_COEFFICIENT_LEGACY_SQL,
+    "outage_coefficients_legacy": batch_sql.OUTAGE_COEFFICIENTS_LEGACY_SQL,
 }
 
 
