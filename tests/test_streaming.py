@@ -203,3 +203,43 @@ def test_stream_compacts_as_it_goes(spark):
     assert store.compacted_through() == 4
     assert as_dict(jobs.course_totals(store), ["course_id"], "click_count") == {112: 5, 7: 5}
     assert store.deltas("course_day").select("batch_id").distinct().count() == 1
+
+
+def test_legacy_fixed_point_over_a_whole_table_truncates_each_batch(spark, sf_small):
+    """The whole outage table, one landed file per micro-batch: every batch's
+    per-key units are scaled by 10,000 and truncated on their own.  Checked
+    against SQL that applies the legacy weights file by file."""
+    import duckdb
+
+    from gridpulse.plans.batch_sql import LEGACY_STREAM_UNITS_CTE
+    from gridpulse.sources import tables as tb
+
+    root = work_dir(spark, "t-fixed-whole")
+    landing = f"{root}/_landing"
+    land_messages(tb.outage_messages(spark, sf_small), landing, max_rows_per_file=200, files=4)
+    store = jobs.outage_store(spark, root, legacy=True)
+    run_outages(spark, store, landing, legacy=True)
+    assert store.commits().where("batch_id >= 0").count() >= 4
+
+    files = f"read_parquet('{landing}/*.parquet', filename = true)"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW outage_messages AS SELECT * EXCLUDE (filename) FROM {files}")
+    per_file = f"""
+    WITH {LEGACY_STREAM_UNITS_CTE.strip()},
+    landed AS (SELECT msg_id, filename FROM {files}),
+    per_batch AS (
+      SELECT filename, CAST(off_ts AS DATE) AS day, household_id, sum(units) AS units
+      FROM legacy_stream_units JOIN landed USING (msg_id) GROUP BY ALL
+    )
+    SELECT day, household_id,
+           CAST(sum(sign(units) * ((abs(units) * 5) // 576)) AS BIGINT) AS scaled
+    FROM per_batch GROUP BY ALL
+    """
+    want = {(r[0], r[1]): r[2] for r in con.sql(per_file).fetchall()}
+    got = as_dict(store.totals("household_day_fixed"), ["day", "household_id"], "scaled")
+    assert len(want) > 100
+    assert got == want
+    # read back as a coefficient: the stored total over 10,000
+    assert as_dict(jobs.household_day_fixed_point(store), ["day", "household_id"], "coefficient") == {
+        k: v / 10_000 for k, v in want.items()
+    }
