@@ -48,7 +48,7 @@ def _expect_stop(query) -> None:
 
 def click_stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run, stop, let the topic grow, crash mid-batch, resume: daily course totals."""
-    messages = tb.click_messages(spark, base_dir)
+    messages = tb.click_messages(spark, base_dir, spread_rows=False)
     root = work_dir(spark, "click-resume")
     landing = f"{root}/_landing"
     store = jobs.click_store(spark, root)
@@ -66,7 +66,7 @@ def click_stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def counter_replay_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outage counters after a crash before a commit and one after it: yearly household totals."""
-    messages = tb.outage_messages(spark, base_dir)
+    messages = tb.outage_messages(spark, base_dir, spread_rows=False)
     root = work_dir(spark, "replay-recovery")
     landing = f"{root}/_landing"
     land_messages(messages, landing, ROWS_PER_FILE)

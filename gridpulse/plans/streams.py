@@ -5,6 +5,9 @@ folder (the layout a topic-to-file connector writes), runs the streaming job
 over it until everything available is processed, and returns the totals read
 back from its counter tables.  On a live cluster the same jobs take a Kafka
 subscription (`gridpulse.sources.kafka`) and a processing-time trigger.
+
+Exports are landed as they are read (`spread_rows=False`): landing does no
+per-row work, and its range partitioning already spreads the rows.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ def run_click_counters(spark: SparkSession, base_dir: str, name: str = "click-co
                        files_per_batch: int = FILES_PER_BATCH) -> CounterStore:
     """Lands the click export and drains it through the click counter job."""
     root = work_dir(spark, name)
-    landing = _landed(spark, tb.click_messages(spark, base_dir), root)
+    landing = _landed(spark, tb.click_messages(spark, base_dir, spread_rows=False), root)
     store = jobs.click_store(spark, root)
     stream = landing_stream(spark, landing, tb.CLICK_TOPICS, files_per_batch)
     jobs.run_to_end(jobs.start_click_counters(stream, store, jobs.DRAIN))
@@ -49,7 +52,7 @@ def run_outage_counters(spark: SparkSession, base_dir: str, legacy: bool = False
                         name: str = "outage-counters", files_per_batch: int = FILES_PER_BATCH) -> CounterStore:
     """Lands the outage export and drains it through the outage counter job."""
     root = work_dir(spark, name)
-    landing = _landed(spark, tb.outage_messages(spark, base_dir), root)
+    landing = _landed(spark, tb.outage_messages(spark, base_dir, spread_rows=False), root)
     store = jobs.outage_store(spark, root, legacy)
     stream = landing_stream(spark, landing, tb.OUTAGE_TOPICS, files_per_batch)
     jobs.run_to_end(jobs.start_outage_counters(stream, store, jobs.DRAIN, legacy=legacy))
@@ -150,7 +153,7 @@ def stream_rate_limited_outages(spark: SparkSession, base_dir: str,
     each, and each micro-batch takes one file.
     """
     cap = rate_per_partition * window_seconds
-    messages = tb.outage_messages(spark, base_dir)
+    messages = tb.outage_messages(spark, base_dir, spread_rows=False)
     root = work_dir(spark, "rate-limited")
     partitions = messages.select("topic", "kafka_partition").distinct().count()
     landing = _landed(spark, messages, root, files=max(partitions, 1), max_rows_per_file=cap)
@@ -165,7 +168,7 @@ def outage_stream_drain_resume(spark: SparkSession, base_dir: str, stages: int =
 
     Every run starts from the saved position; the totals count each message once.
     """
-    messages = tb.outage_messages(spark, base_dir)
+    messages = tb.outage_messages(spark, base_dir, spread_rows=False)
     root = work_dir(spark, "drain-resume")
     landing = f"{root}/_landing"
     store = jobs.outage_store(spark, root)
@@ -189,7 +192,7 @@ def kafka_source_earliest(spark: SparkSession, base_dir: str,
     """
     root = work_dir(spark, "earliest")
     landing = f"{root}/_landing"
-    messages = tb.click_messages(spark, base_dir).unionByName(tb.outage_messages(spark, base_dir))
+    messages = tb.click_messages(spark, base_dir, spread_rows=False).unionByName(tb.outage_messages(spark, base_dir, spread_rows=False))
     land_messages(messages, landing, ROWS_PER_FILE)
     stream = landing_stream(spark, landing, tb.parse_topic_list(topics), FILES_PER_BATCH)
     lines = stream.select("topic", "kafka_partition", "kafka_offset", stream["payload"].alias("line"))
@@ -213,7 +216,7 @@ def kafka_source_resume(spark: SparkSession, base_dir: str, group: str = "click-
     """
     from gridpulse.streaming.groups import LandingGroup, batch_folder_writer
 
-    messages = tb.click_messages(spark, base_dir)
+    messages = tb.click_messages(spark, base_dir, spread_rows=False)
     root = work_dir(spark, "group-resume")
     landing = f"{root}/_landing"
     out = f"{root}/lines"
