@@ -243,3 +243,41 @@ def test_legacy_fixed_point_over_a_whole_table_truncates_each_batch(spark, sf_sm
     assert as_dict(jobs.household_day_fixed_point(store), ["day", "household_id"], "coefficient") == {
         k: v / 10_000 for k, v in want.items()
     }
+
+
+def test_one_write_feeds_every_table_and_all_totals_agree(spark):
+    root = work_dir(spark, "t-shared")
+    store = jobs.outage_store(spark, root).create()
+    assert store.all_totals().count() == 0  # a new store reads as empty
+    day = dt.date(2026, 12, 3)
+    rows = spark.createDataFrame(
+        [
+            ("household_year", 2026, day, "H1", "east", 2, 99),  # units do not belong to this table
+            ("region_year", 2026, None, None, "east", 3, None),
+            ("household_day", None, day, "H1", "north", None, 1_152_000),  # nor does a region here
+            ("not_a_table", 2026, day, "H9", "west", 7, 7),
+        ],
+        "counter string, year int, day date, household_id string, region string, outage_count bigint, units bigint",
+    )
+    for batch_id in (0, 1):
+        store.write_deltas(rows, batch_id, f"a{batch_id}")
+        store.commit(batch_id, f"a{batch_id}")
+    assert store.totals("household_year").collect() == [(2026, "H1", 4)]
+    assert store.totals("region_year").collect() == [(2026, "east", 6)]
+    assert store.totals("household_day").collect() == [(day, "H1", 2_304_000)]
+    every = {r["counter"]: r.asDict() for r in store.all_totals().collect()}
+    assert set(every) == {"household_year", "region_year", "household_day"}
+    assert every["household_year"]["units"] is None and every["household_year"]["day"] is None
+    assert every["household_day"]["region"] is None and every["household_day"]["outage_count"] is None
+    assert store.compact(1) == 1
+    assert {r["counter"]: r.asDict() for r in store.all_totals().collect()} == every
+
+
+def test_tables_of_a_store_agree_on_column_types(spark):
+    from pyspark.sql import types as T
+
+    from gridpulse.sinks.counters import CounterSpec
+
+    clash = CounterSpec("by_day_text", (("day", T.StringType()),), "n")
+    with pytest.raises(ValueError, match="day"):
+        CounterStore(spark, work_dir(spark, "t-clash"), [jobs.COURSE_DAY, clash])
