@@ -13,6 +13,7 @@ per-row work, and its range partitioning already spreads the rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridpulse.session import work_dir
 from gridpulse.sinks.counters import CounterStore
@@ -214,7 +215,7 @@ def kafka_source_resume(spark: SparkSession, base_dir: str, group: str = "click-
     first stage (and so skips it); the second run delivers the messages of
     the second stage only, from the saved position.
     """
-    from gridpulse.streaming.groups import LandingGroup, batch_folder_writer
+    from gridpulse.streaming.groups import LandingGroup
 
     messages = tb.click_messages(spark, base_dir, spread_rows=False)
     root = work_dir(spark, "group-resume")
@@ -223,15 +224,12 @@ def kafka_source_resume(spark: SparkSession, base_dir: str, group: str = "click-
     columns = ["topic", "kafka_partition", "kafka_offset", "line"]
     consumer = LandingGroup(spark, landing, f"{root}/groups/{group}", tb.CLICK_TOPICS, FILES_PER_BATCH)
 
-    def lines(batch: DataFrame, batch_id: int) -> None:
-        batch_folder_writer(out, columns)(batch.withColumnRenamed("payload", "line"), batch_id)
+    def lines(stream: DataFrame) -> DataFrame:
+        return stream.select("topic", "kafka_partition", "kafka_offset", F.col("payload").alias("line"))
 
     land_messages(offset_window(messages, 0.0, 0.5), landing, ROWS_PER_FILE, mode="append")
-    jobs.run_to_end(consumer.start(lines))
+    jobs.run_to_end(consumer.start_files(out, lines))
     land_messages(offset_window(messages, 0.5, 1.0), landing, ROWS_PER_FILE, mode="append")
-    jobs.run_to_end(consumer.start(lines))
-    schema = "topic string, kafka_partition int, kafka_offset bigint, line string, batch_id bigint"
-    try:
-        return spark.read.schema(schema).parquet(out).select(*columns)
-    except Exception:
-        return spark.createDataFrame([], schema).select(*columns)
+    jobs.run_to_end(consumer.start_files(out, lines))
+    schema = "topic string, kafka_partition int, kafka_offset bigint, line string"
+    return spark.read.schema(schema).parquet(out).select(*columns)

@@ -6,17 +6,19 @@ After that the group resumes from its checkpoint.  This is the landing-folder
 counterpart of a Kafka subscription with a group id and
 `startingOffsets=latest` (see `gridpulse.sources.kafka.subscribe_group`).
 
-Skipping is a first micro-batch whose handler ignores its input: the file
-source records those files as processed without reading them.
+Skipping is a first micro-batch of the same sink over a stream filtered to
+nothing: the file source records those files as processed without reading
+them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +29,14 @@ BatchHandler = Callable[[DataFrame, int], None]
 _MARKER_SCHEMA = T.StructType([T.StructField("started_at", T.TimestampNTZType())])
 
 
+@dataclass(frozen=True)
+class Trigger:
+    """Every `processing_time`, or all available data then stop."""
+
+    processing_time: str = "60 seconds"
+    available_now: bool = True
+
+
 class LandingGroup:
     """A named consumer of a landing folder; its state lives under `root`."""
 
@@ -53,39 +63,50 @@ class LandingGroup:
         except AnalysisException:
             return False
 
-    def _stream(self) -> DataFrame:
-        return landing_stream(self.spark, self.landing, self.topics, self.max_files_per_trigger)
+    def _stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        return landing_stream(self.spark, self.landing, self.topics, max_files_per_trigger)
 
-    def _skip_backlog(self) -> None:
-        def ignore(batch: DataFrame, batch_id: int) -> None:
-            return None
+    def _run(self, sink: Callable[[DataFrame, Trigger], StreamingQuery],
+             transform: Callable[[DataFrame], DataFrame] | None, trigger: Trigger) -> StreamingQuery:
+        """Starts `sink` on the group's stream; on the first start, first skips the backlog.
 
-        query = (
-            landing_stream(self.spark, self.landing, self.topics)
-            .writeStream.foreachBatch(ignore)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        self.spark.createDataFrame([(dt.datetime.now(),)], _MARKER_SCHEMA).write.mode("append").parquet(
-            self._marker
-        )
+        Skipping runs the same sink on a stream filtered to nothing: the
+        optimizer drops the scan, so the backlog is never read, yet its files
+        are recorded as processed (and a sink that logs batches logs an empty
+        one, keeping its batch ids contiguous).
+        """
+        shape = transform or (lambda df: df)
+        if not self.has_position():
+            skipped = sink(shape(self._stream()).where(F.lit(False)), Trigger(available_now=True))
+            skipped.awaitTermination()
+            self.spark.range(1).select(F.localtimestamp().alias("started_at")).write.mode("append").parquet(
+                self._marker
+            )
+        return sink(shape(self._stream(self.max_files_per_trigger)), trigger)
+
+    def _writer(self, stream: DataFrame, trigger: Trigger):
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
+        if trigger.available_now:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=trigger.processing_time)
 
     def start(self, handler: BatchHandler, available_now: bool = True,
               processing_time: str = "60 seconds") -> StreamingQuery:
         """Starts delivering micro-batches to `handler`, from the newest position on first start."""
-        if not self.has_position():
-            self._skip_backlog()
-        writer = self._stream().writeStream.foreachBatch(handler).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-        return writer.start()
-
-
-def batch_folder_writer(path: str, columns: list[str]) -> BatchHandler:
-    """A handler writing each micro-batch to `<path>/batch_id=<n>`, replacing a replayed batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        return self._run(
+            lambda stream, trigger: self._writer(stream, trigger).foreachBatch(handler).start(),
+            None, Trigger(processing_time, available_now),
+        )
 
-    return write
+    def start_files(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
+                    available_now: bool = True, processing_time: str = "60 seconds") -> StreamingQuery:
+        """Appends the delivered messages (after `transform`) to a Parquet folder.
+
+        Spark's file sink keeps a log of committed files in the folder, and
+        Spark readers of the folder see only those: a micro-batch that runs
+        again after a failure adds its rows once, and nothing is deleted.
+        """
+        return self._run(
+            lambda stream, trigger: self._writer(stream, trigger).format("parquet").option("path", path).start(),
+            transform, Trigger(processing_time, available_now),
+        )
