@@ -94,6 +94,9 @@ class CounterStore:
         self.columns = _shared_columns(list(self.specs.values()))
         self.measures = list(dict.fromkeys(s.measure for s in self.specs.values()))
         self.keys = [c for c in self.columns if c not in self.measures]
+        both = {k for s in self.specs.values() for k in s.key_names} & set(self.measures)
+        if both:
+            raise ValueError(f"columns used as key and as measure: {sorted(both)}")
 
     # -- layout -------------------------------------------------------------------
     @property

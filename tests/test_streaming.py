@@ -281,3 +281,6 @@ def test_tables_of_a_store_agree_on_column_types(spark):
     clash = CounterSpec("by_day_text", (("day", T.StringType()),), "n")
     with pytest.raises(ValueError, match="day"):
         CounterStore(spark, work_dir(spark, "t-clash"), [jobs.COURSE_DAY, clash])
+    keyed_by_a_measure = CounterSpec("by_count", (("click_count", T.LongType()),), "n")
+    with pytest.raises(ValueError, match="click_count"):
+        CounterStore(spark, work_dir(spark, "t-clash"), [jobs.COURSE_DAY, keyed_by_a_measure])
