@@ -25,6 +25,19 @@ def daily_course_clicks(course_clicks: DataFrame) -> DataFrame:
     return _count(course_clicks, [F.to_date("ts").alias("day"), F.col("course_id")], "click_count")
 
 
+def daily_distinct_course_clicks(course_clicks: DataFrame) -> DataFrame:
+    """day, course_id, click_count with each distinct line (`payload`) counted once.
+
+    The distinct count is planned as an aggregate on (day, course_id, line)
+    and then a count per (day, course_id): the first shuffle is keyed by the
+    line as well, so a hot course is spread over many tasks, and each
+    distinct line moves once per map task.
+    """
+    return course_clicks.groupBy(F.to_date("ts").alias("day"), F.col("course_id")).agg(
+        F.count_distinct("payload").cast("bigint").alias("click_count")
+    )
+
+
 def daily_referrer_clicks(referred: DataFrame) -> DataFrame:
     """day, referrer_host, click_count (the course is not part of the key)."""
     return _count(referred, [F.to_date("ts").alias("day"), F.col("referrer_host")], "click_count")

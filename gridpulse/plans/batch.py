@@ -32,6 +32,16 @@ def daily_course_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.daily_course_clicks(ck.course_clicks(ck.parse_clicks(tb.click_messages(spark, base_dir))))
 
 
+def daily_course_clicks_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks per day and course, each distinct click line counted once.
+
+    A producer retry repeats a line under a new offset, and the counters count
+    it again; this count is what the site actually served.
+    """
+    accepted = ck.triage_clicks(tb.click_messages(spark, base_dir)).where(F.col("reason").isNull())
+    return agg.daily_distinct_course_clicks(ck.course_clicks(accepted))
+
+
 def daily_referrer_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Course clicks per day and referring host."""
     clicks = ck.course_clicks(ck.parse_clicks(tb.click_messages(spark, base_dir)))
@@ -293,6 +303,19 @@ def daily_archive_coefficient(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.daily_coefficient(records, "entity_id")
 
 
+def daily_archive_coefficient_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily feeder coefficient with each distinct archive line weighed once.
+
+    An export delivered twice repeats its lines; a line carries its record
+    id, so equal lines are one record.  The lines are deduplicated by a
+    shuffle on the line itself, which also spreads them for parsing (so the
+    scan is not spread first); a hot feeder does not make a hot key there.
+    """
+    archive = tb.outage_archive(spark, base_dir, spread_rows=False).dropDuplicates(["line"])
+    records = ar.with_archive_units(ar.archive_outages(archive))
+    return agg.daily_coefficient(records, "entity_id")
+
+
 def daily_archive_coefficient_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
     records = ar.with_archive_units(ar.archive_outages_legacy(tb.outage_archive(spark, base_dir)), legacy=True)
     return agg.daily_coefficient(records, "entity_id")

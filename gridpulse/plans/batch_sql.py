@@ -446,3 +446,17 @@ SELECT 'archive' AS source, CAST(NULL AS BIGINT) AS msg_id, entity_id, off_ts, o
        units / 1152000.0 AS coefficient
 FROM legacy_archive_units
 """)
+
+# ---- repeated lines counted once ----------------------------------------------------------
+
+DAILY_COURSE_CLICKS_DISTINCT_SQL = _with(CLICK_LINES_CTE, """
+SELECT CAST(c.ts AS DATE) AS day, c.course_id, CAST(count(DISTINCT m.payload) AS BIGINT) AS click_count
+FROM course_clicks c JOIN click_messages m USING (msg_id) GROUP BY ALL
+""")
+
+DAILY_ARCHIVE_COEFFICIENT_DISTINCT_SQL = _with(ARCHIVE_LINES_CTE.replace(
+    "FROM outage_archive", "FROM (SELECT DISTINCT ON (line) line, source_file FROM outage_archive)"
+), """
+SELECT CAST(off_ts AS DATE) AS day, entity_id, CAST(sum(units) AS BIGINT) / 1152000.0 AS coefficient
+FROM archive_outages GROUP BY ALL
+""")

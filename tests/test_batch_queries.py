@@ -52,6 +52,8 @@ CASES = {
     "daily_household_coefficient_legacy": batch_sql.DAILY_HOUSEHOLD_COEFFICIENT_LEGACY_SQL,
     "daily_archive_coefficient_legacy": batch_sql.DAILY_ARCHIVE_COEFFICIENT_LEGACY_SQL,
     "outage_coefficients_legacy": batch_sql.OUTAGE_COEFFICIENTS_LEGACY_SQL,
+    "daily_course_clicks_distinct": batch_sql.DAILY_COURSE_CLICKS_DISTINCT_SQL,
+    "daily_archive_coefficient_distinct": batch_sql.DAILY_ARCHIVE_COEFFICIENT_DISTINCT_SQL,
 }
 
 
