@@ -29,10 +29,10 @@ def course_id(path: Column, prefix: str = COURSE_PREFIX) -> Column:
     the second slash; leading zeros are dropped and signs are kept.
     """
     segment = field(split_tokens(path, "/"), 2)
-    parsed = F.when(
-        segment.rlike(COURSE_SEGMENT_PATTERN),
-        F.regexp_extract(segment, COURSE_SEGMENT_PATTERN, 1).try_cast("int"),
-    )
+    # One match per row: the id group is never empty when the pattern matches,
+    # so an empty extract means no match.
+    digits = F.regexp_extract(segment, COURSE_SEGMENT_PATTERN, 1)
+    parsed = F.when(digits != "", digits.try_cast("int"))
     return F.when(path.startswith(prefix), parsed).otherwise(F.lit(0))
 
 
