@@ -166,11 +166,13 @@ class CounterStore:
         )
 
     def _commit_rows(self, rows: DataFrame, batch_id: int, attempt: str, kind: str) -> DataFrame:
+        """Commit rows stamped in UTC, so no daylight-saving or session zone change reorders them."""
+        zone = self.spark.conf.get("spark.sql.session.timeZone")
         return rows.select(
             F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
             F.lit(attempt).alias("attempt"),
             F.lit(kind).alias("kind"),
-            F.localtimestamp().alias("committed_at"),
+            F.convert_timezone(F.lit(zone), F.lit("UTC"), F.localtimestamp()).alias("committed_at"),
         )
 
     def commit(self, batch_id: int, attempt: str, kind: str = BATCH) -> None:

@@ -284,3 +284,17 @@ def test_tables_of_a_store_agree_on_column_types(spark):
     keyed_by_a_measure = CounterSpec("by_count", (("click_count", T.LongType()),), "n")
     with pytest.raises(ValueError, match="click_count"):
         CounterStore(spark, work_dir(spark, "t-clash"), [jobs.COURSE_DAY, keyed_by_a_measure])
+
+
+def test_commit_times_are_utc_whatever_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    store = CounterStore(spark, work_dir(spark, "t-utc"), [jobs.COURSE_DAY]).create()
+    try:
+        for batch_id, zone in enumerate(("America/Los_Angeles", "Asia/Tokyo")):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            store.commit(batch_id, f"a{batch_id}")
+            stamp = store.commits().where(F.col("batch_id") == batch_id).first()["committed_at"]
+            utc_now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            assert abs((utc_now - stamp).total_seconds()) < 120, (zone, stamp, utc_now)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
