@@ -80,9 +80,15 @@ def stream_late_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.course_totals(run_click_counters(spark, base_dir, name="late-totals"))
 
 
-def stream_batch_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each committed micro-batch's own course deltas."""
-    return jobs.batch_deltas(run_click_counters(spark, base_dir, name="batch-deltas"))
+def stream_batch_deltas(spark: SparkSession, base_dir: str, files_per_batch: int = 2) -> DataFrame:
+    """Each committed micro-batch's own course deltas.
+
+    Two landed files per trigger, so the export is worked through in several
+    micro-batches and their deltas differ.
+    """
+    return jobs.batch_deltas(
+        run_click_counters(spark, base_dir, name="batch-deltas", files_per_batch=files_per_batch)
+    )
 
 
 def counter_totals_read(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -298,3 +298,15 @@ def test_commit_times_are_utc_whatever_the_session_zone(spark):
             assert abs((utc_now - stamp).total_seconds()) < 120, (zone, stamp, utc_now)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_batch_deltas_sum_to_the_daily_totals(spark, sf_small):
+    from gridpulse.plans import batch_sql, streams
+    from tests.support import duck
+
+    deltas = streams.stream_batch_deltas(spark, sf_small)
+    assert deltas.select("batch_id").distinct().count() > 1
+    assert deltas.where("click_count <= 0").count() == 0
+    summed = as_dict(deltas.groupBy("day", "course_id").agg(F.sum("click_count").alias("n")), ["day", "course_id"], "n")
+    want = {(r[0], r[1]): r[2] for r in duck(sf_small).sql(batch_sql.DAILY_COURSE_CLICKS_SQL).fetchall()}
+    assert summed == want
