@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridpulse.session import work_dir
 from gridpulse.sinks.counters import CounterStore
 from gridpulse.sources import tables as tb
-from gridpulse.sources.landing import land_messages, landing_stream, offset_window
+from gridpulse.sources.landing import land_in_rounds, land_messages, landing_stream, offset_window
 from gridpulse.streaming import jobs
 
 # The capped rate of the outage stream: 100 messages per second and partition,
@@ -156,14 +156,16 @@ def stream_rate_limited_outages(spark: SparkSession, base_dir: str,
                                 window_seconds: int = RATE_WINDOW_SECONDS) -> DataFrame:
     """Yearly household counts from a stream read at most `rate x window` messages per partition per batch.
 
-    Landing files hold one partition's contiguous offsets, at most the cap
-    each, and each micro-batch takes one file.
+    The export lands in rounds of at most that many offsets per partition,
+    one file per round in offset order, and each micro-batch takes one file:
+    every batch holds at most the cap of each partition, and each partition
+    is read in offset order (`land_in_rounds`).
     """
     cap = rate_per_partition * window_seconds
     messages = tb.outage_messages(spark, base_dir, spread_rows=False)
     root = work_dir(spark, "rate-limited")
-    partitions = messages.select("topic", "kafka_partition").distinct().count()
-    landing = _landed(spark, messages, root, files=max(partitions, 1), max_rows_per_file=cap)
+    landing = f"{root}/_landing"
+    land_in_rounds(messages, landing, cap, f"{root}/_rounds")
     store = jobs.outage_store(spark, root)
     stream = landing_stream(spark, landing, tb.OUTAGE_TOPICS, max_files_per_trigger=1)
     jobs.run_to_end(jobs.start_outage_counters(stream, store, jobs.DRAIN))

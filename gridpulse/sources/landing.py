@@ -68,3 +68,43 @@ def offset_window(messages: DataFrame, lower: float, upper: float) -> DataFrame:
         .where((rel >= lower) & (rel < upper))
         .select(*MESSAGE_COLUMNS)
     )
+
+
+def land_in_rounds(messages: DataFrame, path: str, cap: int, staging: str) -> int:
+    """Lands messages as one file per round, the rounds in order; returns the number of rounds.
+
+    Round r holds the offsets `[first + r * cap, first + (r + 1) * cap)` of
+    every partition, `first` being the partition's oldest offset.  A stream
+    taking one file per trigger then reads at most `cap` messages of any
+    partition per micro-batch, and each partition in offset order: the rounds
+    are written one after another, the file source takes the oldest file
+    first, and a file is sorted by partition and offset.  A round holds at
+    most `cap` messages per partition, so one task writing it is bounded.
+
+    The rows are staged once under `staging`, partitioned by round, and each
+    round is then copied into `path`, so the input is read once however many
+    rounds there are.
+    """
+    spark = messages.sparkSession
+    first = messages.groupBy("topic", "kafka_partition").agg(F.min("kafka_offset").alias("_first"))
+    # One row per topic partition: broadcast, so the messages are not shuffled for the join.
+    numbered = messages.join(F.broadcast(first), ["topic", "kafka_partition"]).select(
+        *MESSAGE_COLUMNS,
+        F.floor((F.col("kafka_offset") - F.col("_first")) / int(cap)).cast("int").alias("_round"),
+    )
+    numbered.write.mode("errorifexists").partitionBy("_round").parquet(staging)
+    staged = spark.read.parquet(staging)
+    last = staged.agg(F.max("_round")).first()[0]
+    if last is None:
+        return 0
+    order = ["topic", "kafka_partition", "kafka_offset"]
+    for r in range(last + 1):
+        (
+            staged.where(F.col("_round") == r)
+            .select(*MESSAGE_COLUMNS)
+            .coalesce(1)
+            .sortWithinPartitions(*order)
+            .write.mode("append")
+            .parquet(path)
+        )
+    return last + 1

@@ -310,3 +310,39 @@ def test_batch_deltas_sum_to_the_daily_totals(spark, sf_small):
     summed = as_dict(deltas.groupBy("day", "course_id").agg(F.sum("click_count").alias("n")), ["day", "course_id"], "n")
     want = {(r[0], r[1]): r[2] for r in duck(sf_small).sql(batch_sql.DAILY_COURSE_CLICKS_SQL).fetchall()}
     assert summed == want
+
+
+def test_rounds_cap_every_partition_and_keep_offset_order(spark):
+    from gridpulse.sources.landing import land_in_rounds
+
+    root = work_dir(spark, "t-rounds")
+    landing = f"{root}/_landing"
+    frame = message_frame(spark, [click("/class/1.html")] * 23)
+    sizes = {0: 23, 1: 7, 2: 12}  # partitions of unequal length, offsets from 101
+    parts = [
+        frame.where(F.col("msg_id") < F.lit(1 + n).cast("bigint"))
+        .withColumn("kafka_partition", F.lit(p))
+        .withColumn("kafka_offset", F.col("kafka_offset") + 100)
+        .withColumn("msg_id", F.col("msg_id") + 100 * p)
+        for p, n in sizes.items()
+    ]
+    messages = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    assert land_in_rounds(messages, landing, 5, f"{root}/_rounds") == 5
+    seen = []
+
+    def record(batch, batch_id):
+        seen.extend((batch_id, r["kafka_partition"], r["n"], r["lo"], r["hi"])
+                    for r in batch.groupBy("kafka_partition").agg(
+                        F.count(F.lit(1)).alias("n"), F.min("kafka_offset").alias("lo"),
+                        F.max("kafka_offset").alias("hi")).collect())
+
+    stream = landing_stream(spark, landing, CLICK_TOPICS, max_files_per_trigger=1)
+    q = stream.writeStream.foreachBatch(record).option("checkpointLocation", f"{root}/_checkpoint").trigger(
+        availableNow=True).start()
+    jobs.run_to_end(q)
+    assert max(n for _, _, n, _, _ in seen) <= 5
+    for p, n in sizes.items():
+        ranges = sorted((b, lo, hi) for b, part, _, lo, hi in seen if part == p)
+        # batch after batch, each partition's offsets follow on without a gap or a step back
+        assert [lo for _, lo, _ in ranges] == list(range(101, 101 + n, 5))
+        assert all(hi == lo + min(5, 101 + n - lo) - 1 for _, lo, hi in ranges)
