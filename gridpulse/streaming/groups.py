@@ -14,7 +14,6 @@ them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +22,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.sources.landing import landing_stream
+from gridpulse.streaming.jobs import DRAIN, Trigger, run_to_end
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 _MARKER_SCHEMA = T.StructType([T.StructField("started_at", T.TimestampNTZType())])
 
 
-@dataclass(frozen=True)
-class Trigger:
-    """Every `processing_time`, or all available data then stop."""
-
-    processing_time: str = "60 seconds"
-    available_now: bool = True
-
-
 class LandingGroup:
     """A named consumer of a landing folder; its state lives under `root`."""
 
@@ -77,18 +69,14 @@ class LandingGroup:
         """
         shape = transform or (lambda df: df)
         if not self.has_position():
-            skipped = sink(shape(self._stream()).where(F.lit(False)), Trigger(available_now=True))
-            skipped.awaitTermination()
+            run_to_end(sink(shape(self._stream()).where(F.lit(False)), DRAIN))
             self.spark.range(1).select(F.localtimestamp().alias("started_at")).write.mode("append").parquet(
                 self._marker
             )
         return sink(shape(self._stream(self.max_files_per_trigger)), trigger)
 
     def _writer(self, stream: DataFrame, trigger: Trigger):
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
-        if trigger.available_now:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=trigger.processing_time)
+        return trigger.apply(stream.writeStream.option("checkpointLocation", self.checkpoint))
 
     def start(self, handler: BatchHandler, available_now: bool = True,
               processing_time: str = "60 seconds") -> StreamingQuery:
