@@ -20,6 +20,7 @@ from gridpulse.sinks.counters import CounterStore
 from gridpulse.sources import tables as tb
 from gridpulse.sources.landing import land_in_rounds, land_messages, landing_stream, offset_window
 from gridpulse.streaming import jobs
+from gridpulse.streaming.groups import LandingGroup
 
 # The capped rate of the outage stream: 100 messages per second and partition,
 # so at most one minute of that per partition in a 60-second micro-batch.
@@ -201,7 +202,8 @@ def kafka_source_earliest(spark: SparkSession, base_dir: str,
     """
     root = work_dir(spark, "earliest")
     landing = f"{root}/_landing"
-    messages = tb.click_messages(spark, base_dir, spread_rows=False).unionByName(tb.outage_messages(spark, base_dir, spread_rows=False))
+    clicks = tb.click_messages(spark, base_dir, spread_rows=False)
+    messages = clicks.unionByName(tb.outage_messages(spark, base_dir, spread_rows=False))
     land_messages(messages, landing, ROWS_PER_FILE)
     stream = landing_stream(spark, landing, tb.parse_topic_list(topics), FILES_PER_BATCH)
     lines = stream.select("topic", "kafka_partition", "kafka_offset", stream["payload"].alias("line"))
@@ -223,8 +225,6 @@ def kafka_source_resume(spark: SparkSession, base_dir: str, group: str = "click-
     first stage (and so skips it); the second run delivers the messages of
     the second stage only, from the saved position.
     """
-    from gridpulse.streaming.groups import LandingGroup
-
     messages = tb.click_messages(spark, base_dir, spread_rows=False)
     root = work_dir(spark, "group-resume")
     landing = f"{root}/_landing"

@@ -7,8 +7,9 @@ the batch's per-key deltas to durable counter tables (see
 adds to its own day or year: there is no watermark and periods never close.
 
 One micro-batch = one parse, one aggregate for all its counters (grouping
-sets), one partitioned write of all their deltas, then one commit row.  A batch that runs again writes a new attempt and
-replaces the earlier one for readers.
+sets), one partitioned write of all their deltas, then one commit row.  A
+batch that runs again writes a new attempt and replaces the earlier one for
+readers.
 """
 
 from __future__ import annotations
