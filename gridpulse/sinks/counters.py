@@ -10,9 +10,9 @@ again with the same id.  So totals are not updated in place; instead:
   attempt id per run), so a batch costs one job however many tables it feeds,
 * after the batch is written, one commit row `(batch_id, attempt)` is
   appended to `<root>/_commits`,
-* readers take, per batch, the latest committed attempt and ignore the rest,
-  so a half-written batch contributes nothing and a batch written twice
-  counts once.
+* readers take, per batch, the latest committed attempt and read only the
+  folders of those attempts, so a half-written batch contributes nothing, a
+  batch written twice counts once, and superseded folders are never listed.
 
 All tables share one dataset; a table is its `counter` partition, and each
 row carries the columns of every table of the store (null where they do not
@@ -224,9 +224,20 @@ class CounterStore:
         return chosen.select("batch_id", "attempt")
 
     def _committed(self, names: Sequence[str], through: int | None = None) -> DataFrame:
-        stored = self.spark.read.schema(self.stored_schema).parquet(self.delta_root)
-        stored = stored.where(F.col("counter").isin(list(names)))
-        return stored.join(self.valid_attempts(through), ["batch_id", "attempt"], "left_semi")
+        """Rows of the valid attempts only, read from their own folders.
+
+        Only those folders are listed, never superseded attempts or batches
+        folded into a snapshot, so a read costs the same after a year of
+        micro-batches as after a day when the stream compacts.  The folder
+        list is one (batch_id, attempt) pair per batch since the last
+        compaction; no data passes through the driver.
+        """
+        chosen = self.valid_attempts(through).collect()
+        if not chosen:
+            return self.spark.createDataFrame([], self.stored_schema)
+        paths = [self.batch_path(r["batch_id"], r["attempt"]) for r in chosen]
+        stored = self.spark.read.schema(self.stored_schema).option("basePath", self.delta_root).parquet(*paths)
+        return stored.where(F.col("counter").isin(list(names)))
 
     def deltas(self, name: str, through: int | None = None) -> DataFrame:
         """Committed deltas of one table, with their batch_id."""

@@ -346,3 +346,19 @@ def test_rounds_cap_every_partition_and_keep_offset_order(spark):
         # batch after batch, each partition's offsets follow on without a gap or a step back
         assert [lo for _, lo, _ in ranges] == list(range(101, 101 + n, 5))
         assert all(hi == lo + min(5, 101 + n - lo) - 1 for _, lo, hi in ranges)
+
+
+def test_readers_never_open_uncommitted_folders(spark):
+    import os
+
+    root = work_dir(spark, "t-unlisted")
+    store = CounterStore(spark, root, [jobs.COURSE_DAY]).create()
+    rows = spark.createDataFrame([(MARCH_1, 1, 5)], "day date, course_id int, click_count bigint")
+    store.write_delta("course_day", rows, 0, "a0")
+    store.commit(0, "a0")
+    # an attempt that died mid-write, leaving a broken file behind (made up for the test)
+    broken = store.batch_path(1, "dead").removeprefix("file:")
+    os.makedirs(f"{broken}/counter=course_day")
+    with open(f"{broken}/counter=course_day/part-00000.parquet", "wb") as f:
+        f.write(b"not parquet")
+    assert store.totals("course_day").collect() == [(MARCH_1, 1, 5)]
