@@ -16,10 +16,11 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.shared import read
+from gridpulse.llm.shared import kept_rows, read
 
 WORD_BUCKETS = 2048
 STRUCTURE = ("upper-case letters", "digits", "marks", "bytes beyond ASCII", "spaces", "words ending in marks",
@@ -155,6 +156,21 @@ def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
         "doc_id", F.col("doc_id").cast("long"))
 
 
+def with_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
+    """The documents that score at least `THRESHOLD`."""
+    def keep(batch: pa.RecordBatch) -> np.ndarray:
+        texts = batch.column("text").to_pylist()
+        lengths = batch.column("n_chars").to_pylist() if "n_chars" in batch.schema.names else [None] * len(texts)
+        kept = np.zeros(len(texts), bool)
+        for at in range(0, len(texts), 256):
+            part = slice(at, at + 256)
+            x = np.stack([features(t, n) for t, n in zip(texts[part], lengths[part], strict=True)])
+            kept[part] = machine.scores(x) >= THRESHOLD
+        return kept
+
+    return kept_rows(docs, keep)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether a document is in a fold, by the checksum of its id's decimal text."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))

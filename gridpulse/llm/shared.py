@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.session import work_dir
@@ -35,3 +38,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     if not folder:
         raise ValueError("name the tokenizer folder, or set TOKENIZER_DIR")
     return os.path.join(folder, name)
+
+
+def kept_rows(docs: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The rows that `keep` marks, batch by batch, with all their columns and types; nothing is shuffled."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(keep(batch)))
+
+    return docs.mapInArrow(rows, docs.schema)

@@ -19,11 +19,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.quality import in_fold
-from gridpulse.llm.shared import read
+from gridpulse.llm.shared import kept_rows, read
 
 WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
@@ -184,6 +185,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, passages: int = TRAINING_
     return learn_field([(row.words, row.toxic) for part in sample for row in part.collect()])
 
 
+def toxic_score(toxic: np.ndarray) -> float:
+    """Probability that any suspicious word is toxic; without one, that of the likeliest word."""
+    suspicious = toxic[toxic >= SPAN_PROBABILITY]
+    return 1 - float(np.prod(1 - suspicious)) if len(suspicious) else float(toxic.max(initial=0))
+
+
 def tag_toxicity(docs: DataFrame, model: ToxicField) -> DataFrame:
     """`doc_id, score, spans` of each document's whole text; null and empty texts have score 0 and no span.
 
@@ -199,8 +206,7 @@ def tag_toxicity(docs: DataFrame, model: ToxicField) -> DataFrame:
                 for text, toxic in zip(texts, model.tag(texts), strict=True):
                     found = set(np.flatnonzero(toxic >= SPAN_PROBABILITY).tolist())
                     places = [m.span() for i, m in enumerate(WORD.finditer(text)) if i in found] if found else []
-                    rest = float(toxic.max()) if len(toxic) else 0.0
-                    scores.append(1 - float(np.prod(1 - toxic[sorted(found)])) if found else rest)
+                    scores.append(toxic_score(toxic))
                     spans.append([{"start": a, "end": b} for a, b in places])
                 yield pd.DataFrame({"doc_id": own["doc_id"], "score": scores, "spans": spans})
 
@@ -209,6 +215,16 @@ def tag_toxicity(docs: DataFrame, model: ToxicField) -> DataFrame:
         "doc_id", F.col("doc_id").cast("long"))
 
 
+def without_toxic(docs: DataFrame, model: ToxicField) -> DataFrame:
+    """The documents whose score stays below `THRESHOLD`, null and empty texts among them."""
+    def keep(batch: pa.RecordBatch) -> np.ndarray:
+        texts = [text or "" for text in batch.column("text").to_pylist()]
+        parts = [model.tag(texts[i:i + 1000]) for i in range(0, len(texts), 1000)]
+        return np.array([toxic_score(toxic) < THRESHOLD for part in parts for toxic in part], bool)
+
+    return kept_rows(docs, keep)
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of all documents, learned outside fold 2 of 4: `doc_id, held_out, score, predicted, spans`."""
     docs = read(spark, base_dir, "documents")
