@@ -134,7 +134,7 @@ def cut_documents(docs: DataFrame, encode: Callable[[], Callable[[str], bytes]],
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         to_ids, part, seen = encode(), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in (b.iloc[i:i + 1000] for b in batches for i in range(0, len(b), 1000)):  # keeps memory low
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"].array, strict=True):
                 ids = to_ids(text or "") + end

@@ -28,21 +28,27 @@ from gridpulse.llm.shared import read, tokenizer_file
 
 SPACE = "▁"
 #: Entries kept of each memory in a worker process; a full one starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 LONGEST_REMEMBERED = 60
 _BPE, _NORMAL, _UNUSED, _BYTE = 2, 1, 5, 6
 
 
+def _read_model(path: str):
+    from sentencepiece import sentencepiece_model_pb2
+
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(path, "rb") as file:
+        model.ParseFromString(file.read())
+    return model
+
+
 class PieceModel:
     """A merge-type model with byte fallback and unchanged input characters."""
 
     def __init__(self, path: str):
         import ahocorasick
-        from sentencepiece import sentencepiece_model_pb2
 
-        model = sentencepiece_model_pb2.ModelProto()
-        with open(path, "rb") as file:
-            model.ParseFromString(file.read())
+        model = _read_model(path)
         rules = model.normalizer_spec
         if (model.trainer_spec.model_type != _BPE or not model.trainer_spec.byte_fallback or rules.precompiled_charsmap
                 or not rules.add_dummy_prefix or rules.remove_extra_whitespaces or not rules.escape_whitespaces):
@@ -61,9 +67,6 @@ class PieceModel:
         self._compatible: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
         self._runs: dict[str, bytes] = {}
-        #: What each id decodes to; control pieces decode to nothing.
-        self._texts = [p.piece.replace(SPACE, " ").encode() if p.type in (_NORMAL, _UNUSED) else
-                       bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else b"" for p in model.pieces]
 
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best-scored neighbours again and again, leftmost first."""
@@ -147,11 +150,6 @@ class PieceModel:
                 ids[i] = self._part(parts[i])
         return b"".join(ids)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids, without the space that encoding puts first."""
-        text = b"".join(map(self._texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.removeprefix(" ")
-
 
 @lru_cache(maxsize=2)
 def piece_model(path: str) -> PieceModel:
@@ -159,14 +157,28 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+@lru_cache(maxsize=2)
+def piece_texts(path: str) -> list[bytes]:
+    """What each id decodes to, in UTF-8; control pieces decode to nothing."""
+    return [p.piece.replace(SPACE, " ").encode() if p.type in (_NORMAL, _UNUSED) else
+            bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else b"" for p in _read_model(path).pieces]
+
+
+def decode_ids(ids: np.ndarray, texts: list[bytes]) -> str:
+    """The text of ids, without the space that encoding puts first."""
+    return b"".join(map(texts.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+
+
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """`doc_id, ids` of each document's whole text (null: empty), ended by the model's end id."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = piece_model(model_path)
         end = np.uint32(model.end_id).tobytes()
         for batch in batches:
-            ids = [np.frombuffer(model.encode(text or "") + end, np.int32) for text in batch["text"].array]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": pd.Series(ids, index=batch.index, dtype=object)})
+            for at in range(0, len(batch), 500):  # small results keep memory low
+                own = batch.iloc[at:at + 500]
+                ids = [np.frombuffer(model.encode(text or "") + end, np.int32) for text in own["text"].array]
+                yield pd.DataFrame({"doc_id": own["doc_id"], "ids": pd.Series(ids, index=own.index, dtype=object)})
 
     texts = docs.select(F.col("doc_id").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return texts.mapInPandas(encode, "doc_id string, ids array<int>").withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -176,8 +188,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Adds the decoded `text` to rows with `doc_id, ids`."""
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        model = piece_model(model_path)
-        return ids.map(model.decode)
+        texts = piece_texts(model_path)
+        return ids.map(lambda own: decode_ids(own, texts))
 
     return encoded.withColumn("text", decode("ids"))
 

@@ -39,15 +39,18 @@ SEGMENT_SCHEMA = ("part int, first_token long, doc_ids array<bigint>, lengths ar
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes unsigned 64-bit ids; returns the words, where each block's words begin, and the escaped ids."""
     n_blocks = -(-len(ids) // BLOCK)
-    grid = np.zeros((n_blocks, BLOCK + 60), np.uint64)  # zeros pad a block's last word
-    padded = np.zeros(n_blocks * BLOCK, np.uint64)
+    top = int(ids.max(initial=0)).bit_length()
+    narrow = np.uint32 if top <= 32 else np.uint64
+    grid = np.zeros((n_blocks, BLOCK + 60), narrow)  # zeros pad a block's last word
+    padded = np.zeros(n_blocks * BLOCK, narrow)
     padded[: len(ids)] = ids
     grid[:, :BLOCK] = padded.reshape(n_blocks, BLOCK)
     # The densest layout that holds the ids from each position on, tried from the widest to the densest.
-    layout = np.zeros((n_blocks, BLOCK), np.int8)
-    for number in range(len(LAYOUTS) - 1, 0, -1):
+    widest = next((i for i, (_, bits) in enumerate(LAYOUTS) if i and bits >= top), 0)
+    layout = np.full((n_blocks, BLOCK), widest, np.int8)
+    for number in range((widest or len(LAYOUTS)) - 1, 0, -1):
         count, bits = LAYOUTS[number]
-        fits, span = grid < np.uint64(1 << bits), 1
+        fits, span = grid < narrow(1 << bits), 1
         while span < count:  # fits[i]: the next `span` ids are narrow enough
             step = min(span, count - span)
             fits, span = fits[:, :-step] & fits[:, step:], span + step
@@ -67,12 +70,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     block, place, chosen = block[used][order], place[used][order], chosen[used][order]
     words = np.zeros(len(block), np.uint64)
     escaped = np.flatnonzero(chosen == 0)
-    escapes = grid[block[escaped], place[escaped]]
+    escapes = grid[block[escaped], place[escaped]].astype(np.uint64)
     words[escaped] = np.arange(len(escaped), dtype=np.uint64) << np.uint64(4)
     for number in np.unique(chosen[chosen > 0]):
         count, bits = LAYOUTS[number]
         rows = np.flatnonzero(chosen == number)
-        values = grid[block[rows][:, None], place[rows][:, None] + np.arange(count)]
+        values = grid[block[rows][:, None], place[rows][:, None] + np.arange(count)].astype(np.uint64)
         shifts = (4 + bits * np.arange(count)).astype(np.uint64)
         words[rows] = np.bitwise_or.reduce(values << shifts, axis=1) | np.uint64(number)
     return words, np.searchsorted(block, np.arange(n_blocks)).astype(np.int32), escapes

@@ -16,7 +16,7 @@ from array import array
 from functools import lru_cache
 
 #: Parts remembered per worker process; when full, the memory starts afresh.
-REMEMBERED_PARTS = 500_000
+REMEMBERED_PARTS = 300_000
 #: Longer parts (text without spaces) are encoded each time they occur.
 LONGEST_REMEMBERED = 60
 
@@ -79,29 +79,39 @@ class PartEncoder:
             before, after = part.split("\n")
             ids, more = self._plain(self._space, before), self._plain("", after)
             ids = None if ids is None or more is None else ids + self._line_end + more
-        if ids is None:
-            ids = self._library(" " + part)
-        if len(self._known) >= REMEMBERED_PARTS:
-            self._known.clear()
-        if len(part) <= LONGEST_REMEMBERED:
-            self._known[part] = ids
-        return ids
+        return self._library(" " + part) if ids is None else ids
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self._special):  # found before the text is split into words
             return self._library(text)
         parts = text.split(" ")
-        ids = list(map(self._known.get, parts))
-        ids[0] = self._library(parts[0])
+        known, words, space = self._known, self._words, self._space
+        if len(known) >= REMEMBERED_PARTS:
+            known.clear()
+        ids = list(map(known.get, parts))
+        ids[0] = self._plain("", parts[0]) or self._library(parts[0])
         if None in ids:
-            new = [i for i, known in enumerate(ids) if known is None]
-            if any(not parts[i] or parts[i][0].isspace() for i in new):
-                parts = _WORD_START.split(text)  # a space before white space starts no word
-                return b"".join([self._library(parts[0]), *[self._known.get(p) or self._part(p) for p in parts[1:]]])
-            for i in new:
-                ids[i] = self._part(parts[i])
+            for i in [i for i, own in enumerate(ids) if own is None]:
+                part = parts[i]
+                plain = _PLAIN.fullmatch(part)
+                if plain:  # most new parts: a word, maybe with marks, whose own ids are often known
+                    word, marks = plain.groups()
+                    own = words.get(space + word) or self._word(space + word)
+                    if marks:
+                        own += words.get(marks) or self._word(marks)
+                elif not part or part[0].isspace():  # a space before white space starts no word
+                    return self._irregular(text)
+                else:
+                    own = self._part(part)
+                ids[i] = own
+                if len(part) <= LONGEST_REMEMBERED:
+                    known[part] = own
         return b"".join(ids)
 
+    def _irregular(self, text: str) -> bytes:
+        first, *parts = _WORD_START.split(text)
+        return b"".join([self._library(first), *[self._known.get(p) or self._part(p) for p in parts]])
+
 
 @lru_cache(maxsize=2)
 def part_encoder(path: str) -> PartEncoder:
