@@ -1,50 +0,0 @@
-"""Column expressions: field splitting, strict types, clocks, weights and URLs."""
-
-from gridpulse.functions.coefficient import (
-    FIXED_POINT_SCALE,
-    UNITS_PER_DAY,
-    legacy_units,
-    standard_units,
-    to_coefficient,
-    to_fixed_point,
-)
-from gridpulse.functions.fields import field, parse_int, split_fields, split_tokens
-from gridpulse.functions.times import (
-    compact_stamp,
-    compact_stamp_12h,
-    elapsed_seconds,
-    epoch_seconds,
-    fold_afternoon,
-    fold_noon,
-    parse_compact,
-    parse_dashed,
-    parse_time,
-    period_prefix,
-)
-from gridpulse.functions.web import course_id, referrer_host, request_path
-
-__all__ = [
-    "FIXED_POINT_SCALE",
-    "UNITS_PER_DAY",
-    "compact_stamp",
-    "compact_stamp_12h",
-    "course_id",
-    "elapsed_seconds",
-    "epoch_seconds",
-    "field",
-    "fold_afternoon",
-    "fold_noon",
-    "legacy_units",
-    "parse_compact",
-    "parse_dashed",
-    "parse_int",
-    "parse_time",
-    "period_prefix",
-    "referrer_host",
-    "request_path",
-    "split_fields",
-    "split_tokens",
-    "standard_units",
-    "to_coefficient",
-    "to_fixed_point",
-]

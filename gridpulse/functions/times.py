@@ -17,7 +17,6 @@ DASHED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-
 COMPACT_PATTERN = r"^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
 
 DASHED_LAYOUT = "yyyy-MM-dd HH:mm:ss"
-COMPACT_LAYOUT = "yyyyMMddHHmmss"
 
 
 def _from_parts(text: Column, starts: tuple[int, ...], widths: tuple[int, ...]) -> Column:
@@ -41,15 +40,6 @@ def parse_compact(text: Column) -> Column:
     )
 
 
-def parse_time(text: Column, layout: str) -> Column:
-    """Parse with one of the two supported layouts."""
-    if layout == DASHED_LAYOUT:
-        return parse_dashed(text)
-    if layout == COMPACT_LAYOUT:
-        return parse_compact(text)
-    raise ValueError(f"unsupported time layout: {layout}")
-
-
 def day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of the wall-clock date."""
     return F.unix_date(F.to_date(ts))
@@ -59,11 +49,6 @@ def second_of_day(ts: Column) -> Column:
     return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Wall-clock seconds since 1970-01-01 00:00:00, as BIGINT."""
-    return day_number(ts).cast("bigint") * SECONDS_PER_DAY + second_of_day(ts)
-
-
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """Signed whole seconds from `start` to `end`."""
     days = (day_number(end) - day_number(start)).cast("bigint")
@@ -80,20 +65,31 @@ def fold_afternoon(ts: Column) -> Column:
     return F.timestamp_add("HOUR", -12 * F.floor(F.hour(ts) / 12).cast("int"), ts)
 
 
+def _digits(number: Column, width: int) -> Column:
+    return F.lpad(number.cast("string"), width, "0")
+
+
+def _stamp(ts: Column, hour: Column) -> Column:
+    """Calendar fields as digits; no session zone takes part, so an hour that a zone skips stays as it is."""
+    date = [_digits(F.year(ts), 4), _digits(F.month(ts), 2), _digits(F.dayofmonth(ts), 2)]
+    return F.concat(*date, _digits(hour, 2), _digits(F.minute(ts), 2), _digits(F.second(ts), 2))
+
+
 def compact_stamp(ts: Column) -> Column:
     """14-digit `yyyyMMddHHmmss` on a 24-hour clock."""
-    return F.date_format(ts, COMPACT_LAYOUT)
+    return _stamp(ts, F.hour(ts))
 
 
 def compact_stamp_12h(ts: Column) -> Column:
     """14-digit stamp with the hour on a 12-hour clock (00 and 12 give 12)."""
-    return F.date_format(ts, "yyyyMMddhhmmss")
+    return _stamp(ts, (F.hour(ts) + 11) % 12 + 1)
 
 
 def period_prefix(ts_or_date: Column, grain: str) -> Column:
     """`yyyyMMdd` for daily keys, `yyyy` for yearly keys."""
+    year = _digits(F.year(ts_or_date), 4)
     if grain == "day":
-        return F.date_format(ts_or_date, "yyyyMMdd")
+        return F.concat(year, _digits(F.month(ts_or_date), 2), _digits(F.dayofmonth(ts_or_date), 2))
     if grain == "year":
-        return F.date_format(ts_or_date, "yyyy")
+        return year
     raise ValueError(f"unknown period grain: {grain}")

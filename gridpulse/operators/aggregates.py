@@ -8,12 +8,15 @@ before it is shuffled; no task ever holds all rows of a key.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.coefficient import FIXED_POINT_SCALE, to_coefficient
 from gridpulse.functions.times import elapsed_seconds
 from gridpulse.functions.web import referrer_host
+from gridpulse.session import work_dir
 
 
 def _count(df: DataFrame, keys: list[Column], name: str) -> DataFrame:
@@ -97,10 +100,17 @@ def global_rank(df: DataFrame, order: list[Column], name: str, partitions: int |
     (a number bounded by the partition count) is gathered to compute the
     shifts, and that table is what gets broadcast.  `order` must be total
     (ties broken), or positions inside a tie are arbitrary.
+
+    Range bounds come from a sample and may differ when computed again, so the
+    rows are written once with their range number, and both sizes and
+    positions come from that copy.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    path = work_dir(spark, "ranges")
+    placed = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    placed.write.parquet(path)
+    ranged = spark.read.schema(placed.schema).parquet(path)
     numbered = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )
@@ -140,8 +150,8 @@ def fixed_point_total(scaled: Column) -> Column:
 # shuffle carries all counters.  `grouping_id()` tells the sets apart, so a
 # null key in the data is never confused with "not part of this set".
 
-def click_counter_sets(course_clicks: DataFrame) -> DataFrame:
-    """Daily course and daily referrer counts in one pass.
+def click_counter_sets(course_clicks: DataFrame, counters: Iterable[str] = ("course", "referrer")) -> DataFrame:
+    """Daily course and daily referrer counts in one pass, or only one of them.
 
     counter is 'course' (key day, course_id) or 'referrer' (key day,
     referrer_host); the key column of the other counter is null.
@@ -150,8 +160,9 @@ def click_counter_sets(course_clicks: DataFrame) -> DataFrame:
         F.to_date("ts").alias("day"), "course_id", referrer_host(F.col("referrer")).alias("referrer_host")
     )
     # grouping_id bits follow (day, course_id, referrer_host): 1 = not grouped
+    keys = {"course": ["day", "course_id"], "referrer": ["day", "referrer_host"]}
     grouped = staged.groupingSets(
-        [["day", "course_id"], ["day", "referrer_host"]], "day", "course_id", "referrer_host"
+        [k for c, k in keys.items() if c in set(counters)], "day", "course_id", "referrer_host"
     ).agg(F.count(F.lit(1)).alias("click_count"), F.grouping_id().alias("_set"))
     host = F.col("referrer_host")
     kept = (F.col("_set") == 1) | ((F.col("_set") == 2) & host.isNotNull() & (host != ""))
@@ -161,8 +172,9 @@ def click_counter_sets(course_clicks: DataFrame) -> DataFrame:
     )
 
 
-def outage_counter_sets(outages: DataFrame) -> DataFrame:
-    """Yearly household and region counts and daily household units in one pass.
+def outage_counter_sets(outages: DataFrame,
+                        counters: Iterable[str] = ("household_year", "region_year", "household_day")) -> DataFrame:
+    """Yearly household and region counts and daily household units in one pass, or only some of them.
 
     counter is 'household_year' (year, household_id), 'region_year' (year,
     region) or 'household_day' (day, household_id, with `units`).
@@ -171,8 +183,10 @@ def outage_counter_sets(outages: DataFrame) -> DataFrame:
         F.year("off_ts").alias("year"), F.to_date("off_ts").alias("day"), "household_id", "region", "units"
     )
     # grouping_id bits follow (year, day, household_id, region): 8, 4, 2, 1
+    keys = {"household_year": ["year", "household_id"], "region_year": ["year", "region"],
+            "household_day": ["day", "household_id"]}
     grouped = staged.groupingSets(
-        [["year", "household_id"], ["year", "region"], ["day", "household_id"]],
+        [k for c, k in keys.items() if c in set(counters)],
         "year", "day", "household_id", "region",
     ).agg(
         F.count(F.lit(1)).alias("outage_count"),

@@ -308,10 +308,9 @@ def daily_archive_coefficient_distinct(spark: SparkSession, base_dir: str) -> Da
 
     An export delivered twice repeats its lines; a line carries its record
     id, so equal lines are one record.  The lines are deduplicated by a
-    shuffle on the line itself, which also spreads them for parsing (so the
-    scan is not spread first); a hot feeder does not make a hot key there.
+    shuffle on the line itself, which also spreads them for parsing; a hot feeder does not make a hot key there.
     """
-    archive = tb.outage_archive(spark, base_dir, spread_rows=False).dropDuplicates(["line"])
+    archive = tb.outage_archive(spark, base_dir).dropDuplicates(["line"])
     records = ar.with_archive_units(ar.archive_outages(archive))
     return agg.daily_coefficient(records, "entity_id")
 

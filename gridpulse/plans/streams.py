@@ -1,62 +1,44 @@
 """Streaming queries over a topic export, each a function of (spark, base_dir).
 
-Each run lands the export in a fresh folder under the shared checkpoint
-folder (the layout a topic-to-file connector writes), runs the streaming job
-over it until everything available is processed, and returns the totals read
-back from its counter tables.  On a live cluster the same jobs take a Kafka
-subscription (`gridpulse.sources.kafka`) and a processing-time trigger.
-
-Exports are landed as they are read (`spread_rows=False`): landing does no
-per-row work, and its range partitioning already spreads the rows.
+Each run reads the export table as a stream, works through everything
+available, and returns the totals read back from its counter tables.  On a
+live cluster the same jobs take a Kafka subscription
+(`gridpulse.sources.kafka`) and a processing-time trigger.  Queries that stop
+and resume land the export in stages, as a topic grows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridpulse.session import work_dir
-from gridpulse.sinks.counters import CounterStore
+from gridpulse.sinks.counters import CounterSpec, CounterStore
 from gridpulse.sources import tables as tb
-from gridpulse.sources.landing import land_in_rounds, land_messages, landing_stream, offset_window
+from gridpulse.sources.landing import land_in_rounds, land_messages, landing_stream, offset_window, table_stream
 from gridpulse.streaming import jobs
-from gridpulse.streaming.groups import LandingGroup
 
 # The capped rate of the outage stream: 100 messages per second and partition,
 # so at most one minute of that per partition in a 60-second micro-batch.
 RATE_PER_PARTITION = 100
 RATE_WINDOW_SECONDS = 60
 CAP_PER_PARTITION = RATE_PER_PARTITION * RATE_WINDOW_SECONDS
-# Uncapped landing: files of up to a million messages, eight files per batch.
-ROWS_PER_FILE = 1_000_000
-FILES_PER_BATCH = 8
-
-
-def _landed(spark: SparkSession, messages: DataFrame, root: str, files: int | None = None,
-            max_rows_per_file: int = ROWS_PER_FILE) -> str:
-    path = f"{root}/_landing"
-    land_messages(messages, path, max_rows_per_file, files)
-    return path
 
 
 def run_click_counters(spark: SparkSession, base_dir: str, name: str = "click-counters",
-                       files_per_batch: int = FILES_PER_BATCH) -> CounterStore:
-    """Lands the click export and drains it through the click counter job."""
-    root = work_dir(spark, name)
-    landing = _landed(spark, tb.click_messages(spark, base_dir, spread_rows=False), root)
-    store = jobs.click_store(spark, root)
-    stream = landing_stream(spark, landing, tb.CLICK_TOPICS, files_per_batch)
+                       counters: tuple[CounterSpec, ...] = jobs.CLICK_COUNTERS,
+                       files_per_batch: int | None = None) -> CounterStore:
+    """Drains the click export through the click counter job, for the given counters only."""
+    store = jobs.click_store(spark, work_dir(spark, name), counters)
+    stream = table_stream(spark, base_dir, "click_messages", tb.CLICK_TOPICS, files_per_batch)
     jobs.run_to_end(jobs.start_click_counters(stream, store, jobs.DRAIN))
     return store
 
 
-def run_outage_counters(spark: SparkSession, base_dir: str, legacy: bool = False,
-                        name: str = "outage-counters", files_per_batch: int = FILES_PER_BATCH) -> CounterStore:
-    """Lands the outage export and drains it through the outage counter job."""
-    root = work_dir(spark, name)
-    landing = _landed(spark, tb.outage_messages(spark, base_dir, spread_rows=False), root)
-    store = jobs.outage_store(spark, root, legacy)
-    stream = landing_stream(spark, landing, tb.OUTAGE_TOPICS, files_per_batch)
+def run_outage_counters(spark: SparkSession, base_dir: str, legacy: bool = False, name: str = "outage-counters",
+                        counters: tuple[CounterSpec, ...] | None = None) -> CounterStore:
+    """Drains the outage export through the outage counter job, for the given counters only."""
+    store = jobs.outage_store(spark, work_dir(spark, name), legacy, counters)
+    stream = table_stream(spark, base_dir, "outage_messages", tb.OUTAGE_TOPICS)
     jobs.run_to_end(jobs.start_outage_counters(stream, store, jobs.DRAIN, legacy=legacy))
     return store
 
@@ -65,11 +47,11 @@ def run_outage_counters(spark: SparkSession, base_dir: str, legacy: bool = False
 
 
 def stream_daily_course_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.course_totals(run_click_counters(spark, base_dir))
+    return jobs.course_totals(run_click_counters(spark, base_dir, counters=(jobs.COURSE_DAY,)))
 
 
 def stream_daily_referrer_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.referrer_totals(run_click_counters(spark, base_dir))
+    return jobs.referrer_totals(run_click_counters(spark, base_dir, counters=(jobs.REFERRER_DAY,)))
 
 
 def click_stream_counters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,28 +60,22 @@ def click_stream_counters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_late_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily course totals keyed by event time; no watermark, days never close."""
-    return jobs.course_totals(run_click_counters(spark, base_dir, name="late-totals"))
-
+    return jobs.course_totals(run_click_counters(spark, base_dir, "late-totals", counters=(jobs.COURSE_DAY,)))
 
-def stream_batch_deltas(spark: SparkSession, base_dir: str, files_per_batch: int = 2) -> DataFrame:
-    """Each committed micro-batch's own course deltas.
 
-    Two landed files per trigger, so the export is worked through in several
-    micro-batches and their deltas differ.
-    """
-    return jobs.batch_deltas(
-        run_click_counters(spark, base_dir, name="batch-deltas", files_per_batch=files_per_batch)
-    )
+def stream_batch_deltas(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each committed micro-batch's own course deltas; a batch takes all files there are, or so many."""
+    return jobs.batch_deltas(run_click_counters(spark, base_dir, "batch-deltas", (jobs.COURSE_DAY,), files_per_batch))
 
 
 def counter_totals_read(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals of the course counter table, completed batches only."""
-    return jobs.course_totals(run_click_counters(spark, base_dir, name="totals-read"))
+    return jobs.course_totals(run_click_counters(spark, base_dir, "totals-read", counters=(jobs.COURSE_DAY,)))
 
 
-def counter_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+def counter_compaction(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Course totals after folding the first half of the batches into one snapshot."""
-    store = run_click_counters(spark, base_dir, name="compaction", files_per_batch=2)
+    store = run_click_counters(spark, base_dir, "compaction", (jobs.COURSE_DAY,), files_per_batch)
     last = store.commits().agg({"batch_id": "max"}).first()[0]
     if last is not None:
         store.compact(last // 2)
@@ -110,15 +86,17 @@ def counter_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_yearly_household_outages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.household_year_totals(run_outage_counters(spark, base_dir))
+    return jobs.household_year_totals(
+        run_outage_counters(spark, base_dir, counters=(jobs.HOUSEHOLD_YEAR,)))
 
 
 def stream_yearly_region_outages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.region_year_totals(run_outage_counters(spark, base_dir))
+    return jobs.region_year_totals(run_outage_counters(spark, base_dir, counters=(jobs.REGION_YEAR,)))
 
 
 def stream_daily_household_coefficient(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.household_day_coefficients(run_outage_counters(spark, base_dir))
+    return jobs.household_day_coefficients(
+        run_outage_counters(spark, base_dir, counters=(jobs.HOUSEHOLD_DAY_UNITS,)))
 
 
 def outage_stream_counters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,16 +104,18 @@ def outage_stream_counters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_yearly_household_outages_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.household_year_totals(run_outage_counters(spark, base_dir, legacy=True))
+    return jobs.household_year_totals(
+        run_outage_counters(spark, base_dir, legacy=True, counters=(jobs.HOUSEHOLD_YEAR,)))
 
 
 def stream_yearly_region_outages_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.region_year_totals(run_outage_counters(spark, base_dir, legacy=True))
+    return jobs.region_year_totals(run_outage_counters(spark, base_dir, legacy=True, counters=(jobs.REGION_YEAR,)))
 
 
 def stream_daily_household_coefficient_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-batch sums scaled by 10,000 and truncated, as the original store kept them."""
-    return jobs.household_day_fixed_point(run_outage_counters(spark, base_dir, legacy=True))
+    return jobs.household_day_fixed_point(
+        run_outage_counters(spark, base_dir, legacy=True, counters=(jobs.HOUSEHOLD_DAY_FIXED,)))
 
 
 def outage_stream_counters_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,7 +124,8 @@ def outage_stream_counters_legacy(spark: SparkSession, base_dir: str) -> DataFra
 
 def fixed_point_counter_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fixed-point coefficient counter: day, household_id, scaled total, coefficient."""
-    store = run_outage_counters(spark, base_dir, legacy=True, name="fixed-point")
+    store = run_outage_counters(spark, base_dir, legacy=True, name="fixed-point",
+                                counters=(jobs.HOUSEHOLD_DAY_FIXED,))
     totals = store.totals("household_day_fixed")
     return totals.select(
         "day", "household_id", "scaled",
@@ -163,7 +144,7 @@ def stream_rate_limited_outages(spark: SparkSession, base_dir: str,
     is read in offset order (`land_in_rounds`).
     """
     cap = rate_per_partition * window_seconds
-    messages = tb.outage_messages(spark, base_dir, spread_rows=False)
+    messages = tb.outage_messages(spark, base_dir)
     root = work_dir(spark, "rate-limited")
     landing = f"{root}/_landing"
     land_in_rounds(messages, landing, cap, f"{root}/_rounds")
@@ -178,18 +159,39 @@ def outage_stream_drain_resume(spark: SparkSession, base_dir: str, stages: int =
 
     Every run starts from the saved position; the totals count each message once.
     """
-    messages = tb.outage_messages(spark, base_dir, spread_rows=False)
+    messages = tb.outage_messages(spark, base_dir)
     root = work_dir(spark, "drain-resume")
     landing = f"{root}/_landing"
     store = jobs.outage_store(spark, root)
     for i in range(stages):
         part = offset_window(messages, i / stages, (i + 1) / stages)
-        land_messages(part, landing, ROWS_PER_FILE, mode="append")
-        stream = landing_stream(spark, landing, tb.OUTAGE_TOPICS, FILES_PER_BATCH)
+        land_messages(part, landing, mode="append")
+        stream = landing_stream(spark, landing, tb.OUTAGE_TOPICS)
         jobs.run_to_end(jobs.start_outage_counters(stream, store, jobs.DRAIN))
     return jobs.household_year_totals(store)
 
 
+def counter_replay_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly household counts of a stream that may die at any point and is started again until it is through.
+
+    Deltas, commits and the stream's position share one folder; a batch that
+    runs again replaces its earlier attempt.
+    """
+    return outage_stream_drain_resume(spark, base_dir, stages=3)
+
+
+def click_stream_resume(spark: SparkSession, base_dir: str, stages: int = 2) -> DataFrame:
+    """Runs the click stream, stops it, lets the topic grow and resumes, `stages` times: daily course totals."""
+    messages = tb.click_messages(spark, base_dir)
+    root = work_dir(spark, "click-resume")
+    landing = f"{root}/_landing"
+    store = jobs.click_store(spark, root, (jobs.COURSE_DAY,))
+    for i in range(stages):
+        land_messages(offset_window(messages, i / stages, (i + 1) / stages), landing, mode="append")
+        jobs.run_to_end(jobs.start_click_counters(landing_stream(spark, landing, tb.CLICK_TOPICS), store, jobs.DRAIN))
+    return jobs.course_totals(store)
+
+
 # ---- message sources ------------------------------------------------------------------
 
 
@@ -197,15 +199,12 @@ def kafka_source_earliest(spark: SparkSession, base_dir: str,
                           topics: str = "weblog,weblog-mobile,outage-log") -> DataFrame:
     """Every message of the listed topics from the oldest offset, as text lines.
 
-    Both exports land in one folder, which the stream reads from its oldest
-    file; the position is kept in the query checkpoint.
+    One stream reads both export tables; its position is kept in the checkpoint.
     """
     root = work_dir(spark, "earliest")
-    landing = f"{root}/_landing"
-    clicks = tb.click_messages(spark, base_dir, spread_rows=False)
-    messages = clicks.unionByName(tb.outage_messages(spark, base_dir, spread_rows=False))
-    land_messages(messages, landing, ROWS_PER_FILE)
-    stream = landing_stream(spark, landing, tb.parse_topic_list(topics), FILES_PER_BATCH)
+    names = tb.parse_topic_list(topics)
+    stream = table_stream(spark, base_dir, "click_messages", names).unionByName(
+        table_stream(spark, base_dir, "outage_messages", names))
     lines = stream.select("topic", "kafka_partition", "kafka_offset", stream["payload"].alias("line"))
     out = f"{root}/lines"
     query = (
@@ -216,28 +215,3 @@ def kafka_source_earliest(spark: SparkSession, base_dir: str,
     )
     jobs.run_to_end(query)
     return spark.read.schema(lines.schema).parquet(out)
-
-
-def kafka_source_resume(spark: SparkSession, base_dir: str, group: str = "click-lines") -> DataFrame:
-    """A named group's click lines: none of the backlog at its first start, then only new messages.
-
-    The click export lands in two stages.  The group first starts after the
-    first stage (and so skips it); the second run delivers the messages of
-    the second stage only, from the saved position.
-    """
-    messages = tb.click_messages(spark, base_dir, spread_rows=False)
-    root = work_dir(spark, "group-resume")
-    landing = f"{root}/_landing"
-    out = f"{root}/lines"
-    columns = ["topic", "kafka_partition", "kafka_offset", "line"]
-    consumer = LandingGroup(spark, landing, f"{root}/groups/{group}", tb.CLICK_TOPICS, FILES_PER_BATCH)
-
-    def lines(stream: DataFrame) -> DataFrame:
-        return stream.select("topic", "kafka_partition", "kafka_offset", F.col("payload").alias("line"))
-
-    land_messages(offset_window(messages, 0.0, 0.5), landing, ROWS_PER_FILE, mode="append")
-    jobs.run_to_end(consumer.start_files(out, lines))
-    land_messages(offset_window(messages, 0.5, 1.0), landing, ROWS_PER_FILE, mode="append")
-    jobs.run_to_end(consumer.start_files(out, lines))
-    schema = "topic string, kafka_partition int, kafka_offset bigint, line string"
-    return spark.read.schema(schema).parquet(out).select(*columns)

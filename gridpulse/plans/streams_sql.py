@@ -37,15 +37,3 @@ SELECT topic, kafka_partition, kafka_offset, payload AS line FROM click_messages
 UNION ALL
 SELECT topic, kafka_partition, kafka_offset, payload FROM outage_messages
 """
-
-# A group first started after the first half of every partition had landed
-# receives exactly the second half.
-GROUP_RESUME_LINES_SQL = """
-WITH bounds AS (
-  SELECT topic, kafka_partition, min(kafka_offset) AS lo, max(kafka_offset) AS hi
-  FROM click_messages GROUP BY ALL
-)
-SELECT m.topic, m.kafka_partition, m.kafka_offset, m.payload AS line
-FROM click_messages m JOIN bounds b USING (topic, kafka_partition)
-WHERE (m.kafka_offset - b.lo) / greatest(b.hi - b.lo + 1, 1) >= 0.5
-"""

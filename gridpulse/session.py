@@ -12,16 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for; a launcher may pass them to the builder.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
-    "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.streaming.forceDeleteTempCheckpointLocation": "false",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session; an error if unset."""

@@ -32,8 +32,9 @@ def kafka_options(
 ) -> dict[str, str]:
     """Reader options for a subscription.
 
-    `max_offsets_per_trigger` is a total over all partitions; to cap each
-    partition at N records per batch pass N times the partition count.
+    `max_offsets_per_trigger` is a total over all partitions, shared out by
+    backlog: a partition that lags gets more than its even share.  Only a
+    total of N guarantees that no partition gives more than N records a batch.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")

@@ -15,14 +15,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.sources.tables import MESSAGE_SCHEMA, subscribed
+from gridpulse.sources.tables import MESSAGE_SCHEMA, subscribed, table_path
 
+#: A century; the file source skips files older than this, seven days by default.
+ANY_AGE = "36500d"
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
-def land_messages(messages: DataFrame, path: str, max_rows_per_file: int,
+def land_messages(messages: DataFrame, path: str, max_rows_per_file: int | None = None,
                   files: int | None = None, mode: str = "errorifexists") -> None:
-    """Writes messages in (topic, partition, offset) order, at most `max_rows_per_file` per file.
+    """Writes messages in (topic, partition, offset) order, at most `max_rows_per_file` per file, if given.
 
     Each file covers a contiguous offset range of one or two neighbouring
     partitions, so a micro-batch of one file never reads more than
@@ -36,20 +38,33 @@ def land_messages(messages: DataFrame, path: str, max_rows_per_file: int,
         .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .write.mode(mode)
-        .option("maxRecordsPerFile", int(max_rows_per_file))
+        .option("maxRecordsPerFile", int(max_rows_per_file or 0))
         .parquet(path)
     )
 
 
 def landing_stream(spark: SparkSession, path: str, topics: Iterable[str] | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming messages from a landing folder, oldest files first."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
+    """Streaming messages from a folder of message files, oldest files first.
+
+    By default a batch takes all files that are there.  Files of any age are
+    read, so a late backfill counts; the price is that the checkpoint's list
+    of files seen keeps growing.
+    """
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return subscribed(reader.parquet(path), topics)
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str, topics: Iterable[str] | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A message table read as a stream, straight from its file or folder of files."""
+    path = table_path(base_dir, name)
+    # The source takes folders and patterns; the last letter as a class makes a pattern of one file's name.
+    return landing_stream(spark, f"{path[:-1]}[{path[-1]}]", topics, max_files_per_trigger)
+
+
 def offset_window(messages: DataFrame, lower: float, upper: float) -> DataFrame:
     """Messages whose offset lies in a fraction range of their partition's offsets.
 

@@ -68,12 +68,16 @@ class Trigger:
 DRAIN = Trigger(processing_time=None, available_now=True)
 
 
-def click_store(spark: SparkSession, root: str) -> CounterStore:
-    return CounterStore(spark, root, CLICK_COUNTERS)
+def click_store(spark: SparkSession, root: str,
+                counters: tuple[CounterSpec, ...] = CLICK_COUNTERS) -> CounterStore:
+    """Counter tables of the click job; it computes and writes only these."""
+    return CounterStore(spark, root, counters)
 
 
-def outage_store(spark: SparkSession, root: str, legacy: bool = False) -> CounterStore:
-    return CounterStore(spark, root, OUTAGE_COUNTERS_LEGACY if legacy else OUTAGE_COUNTERS)
+def outage_store(spark: SparkSession, root: str, legacy: bool = False,
+                 counters: tuple[CounterSpec, ...] | None = None) -> CounterStore:
+    """Counter tables of the outage job, by default all; it computes and writes only these."""
+    return CounterStore(spark, root, counters or (OUTAGE_COUNTERS_LEGACY if legacy else OUTAGE_COUNTERS))
 
 
 def _run(stream: DataFrame, store: CounterStore, body: Callable[[DataFrame, int, str], None],
@@ -110,12 +114,12 @@ def click_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, at
     Both counters come from one aggregate (grouping sets) and are written by
     one job, partitioned by table: the batch is read and parsed once.
     """
-    sets = agg.click_counter_sets(ck.course_clicks(ck.parse_clicks(batch)))
+    wanted = [s for s, t in CLICK_SET_TABLES.items() if t in counters]
+    sets = agg.click_counter_sets(ck.course_clicks(ck.parse_clicks(batch)), wanted)
     table = F.col("counter")
     for set_name, table_name in CLICK_SET_TABLES.items():
         table = F.when(F.col("counter") == set_name, F.lit(table_name)).otherwise(table)
-    named = sets.withColumn("counter", table).where(F.col("counter").isin(list(counters)))
-    store.write_deltas(named, batch_id, attempt)
+    store.write_deltas(sets.withColumn("counter", table), batch_id, attempt)
 
 
 def start_click_counters(stream: DataFrame, store: CounterStore, trigger: Trigger = Trigger(),
@@ -145,7 +149,8 @@ def outage_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, a
         clean = og.with_legacy_stream_units(og.clean_outages_legacy(batch))
     else:
         clean = og.with_units(og.clean_outages(batch))
-    sets = agg.outage_counter_sets(clean)
+    wanted = [HOUSEHOLD_DAY_UNITS.name if t == HOUSEHOLD_DAY_FIXED.name else t for t in store.specs]
+    sets = agg.outage_counter_sets(clean, wanted)
     if legacy:
         # The original store added each batch's coefficient sum, scaled by
         # 10,000 and truncated, to the running counter.

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from gridpulse.functions.times import compact_stamp, compact_stamp_12h
 from gridpulse.operators.aggregates import global_rank
 from gridpulse.sources.kafka import kafka_options
 from gridpulse.sources.landing import offset_window
@@ -57,6 +58,28 @@ def test_global_rank_matches_a_full_sort(spark, partitions):
     assert got == [(i + 1, c) for i, (c, _) in enumerate(want)]
 
 
+def test_global_rank_does_not_rely_on_a_reused_exchange(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(100_000).select(F.xxhash64("id").alias("k"), (F.col("id") % 7).alias("more"))
+        ranks = global_rank(df, [F.col("k").asc()], "rank").agg(
+            F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(ranks) == (100_000, 1, 100_000)
+
+
+def test_stamps_keep_hours_that_the_session_zone_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ts = F.lit("2027-03-14 02:30:00").cast("timestamp_ntz")
+        row = spark.range(1).select(compact_stamp(ts), compact_stamp_12h(ts)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("20270314023000", "20270314023000")
+
+
 def test_archive_text_files_feed_the_export(spark, tmp_path):
     """Archive lines read straight from exported text files, then the coefficient export."""
     from gridpulse.plans.jobs import write_archive_coefficients

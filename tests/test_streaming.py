@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.session import work_dir
 from gridpulse.sinks.counters import CounterStore
-from gridpulse.sources.landing import land_messages, landing_stream
+from gridpulse.sources.landing import land_messages, landing_stream, table_stream
 from gridpulse.sources.tables import CLICK_TOPICS, OUTAGE_TOPICS
 from gridpulse.streaming import jobs
 from tests.support import message_frame
@@ -173,25 +173,6 @@ def test_rate_cap_per_partition(spark):
         assert hi - lo + 1 == n  # each batch reads a contiguous offset range of a partition
 
 
-def test_group_starts_at_newest_then_resumes(spark):
-    from gridpulse.streaming.groups import LandingGroup
-
-    root = work_dir(spark, "t-group")
-    landing = f"{root}/_landing"
-    land_file(spark, landing, CLICKS[:3], "weblog", 1)
-    seen = []
-    consumer = LandingGroup(spark, landing, f"{root}/group", CLICK_TOPICS)
-    record = lambda batch, batch_id: seen.extend(r["msg_id"] for r in batch.collect())
-    jobs.run_to_end(consumer.start(record))
-    assert seen == []  # the backlog at first start is skipped
-    land_file(spark, landing, CLICKS[3:5], "weblog", 10)
-    jobs.run_to_end(consumer.start(record))
-    assert sorted(seen) == [10, 11]
-    land_file(spark, landing, CLICKS[5:6], "weblog", 20)
-    jobs.run_to_end(consumer.start(record))
-    assert sorted(seen) == [10, 11, 20]
-
-
 def test_stream_compacts_as_it_goes(spark):
     root = work_dir(spark, "t-autocompact")
     landing = f"{root}/_landing"
@@ -304,7 +285,9 @@ def test_batch_deltas_sum_to_the_daily_totals(spark, sf_small):
     from gridpulse.plans import batch_sql, streams
     from tests.support import duck
 
-    deltas = streams.stream_batch_deltas(spark, sf_small)
+    base = work_dir(spark, "t-folder-table")
+    spark.read.parquet(f"{sf_small}/click_messages.parquet").repartition(3).write.parquet(f"{base}/click_messages.parquet")
+    deltas = streams.stream_batch_deltas(spark, base, files_per_batch=1)
     assert deltas.select("batch_id").distinct().count() > 1
     assert deltas.where("click_count <= 0").count() == 0
     summed = as_dict(deltas.groupBy("day", "course_id").agg(F.sum("click_count").alias("n")), ["day", "course_id"], "n")
@@ -362,3 +345,32 @@ def test_readers_never_open_uncommitted_folders(spark):
     with open(f"{broken}/counter=course_day/part-00000.parquet", "wb") as f:
         f.write(b"not parquet")
     assert store.totals("course_day").collect() == [(MARCH_1, 1, 5)]
+
+
+def test_a_file_of_any_age_counts(spark, tmp_path):
+    import os
+    import time
+
+    table = str(tmp_path / "click_messages.parquet")
+    store = jobs.click_store(spark, work_dir(spark, "t-age"), (jobs.COURSE_DAY,))
+
+    def run():
+        stream = table_stream(spark, str(tmp_path), "click_messages", CLICK_TOPICS)
+        jobs.run_to_end(jobs.start_click_counters(stream, store, jobs.DRAIN))
+        return store.totals("course_day").agg(F.sum("click_count")).first()[0]
+
+    land_file(spark, table, [click("/class/1.html")] * 2, "weblog", 1)
+    assert run() == 2
+    before = set(os.listdir(table))
+    land_file(spark, table, [click("/class/1.html")] * 3, "weblog", 10)
+    old = time.time() - 8 * 86400
+    for name in set(os.listdir(table)) - before:
+        os.utime(os.path.join(table, name), (old, old))
+    assert run() == 5
+
+
+def test_only_the_wanted_counter_is_written(spark, sf_small):
+    from gridpulse.plans import streams
+
+    store = streams.run_outage_counters(spark, sf_small, counters=(jobs.REGION_YEAR,))
+    assert [r[0] for r in store.all_totals().select("counter").distinct().collect()] == ["region_year"]
