@@ -178,11 +178,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, passages: int = TRAINING_
                 yield pd.DataFrame({"words": parts, "toxic": toxic})
 
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    cuts = docs.where("text is not null").select("doc_id", "text").join(known, "doc_id").select("text", "toxic").mapInPandas(
-        cut, "words array<string>, toxic int")
-    order = F.xxhash64("words")
-    sample = [cuts.where(F.col("toxic") == label).distinct().orderBy(order).limit(passages) for label in (0, 1)]
-    return learn_field([(row.words, row.toxic) for part in sample for row in part.collect()])
+    texts, order, sample = docs.where("text is not null").select("doc_id", "text"), F.xxhash64("words"), []
+    for label in (0, 1):
+        labelled = texts.join(known.where(F.col("toxic") == label), "doc_id").select("text", "toxic")
+        cuts = labelled.mapInPandas(cut, "words array<string>, toxic int")
+        sample += cuts.distinct().orderBy(order).limit(passages).collect()
+    return learn_field([(row.words, row.toxic) for row in sample])
 
 
 def toxic_score(toxic: np.ndarray) -> float:
