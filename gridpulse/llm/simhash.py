@@ -144,9 +144,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     roots = components(near_links(points.select("fp"), radius))
     grouped = points.join(roots, points.fp == roots.node, "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    joined = grouped.where("fp != root").select("root").distinct()
-    smallest = grouped.join(joined, "root", "left_semi").groupBy("root").agg(F.min("first_id").alias("smallest"))
-    named = grouped.join(smallest, "root", "left").select("fp", F.coalesce("smallest", "first_id").alias("component_id"))
+    # Stored first, so that the join below reads two plain exchanges and Spark can split a component with very many members.
+    smallest = saved(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
+    named = grouped.join(smallest, "root").select("fp", "component_id")
     return found.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
