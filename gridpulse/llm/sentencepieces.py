@@ -28,7 +28,7 @@ from gridpulse.llm.shared import read, tokenizer_file
 
 SPACE = "▁"
 #: Entries kept of each memory in a worker process; a full one starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 60
 _BPE, _NORMAL, _UNUSED, _BYTE = 2, 1, 5, 6
 
