@@ -31,7 +31,7 @@ ORDERS, PLANES, BLOCK = 12, 24, 1024
 #: Rounds end when fewer than this share of the list entries change.
 SETTLED, ROUNDS = 0.03, 6
 #: Nodes that a search keeps, those it expands at a time, and how often.
-KEPT, EXPANDED, STEPS = 48, 16, 4
+KEPT, EXPANDED, STEPS = 128, 32, 6
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
