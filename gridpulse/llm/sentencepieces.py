@@ -29,8 +29,11 @@ from gridpulse.llm.shared import read, tokenizer_file
 SPACE = "▁"
 #: Entries kept of each memory in a worker process; a full one starts afresh.
 REMEMBERED = 300_000
+REMEMBERED_PARTS = 500_000
 LONGEST_REMEMBERED = 60
 _BPE, _NORMAL, _UNUSED, _BYTE = 2, 1, 5, 6
+#: A word and the marks after it.
+_MARKED = re.compile(r"([^\W_]+)([^\w\s]+)")
 
 
 def _read_model(path: str):
@@ -109,14 +112,17 @@ class PieceModel:
             end -= len(last[end - 1])
         return found[::-1]
 
+    def _piece_ids(self, run: str) -> bytes:
+        found = array("I")
+        for piece in self.pieces(run):
+            own = self._ids.get(piece)
+            found.extend([own] if own is not None else [self._bytes[b] for b in piece.encode()])
+        return found.tobytes()
+
     def _run(self, run: str) -> bytes:
         ids = self._runs.get(run)
         if ids is None:
-            found = array("I")
-            for piece in self.pieces(run):
-                own = self._ids.get(piece)
-                found.extend([own] if own is not None else [self._bytes[b] for b in piece.encode()])
-            ids = found.tobytes()
+            ids = self._piece_ids(run)
             if len(self._runs) >= REMEMBERED:
                 self._runs.clear()
             if len(run) <= LONGEST_REMEMBERED:
@@ -125,13 +131,18 @@ class PieceModel:
 
     def _part(self, part: str) -> bytes:
         """Ids of a part that a space comes before, cut where no piece reaches across."""
-        text, ids, start = SPACE + part, b"", 0
-        for i in range(1, len(text)):
-            if text[i - 1:i + 1] not in self._together:
-                ids += self._run(text[start:i])
-                start = i
-        ids += self._run(text[start:])
-        if len(self._known) >= REMEMBERED:
+        marked = _MARKED.fullmatch(part)
+        if marked and part[marked.end(1) - 1:marked.end(1) + 1] not in self._together:
+            word, marks = marked.groups()
+            ids = (self._known.get(word) or self._part(word)) + self._run(marks)
+        else:
+            text, ids, start = SPACE + part, b"", 0
+            for i in range(1, len(text)):
+                if text[i - 1:i + 1] not in self._together:
+                    ids += self._run(text[start:i])
+                    start = i
+            ids += self._run(text[start:]) if start else self._piece_ids(text)
+        if len(self._known) >= REMEMBERED_PARTS:
             self._known.clear()
         if len(part) <= LONGEST_REMEMBERED:
             self._known[part] = ids

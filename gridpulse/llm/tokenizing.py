@@ -52,13 +52,16 @@ class PartEncoder:
     def _library(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
+    def _merged(self, word: str) -> bytes:
         """Ids of one word of the split pattern, which the vocabulary's merges alone decide."""
+        text = self._normalize(word) if self._normalize else word
+        spelled = text.encode().decode("latin-1").translate(self._letters)
+        return array("I", [t.id for t in self._merge(spelled)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
         ids = self._words.get(word)
         if ids is None:
-            text = self._normalize(word) if self._normalize else word
-            spelled = text.encode().decode("latin-1").translate(self._letters)
-            ids = array("I", [t.id for t in self._merge(spelled)]).tobytes()
+            ids = self._merged(word)
             if len(self._words) >= REMEMBERED_PARTS:
                 self._words.clear()
             if len(word) <= LONGEST_REMEMBERED:
@@ -94,12 +97,16 @@ class PartEncoder:
             for i in [i for i, own in enumerate(ids) if own is None]:
                 part = parts[i]
                 plain = _PLAIN.fullmatch(part)
-                if plain:  # most new parts: a word, maybe with marks, whose own ids are often known
+                if plain:  # a word, maybe with marks: only the word is remembered, pairs are many and rare
                     word, marks = plain.groups()
-                    own = words.get(space + word) or self._word(space + word)
-                    if marks:
-                        own += words.get(marks) or self._word(marks)
-                elif not part or part[0].isspace():  # a space before white space starts no word
+                    own = known.get(word)
+                    if own is None:
+                        own = self._merged(space + word)
+                        if len(word) <= LONGEST_REMEMBERED:
+                            known[word] = own
+                    ids[i] = own + (words.get(marks) or self._word(marks)) if marks else own
+                    continue
+                if not part or part[0].isspace():  # a space before white space starts no word
                     return self._irregular(text)
                 else:
                     own = self._part(part)
