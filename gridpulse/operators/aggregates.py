@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.coefficient import FIXED_POINT_SCALE, to_coefficient
+from gridpulse.functions.coefficient import FIXED_POINT_SCALE, to_coefficient, to_fixed_point
 from gridpulse.functions.times import elapsed_seconds
 from gridpulse.functions.web import referrer_host
 from gridpulse.session import work_dir
@@ -142,6 +142,42 @@ def fixed_point_total(scaled: Column) -> Column:
     return scaled.cast("double") / FIXED_POINT_SCALE
 
 
+# The original service took at most 6,000 messages of a partition at a time.
+ORIGINAL_BATCH_MESSAGES = 6_000
+
+
+def first_offsets(messages: DataFrame) -> DataFrame:
+    """topic, kafka_partition, first_offset: one row per topic partition."""
+    return messages.groupBy("topic", "kafka_partition").agg(F.min("kafka_offset").alias("first_offset"))
+
+
+def with_original_batch(messages: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Adds `original_batch`, the number of the batch in which the original service read a message.
+
+    It follows from the offset alone, so it doesn't depend on how the messages
+    are read now.  `first` has a row per topic partition, and is sent to every
+    task; a partition that it lacks starts at offset 0.
+    """
+    if first is None:
+        return messages.withColumn("original_batch", F.floor(F.col("kafka_offset") / ORIGINAL_BATCH_MESSAGES))
+    since = F.col("kafka_offset") - F.coalesce("first_offset", F.lit(0))
+    return (messages.join(F.broadcast(first), ["topic", "kafka_partition"], "left")
+            .withColumn("original_batch", F.floor(since / ORIGINAL_BATCH_MESSAGES)).drop("first_offset"))
+
+
+def fixed_point_loss(outages: DataFrame) -> DataFrame:
+    """day, household_id, coefficient, batch_count, stored_total of outages with `units` and `original_batch`.
+
+    `stored_total` adds up each batch's coefficient in whole ten-thousandths,
+    as the original store kept it; what it lacks to the exact one was cut off.
+    """
+    per_batch = outages.groupBy(F.to_date("off_ts").alias("day"), "household_id", "original_batch").agg(
+        F.sum("units").cast("bigint").alias("units"))
+    return per_batch.groupBy("day", "household_id").agg(
+        to_coefficient(F.sum("units")).alias("coefficient"), F.count(F.lit(1)).alias("batch_count"),
+        F.sum(to_fixed_point(F.col("units"))).alias("stored_total"))
+
+
 # ---- several counters from one pass ------------------------------------------------------
 #
 # A job that keeps several counters over the same input computes them as
@@ -173,26 +209,28 @@ def click_counter_sets(course_clicks: DataFrame, counters: Iterable[str] = ("cou
 
 
 def outage_counter_sets(outages: DataFrame,
-                        counters: Iterable[str] = ("household_year", "region_year", "household_day")) -> DataFrame:
+                        counters: Iterable[str] = ("household_year", "region_year", "household_day"),
+                        day_keys: tuple[str, ...] = ()) -> DataFrame:
     """Yearly household and region counts and daily household units in one pass, or only some of them.
 
     counter is 'household_year' (year, household_id), 'region_year' (year,
-    region) or 'household_day' (day, household_id, with `units`).
+    region) or 'household_day' (day, household_id, with `units`).  `day_keys`
+    are further key columns of the daily units.
     """
     staged = outages.select(
-        F.year("off_ts").alias("year"), F.to_date("off_ts").alias("day"), "household_id", "region", "units"
+        *day_keys, F.year("off_ts").alias("year"), F.to_date("off_ts").alias("day"), "household_id", "region", "units"
     )
-    # grouping_id bits follow (year, day, household_id, region): 8, 4, 2, 1
+    # grouping_id's low bits follow (year, day, household_id, region): 8, 4, 2, 1
     keys = {"household_year": ["year", "household_id"], "region_year": ["year", "region"],
-            "household_day": ["day", "household_id"]}
+            "household_day": [*day_keys, "day", "household_id"]}
     grouped = staged.groupingSets(
         [k for c, k in keys.items() if c in set(counters)],
-        "year", "day", "household_id", "region",
+        *day_keys, "year", "day", "household_id", "region",
     ).agg(
         F.count(F.lit(1)).alias("outage_count"),
         F.sum("units").cast("bigint").alias("units"),
         F.grouping_id().alias("_set"),
-    )
+    ).withColumn("_set", F.col("_set").bitwiseAND(15))
     counter = (
         F.when(F.col("_set") == 5, "household_year")
         .when(F.col("_set") == 6, "region_year")
@@ -200,7 +238,7 @@ def outage_counter_sets(outages: DataFrame,
     )
     is_day = F.col("_set") == 9
     return grouped.select(
-        counter.alias("counter"), "year", "day", "household_id", "region",
+        counter.alias("counter"), *day_keys, "year", "day", "household_id", "region",
         F.when(~is_day, F.col("outage_count")).alias("outage_count"),
         F.when(is_day, F.col("units")).alias("units"),
     )

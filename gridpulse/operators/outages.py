@@ -36,8 +36,8 @@ INVALID_STATUS = 2
 OUTAGE_COLUMNS = ["msg_id", "household_id", "region", "off_ts", "on_ts", "status"]
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    keep = ["msg_id", "arrival_ts", "payload"]
+def _parsed(messages: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    keep = ["msg_id", "arrival_ts", "payload", *also]
     staged = evaluate_once(messages, keep, {"_fields": split_fields(F.col("payload"))})
     f = F.col("_fields")
     return evaluate_once(staged, keep, {
@@ -67,16 +67,17 @@ def five_field_reports(messages: DataFrame) -> DataFrame:
     return _parsed(messages).where(F.col("payload").isNotNull() & (F.col("_n") == 5))
 
 
-def parse_outages(messages: DataFrame) -> DataFrame:
+def parse_outages(messages: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Well-formed reports before any order, duration or status filter.
 
     Columns: msg_id, arrival_ts, household_id, region, off_ts, on_ts, status,
-    duration_s (signed seconds from cut to restoration).
+    the message columns named in `also`, and duration_s (signed seconds from
+    cut to restoration).
     """
     return (
-        _parsed(messages)
+        _parsed(messages, also)
         .where(_well_formed())
-        .select("msg_id", "arrival_ts", "household_id", "region", "off_ts", "on_ts", "status")
+        .select("msg_id", "arrival_ts", "household_id", "region", "off_ts", "on_ts", "status", *also)
         .withColumn("duration_s", elapsed_seconds(F.col("off_ts"), F.col("on_ts")))
     )
 
@@ -96,9 +97,10 @@ def valid_status(outages: DataFrame) -> DataFrame:
     return outages.where(F.col("status") != INVALID_STATUS)
 
 
-def clean_outages(messages: DataFrame, min_seconds: int = MIN_OUTAGE_SECONDS) -> DataFrame:
+def clean_outages(messages: DataFrame, min_seconds: int = MIN_OUTAGE_SECONDS,
+                  also: tuple[str, ...] = ()) -> DataFrame:
     """Well-formed reports lasting at least `min_seconds` with a valid status."""
-    return valid_status(sustained_outages(parse_outages(messages), min_seconds))
+    return valid_status(sustained_outages(parse_outages(messages, also), min_seconds))
 
 
 def outage_rejects(messages: DataFrame, min_seconds: int = MIN_OUTAGE_SECONDS) -> DataFrame:
@@ -149,16 +151,17 @@ def legacy_clock(outages: DataFrame) -> DataFrame:
     )
 
 
-def parse_outages_legacy(messages: DataFrame) -> DataFrame:
+def parse_outages_legacy(messages: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Well-formed reports with both times on the legacy clock."""
-    return legacy_clock(parse_outages(messages)).withColumn(
+    return legacy_clock(parse_outages(messages, also)).withColumn(
         "duration_s", elapsed_seconds(F.col("off_ts"), F.col("on_ts"))
     )
 
 
-def clean_outages_legacy(messages: DataFrame, min_seconds: int = MIN_OUTAGE_SECONDS) -> DataFrame:
+def clean_outages_legacy(messages: DataFrame, min_seconds: int = MIN_OUTAGE_SECONDS,
+                         also: tuple[str, ...] = ()) -> DataFrame:
     """Clean outages judged on the legacy clock (times returned folded)."""
-    return valid_status(sustained_outages(parse_outages_legacy(messages), min_seconds))
+    return valid_status(sustained_outages(parse_outages_legacy(messages, also), min_seconds))
 
 
 def with_legacy_stream_units(outages: DataFrame) -> DataFrame:

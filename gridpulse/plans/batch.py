@@ -14,7 +14,9 @@ from gridpulse.functions.times import period_prefix
 from gridpulse.operators import aggregates as agg
 from gridpulse.operators import archive as ar
 from gridpulse.operators import clicks as ck
+from gridpulse.operators import interruptions as ir
 from gridpulse.operators import outages as og
+from gridpulse.operators.visits import visits
 from gridpulse.sources import tables as tb
 from gridpulse.sources.messages import five_field_lines, message_lines
 
@@ -36,7 +38,7 @@ def daily_course_clicks_distinct(spark: SparkSession, base_dir: str) -> DataFram
     """Clicks per day and course, each distinct click line counted once.
 
     A producer retry repeats a line under a new offset, and the counters count
-    it again; this count is what the site actually served.
+    it again; here it counts once, as do two requests of the same second whose lines are equal.
     """
     accepted = ck.triage_clicks(tb.click_messages(spark, base_dir)).where(F.col("reason").isNull())
     return agg.daily_distinct_course_clicks(ck.course_clicks(accepted))
@@ -81,6 +83,11 @@ def click_log_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return ck.parse_clicks(tb.click_messages(spark, base_dir))
 
 
+def visitor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each visitor's clicks split into visits at pauses of over half an hour."""
+    return visits(ck.parse_clicks(tb.click_messages(spark, base_dir)))
+
+
 # ---- messages ---------------------------------------------------------------------
 
 
@@ -190,6 +197,23 @@ def household_outage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.yearly_summary(og.with_units(_clean(spark, base_dir)), "household_id")
 
 
+def household_interruptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overlapping and repeated outage reports merged into the interruptions each household had."""
+    return ir.household_interruptions(_clean(spark, base_dir))
+
+
+def region_outage_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and region: households without power, the time they lost, and the most off at once."""
+    return ir.region_outage_load(_clean(spark, base_dir))
+
+
+def fixed_point_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily household coefficients next to totals truncated per original batch."""
+    messages = tb.outage_messages(spark, base_dir)
+    numbered = agg.with_original_batch(messages, agg.first_offsets(messages))
+    return agg.fixed_point_loss(og.with_units(og.clean_outages(numbered, also=("original_batch",))))
+
+
 def counter_row_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five counters under their text row keys `<period>_<entity>`.
 

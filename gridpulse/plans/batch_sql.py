@@ -460,3 +460,92 @@ DAILY_ARCHIVE_COEFFICIENT_DISTINCT_SQL = _with(ARCHIVE_LINES_CTE.replace(
 SELECT CAST(off_ts AS DATE) AS day, entity_id, CAST(sum(units) AS BIGINT) / 1152000.0 AS coefficient
 FROM archive_outages GROUP BY ALL
 """)
+
+VISITOR_SESSIONS_SQL = _with(CLICK_LINES_CTE + """,
+paused AS (
+  SELECT *, date_diff('second', lag(ts) OVER w, ts) AS pause FROM clicks WINDOW w AS (PARTITION BY ip ORDER BY ts, msg_id)
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN pause <= 1800 THEN 0 ELSE 1 END) OVER (PARTITION BY ip ORDER BY ts, msg_id) AS visit FROM paused
+)
+""", """
+SELECT ip, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS click_count,
+       count(DISTINCT course_id) FILTER (course_id <> 0) AS course_count,
+       first(referrer ORDER BY ts, msg_id) AS entry_referrer
+FROM numbered GROUP BY ip, visit
+""")
+
+_INTERRUPTIONS_CTE = """,
+reached_{name} AS (
+  SELECT *, max(on_ts) OVER (PARTITION BY {keys} ORDER BY off_ts, on_ts, msg_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM clean
+),
+numbered_{name} AS (
+  SELECT *, sum(CASE WHEN reach >= off_ts THEN 0 ELSE 1 END)
+            OVER (PARTITION BY {keys} ORDER BY off_ts, on_ts, msg_id) AS nth FROM reached_{name}
+),
+{name} AS (
+  SELECT {keys}, min(off_ts) AS off_ts, max(on_ts) AS on_ts, count(*) AS report_count
+  FROM numbered_{name} GROUP BY {keys}, nth
+)
+"""
+
+HOUSEHOLD_INTERRUPTIONS_SQL = _with(
+    OUTAGE_LINES_CTE + _INTERRUPTIONS_CTE.format(name="interruptions", keys="household_id"), """
+SELECT household_id, off_ts, on_ts, date_diff('second', off_ts, on_ts) AS duration_s, report_count FROM interruptions
+""")
+
+REGION_OUTAGE_LOAD_SQL = _with(
+    OUTAGE_LINES_CTE + _INTERRUPTIONS_CTE.format(name="interruptions", keys="region, household_id") + """,
+days AS (
+  SELECT region, household_id, off_ts, on_ts,
+         unnest(generate_series(date_trunc('day', off_ts)::TIMESTAMP, on_ts - INTERVAL 1 SECOND, INTERVAL 1 DAY)) AS day
+  FROM interruptions
+),
+pieces AS (
+  SELECT region, household_id, day, greatest(off_ts, day) AS a, least(on_ts, day + INTERVAL 1 DAY) AS b FROM days
+),
+loads AS (
+  SELECT p.region, p.day, p.a AS peak_ts, count(*) AS load
+  FROM (SELECT DISTINCT region, day, a FROM pieces) p JOIN pieces q ON p.region = q.region AND p.day = q.day AND q.a <= p.a AND p.a < q.b
+  GROUP BY ALL
+),
+peaks AS (
+  SELECT region, day, max(load) AS peak_households, first(peak_ts ORDER BY load DESC, peak_ts) AS peak_ts FROM loads GROUP BY ALL
+)
+""", """
+SELECT CAST(day AS DATE) AS day, region, count(DISTINCT household_id) AS household_count,
+       CAST(sum(date_diff('second', a, b)) AS BIGINT) AS lost_seconds, any_value(peak_households) AS peak_households,
+       any_value(peak_ts) AS peak_ts
+FROM pieces JOIN peaks USING (region, day) GROUP BY day, region
+""")
+
+# A message's original batch: its place in its topic partition, 6,000 at a time.
+ORIGINAL_BATCHES_CTE = """,
+original_batches AS (
+  SELECT msg_id, (kafka_offset - min(kafka_offset) OVER (PARTITION BY topic, kafka_partition)) // 6000 AS original_batch
+  FROM outage_messages
+)
+"""
+
+FIXED_POINT_LOSS_SQL = _with(OUTAGE_LINES_CTE + ORIGINAL_BATCHES_CTE + """,
+per_batch AS (
+  SELECT CAST(off_ts AS DATE) AS day, household_id, original_batch, sum(units) AS units
+  FROM clean JOIN original_batches USING (msg_id) GROUP BY ALL
+)
+""", """
+SELECT day, household_id, sum(units) / 1152000.0 AS coefficient, count(*) AS batch_count,
+       CAST(sum(units * 10000 // 1152000) AS BIGINT) AS stored_total
+FROM per_batch GROUP BY ALL
+""")
+
+FIXED_POINT_COUNTER_SQL = _with(LEGACY_STREAM_UNITS_CTE + ORIGINAL_BATCHES_CTE + """,
+per_batch AS (
+  SELECT CAST(off_ts AS DATE) AS day, household_id, original_batch, sum(units) AS units
+  FROM legacy_stream_units JOIN original_batches USING (msg_id) GROUP BY ALL
+)
+""", """
+SELECT day, household_id, CAST(sum(sign(units) * ((abs(units) * 5) // 576)) AS BIGINT) AS scaled,
+       CAST(sum(sign(units) * ((abs(units) * 5) // 576)) AS BIGINT) / 10000.0 AS coefficient
+FROM per_batch GROUP BY ALL
+""")

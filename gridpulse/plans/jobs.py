@@ -53,15 +53,17 @@ def write_category_report(archive: DataFrame, path: str) -> None:
     write_tsv(ranked.orderBy("freq_rank"), ["category", "row_count"], path)
 
 
-def read_category_report(spark: SparkSession, path: str) -> DataFrame:
-    """A written report as freq_rank, category, row_count."""
-    lines = spark.read.text(path)
+def _category_lines(spark: SparkSession, path: str) -> DataFrame:
     count_text = F.substring_index(F.col("value"), "\t", -1)
-    parsed = lines.select(
+    return spark.read.text(path).select(
         F.expr("left(value, length(value) - length(substring_index(value, '\t', -1)) - 1)").alias("category"),
         count_text.cast("bigint").alias("row_count"),
     )
-    return agg.frequency_ranking(parsed)
+
+
+def read_category_report(spark: SparkSession, path: str) -> DataFrame:
+    """A written report as freq_rank, category, row_count."""
+    return agg.frequency_ranking(_category_lines(spark, path))
 
 
 def category_frequency_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,6 +72,28 @@ def category_frequency_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_category_report(spark, path)
 
 
+# ---- both archive reports, from text files to text files -----------------------------------
+
+
+def write_archive_reports(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Reads archive text files and writes the reports `coefficient` and `category` into a new folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(output_path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        raise FileExistsError(output_path)
+    archive = tb.read_text_lines(spark, input_path)
+    write_archive_coefficients(archive, f"{output_path}/coefficient")
+    write_category_report(archive, f"{output_path}/category")
+
+
+def read_archive_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Written reports as report, entry, amount."""
+    daily = read_tuple_text(spark, f"{path}/coefficient").select(
+        F.lit("coefficient").alias("report"), day_entity_key("day", "entity_id").alias("entry"),
+        F.col("coefficient").alias("amount"))
+    return daily.unionByName(_category_lines(spark, f"{path}/category").select(
+        F.lit("category").alias("report"), F.col("category").alias("entry"), F.col("row_count").cast("double").alias("amount")))
+
+
 # ---- ingest with quarantine -------------------------------------------------------------------
 #
 # An ingest job parses its input once and writes one dataset partitioned by

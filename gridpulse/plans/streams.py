@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpulse.operators.aggregates import first_offsets
 from gridpulse.session import work_dir
 from gridpulse.sinks.counters import CounterSpec, CounterStore
 from gridpulse.sources import tables as tb
@@ -26,11 +27,12 @@ CAP_PER_PARTITION = RATE_PER_PARTITION * RATE_WINDOW_SECONDS
 
 def run_click_counters(spark: SparkSession, base_dir: str, name: str = "click-counters",
                        counters: tuple[CounterSpec, ...] = jobs.CLICK_COUNTERS,
-                       files_per_batch: int | None = None) -> CounterStore:
+                       files_per_batch: int | None = None,
+                       compact_every: int | None = jobs.COMPACT_EVERY) -> CounterStore:
     """Drains the click export through the click counter job, for the given counters only."""
     store = jobs.click_store(spark, work_dir(spark, name), counters)
     stream = table_stream(spark, base_dir, "click_messages", tb.CLICK_TOPICS, files_per_batch)
-    jobs.run_to_end(jobs.start_click_counters(stream, store, jobs.DRAIN))
+    jobs.run_to_end(jobs.start_click_counters(stream, store, jobs.DRAIN, compact_every=compact_every))
     return store
 
 
@@ -39,7 +41,8 @@ def run_outage_counters(spark: SparkSession, base_dir: str, legacy: bool = False
     """Drains the outage export through the outage counter job, for the given counters only."""
     store = jobs.outage_store(spark, work_dir(spark, name), legacy, counters)
     stream = table_stream(spark, base_dir, "outage_messages", tb.OUTAGE_TOPICS)
-    jobs.run_to_end(jobs.start_outage_counters(stream, store, jobs.DRAIN, legacy=legacy))
+    first = first_offsets(tb.outage_messages(spark, base_dir)) if legacy else None
+    jobs.run_to_end(jobs.start_outage_counters(stream, store, jobs.DRAIN, legacy=legacy, first_offsets=first))
     return store
 
 
@@ -65,7 +68,8 @@ def stream_late_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_batch_deltas(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Each committed micro-batch's own course deltas; a batch takes all files there are, or so many."""
-    return jobs.batch_deltas(run_click_counters(spark, base_dir, "batch-deltas", (jobs.COURSE_DAY,), files_per_batch))
+    return jobs.batch_deltas(run_click_counters(spark, base_dir, "batch-deltas", (jobs.COURSE_DAY,), files_per_batch,
+                                                compact_every=None))
 
 
 def counter_totals_read(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +79,7 @@ def counter_totals_read(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def counter_compaction(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Course totals after folding the first half of the batches into one snapshot."""
-    store = run_click_counters(spark, base_dir, "compaction", (jobs.COURSE_DAY,), files_per_batch)
+    store = run_click_counters(spark, base_dir, "compaction", (jobs.COURSE_DAY,), files_per_batch, compact_every=None)
     last = store.commits().agg({"batch_id": "max"}).first()[0]
     if last is not None:
         store.compact(last // 2)
@@ -113,7 +117,7 @@ def stream_yearly_region_outages_legacy(spark: SparkSession, base_dir: str) -> D
 
 
 def stream_daily_household_coefficient_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-batch sums scaled by 10,000 and truncated, as the original store kept them."""
+    """Each original batch's sums scaled by 10,000 and truncated, as the original store kept them."""
     return jobs.household_day_fixed_point(
         run_outage_counters(spark, base_dir, legacy=True, counters=(jobs.HOUSEHOLD_DAY_FIXED,)))
 
@@ -126,7 +130,7 @@ def fixed_point_counter_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fixed-point coefficient counter: day, household_id, scaled total, coefficient."""
     store = run_outage_counters(spark, base_dir, legacy=True, name="fixed-point",
                                 counters=(jobs.HOUSEHOLD_DAY_FIXED,))
-    totals = store.totals("household_day_fixed")
+    totals = jobs.household_day_scaled(store)
     return totals.select(
         "day", "household_id", "scaled",
         (totals["scaled"].cast("double") / 10_000).alias("coefficient"),

@@ -29,6 +29,8 @@ from gridpulse.operators import outages as og
 from gridpulse.sinks.counters import CounterSpec, CounterStore, new_attempt
 
 DEFAULT_TRIGGER = "60 seconds"
+#: Every so many batches, earlier deltas are folded into one snapshot.
+COMPACT_EVERY = 100
 
 COURSE_DAY = CounterSpec("course_day", (("day", T.DateType()), ("course_id", T.IntegerType())), "click_count")
 REFERRER_DAY = CounterSpec(
@@ -41,8 +43,10 @@ REGION_YEAR = CounterSpec("region_year", (("year", T.IntegerType()), ("region",
 HOUSEHOLD_DAY_UNITS = CounterSpec(
     "household_day", (("day", T.DateType()), ("household_id", T.StringType())), "units"
 )
+#: Exact units by original batch: each batch's share is truncated when the totals are read.
 HOUSEHOLD_DAY_FIXED = CounterSpec(
-    "household_day_fixed", (("day", T.DateType()), ("household_id", T.StringType())), "scaled"
+    "household_day_fixed",
+    (("day", T.DateType()), ("household_id", T.StringType()), ("original_batch", T.LongType())), "units"
 )
 
 CLICK_COUNTERS = (COURSE_DAY, REFERRER_DAY)
@@ -82,7 +86,7 @@ def outage_store(spark: SparkSession, root: str, legacy: bool = False,
 
 def _run(stream: DataFrame, store: CounterStore, body: Callable[[DataFrame, int, str], None],
          trigger: Trigger, before_commit: BatchHook | None, query_name: str | None,
-         after_commit: BatchHook | None = None, compact_every: int | None = None) -> StreamingQuery:
+         after_commit: BatchHook | None = None, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         attempt = new_attempt()
         body(batch, batch_id, attempt)
@@ -126,7 +130,7 @@ def start_click_counters(stream: DataFrame, store: CounterStore, trigger: Trigge
                          before_commit: BatchHook | None = None,
                          query_name: str | None = None,
                          after_commit: BatchHook | None = None,
-                         compact_every: int | None = None) -> StreamingQuery:
+                         compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Daily course clicks and daily referrer clicks from a click message stream.
 
     `before_commit` and `after_commit` are called around a batch's commit
@@ -143,23 +147,20 @@ def start_click_counters(stream: DataFrame, store: CounterStore, trigger: Trigge
 
 
 def outage_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, attempt: str,
-                         legacy: bool = False) -> None:
+                         legacy: bool = False, first_offsets: DataFrame | None = None) -> None:
     """Writes one micro-batch's household, region and coefficient deltas in one job."""
+    original = ("original_batch",) if HOUSEHOLD_DAY_FIXED.name in store.specs else ()
     if legacy:
-        clean = og.with_legacy_stream_units(og.clean_outages_legacy(batch))
+        if original:
+            batch = agg.with_original_batch(batch, first_offsets)
+        clean = og.with_legacy_stream_units(og.clean_outages_legacy(batch, also=original))
     else:
         clean = og.with_units(og.clean_outages(batch))
     wanted = [HOUSEHOLD_DAY_UNITS.name if t == HOUSEHOLD_DAY_FIXED.name else t for t in store.specs]
-    sets = agg.outage_counter_sets(clean, wanted)
+    sets = agg.outage_counter_sets(clean, wanted, day_keys=original)
     if legacy:
-        # The original store added each batch's coefficient sum, scaled by
-        # 10,000 and truncated, to the running counter.
         is_day = F.col("counter") == HOUSEHOLD_DAY_UNITS.name
-        sets = sets.select(
-            F.when(is_day, F.lit(HOUSEHOLD_DAY_FIXED.name)).otherwise(F.col("counter")).alias("counter"),
-            "year", "day", "household_id", "region", "outage_count",
-            F.when(is_day, to_fixed_point(F.col("units"))).alias("scaled"),
-        )
+        sets = sets.withColumn("counter", F.when(is_day, HOUSEHOLD_DAY_FIXED.name).otherwise(F.col("counter")))
     store.write_deltas(sets, batch_id, attempt)
 
 
@@ -167,11 +168,17 @@ def start_outage_counters(stream: DataFrame, store: CounterStore, trigger: Trigg
                           legacy: bool = False, before_commit: BatchHook | None = None,
                           query_name: str | None = None,
                           after_commit: BatchHook | None = None,
-                          compact_every: int | None = None) -> StreamingQuery:
-    """Yearly household and region outage counts and the daily household coefficient."""
+                          compact_every: int | None = COMPACT_EVERY,
+                          first_offsets: DataFrame | None = None) -> StreamingQuery:
+    """Yearly household and region outage counts and the daily household coefficient.
+
+    The legacy coefficient is truncated per original batch, which the offsets
+    decide: `first_offsets` has the first one of each topic partition (`topic,
+    kafka_partition, first_offset`), by default 0.
+    """
 
     def body(batch: DataFrame, batch_id: int, attempt: str) -> None:
-        outage_counter_batch(store, batch, batch_id, attempt, legacy)
+        outage_counter_batch(store, batch, batch_id, attempt, legacy, first_offsets)
 
     return _run(stream, store, body, trigger, before_commit, query_name, after_commit, compact_every)
 
@@ -210,9 +217,15 @@ def household_day_coefficients(store: CounterStore) -> DataFrame:
     )
 
 
+def household_day_scaled(store: CounterStore) -> DataFrame:
+    """day, household_id, scaled: each original batch's coefficient x 10,000, truncated, then added up."""
+    return store.totals("household_day_fixed").groupBy("day", "household_id").agg(
+        F.sum(to_fixed_point(F.col("units"))).alias("scaled"))
+
+
 def household_day_fixed_point(store: CounterStore) -> DataFrame:
-    """The fixed-point counter (x 10,000, truncated per batch) as a coefficient."""
-    return store.totals("household_day_fixed").select(
+    """The fixed-point counter (x 10,000, truncated per original batch) as a coefficient."""
+    return household_day_scaled(store).select(
         "day", "household_id", agg.fixed_point_total(F.col("scaled")).alias("coefficient")
     )
 
@@ -237,6 +250,8 @@ def outage_counter_rows(store: CounterStore, legacy: bool = False) -> DataFrame:
     """
     totals = store.all_totals()
     if legacy:
+        totals = totals.groupBy("counter", "year", "day", "household_id", "region").agg(
+            F.sum("outage_count").alias("outage_count"), F.sum(to_fixed_point(F.col("units"))).alias("scaled"))
         coefficient = agg.fixed_point_total(F.col("scaled"))
         counter = F.when(F.col("counter") == HOUSEHOLD_DAY_FIXED.name, F.lit(HOUSEHOLD_DAY_UNITS.name))
     else:

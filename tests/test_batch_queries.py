@@ -54,6 +54,10 @@ CASES = {
     "outage_coefficients_legacy": batch_sql.OUTAGE_COEFFICIENTS_LEGACY_SQL,
     "daily_course_clicks_distinct": batch_sql.DAILY_COURSE_CLICKS_DISTINCT_SQL,
     "daily_archive_coefficient_distinct": batch_sql.DAILY_ARCHIVE_COEFFICIENT_DISTINCT_SQL,
+    "visitor_sessions": batch_sql.VISITOR_SESSIONS_SQL,
+    "household_interruptions": batch_sql.HOUSEHOLD_INTERRUPTIONS_SQL,
+    "region_outage_load": batch_sql.REGION_OUTAGE_LOAD_SQL,
+    "fixed_point_loss": batch_sql.FIXED_POINT_LOSS_SQL,
 }
 
 

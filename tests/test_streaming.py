@@ -12,6 +12,7 @@ from gridpulse.session import work_dir
 from gridpulse.sinks.counters import CounterStore
 from gridpulse.sources.landing import land_messages, landing_stream, table_stream
 from gridpulse.sources.tables import CLICK_TOPICS, OUTAGE_TOPICS
+from gridpulse.plans import jobs as batch_jobs
 from gridpulse.streaming import jobs
 from tests.support import message_frame
 from tests.test_golden_rows import CLICKS, OUTAGES, click, outage
@@ -116,11 +117,11 @@ def test_fixed_point_truncates_per_batch(spark):
         root = work_dir(spark, "t-fixed")
         landing = f"{root}/_landing"
         land_file(spark, landing, [one_hour], "outage-log", 1)
-        land_file(spark, landing, [one_hour], "outage-log", 2)
+        land_file(spark, landing, [one_hour], "outage-log", 6_002)  # the original service's next batch
         store = jobs.outage_store(spark, root, legacy=legacy)
         run_outages(spark, store, landing, legacy=legacy)
-        name = "household_day_fixed" if legacy else "household_day"
-        totals[legacy] = store.totals(name).first()[-1]
+        read = jobs.household_day_scaled(store) if legacy else store.totals("household_day")
+        totals[legacy] = read.first()[-1]
     assert totals[False] * 10_000 // 1_152_000 == 875
     assert totals[True] == 874
 
@@ -186,44 +187,43 @@ def test_stream_compacts_as_it_goes(spark):
     assert store.deltas("course_day").select("batch_id").distinct().count() == 1
 
 
-def test_legacy_fixed_point_over_a_whole_table_truncates_each_batch(spark, sf_small):
-    """The whole outage table, one landed file per micro-batch: every batch's
-    per-key units are scaled by 10,000 and truncated on their own.  Checked
-    against SQL that applies the legacy weights file by file."""
+@pytest.mark.parametrize("partitions", [2, 16])
+def test_legacy_totals_follow_original_batches_however_the_stream_is_cut(spark, sf_small, partitions):
+    """The whole outage table in several micro-batches, against SQL that truncates per original batch.
+
+    Offsets are spread out for the test, so that a small table spans several original batches.
+    """
     import duckdb
 
-    from gridpulse.plans.batch_sql import LEGACY_STREAM_UNITS_CTE
+    from gridpulse.operators.aggregates import first_offsets
+    from gridpulse.plans.batch_sql import FIXED_POINT_COUNTER_SQL
     from gridpulse.sources import tables as tb
 
+    messages = tb.outage_messages(spark, sf_small).withColumn("kafka_offset", F.col("kafka_offset") * 150)
     root = work_dir(spark, "t-fixed-whole")
     landing = f"{root}/_landing"
-    land_messages(tb.outage_messages(spark, sf_small), landing, max_rows_per_file=200, files=4)
+    land_messages(messages, landing, max_rows_per_file=partitions * 50, files=4)
     store = jobs.outage_store(spark, root, legacy=True)
-    run_outages(spark, store, landing, legacy=True)
-    assert store.commits().where("batch_id >= 0").count() >= 4
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        run_outages(spark, store, landing, legacy=True, first_offsets=first_offsets(messages), compact_every=3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert store.commits().where("kind = 'batch' and batch_id >= 0").count() >= 2
 
-    files = f"read_parquet('{landing}/*.parquet', filename = true)"
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW outage_messages AS SELECT * EXCLUDE (filename) FROM {files}")
-    per_file = f"""
-    WITH {LEGACY_STREAM_UNITS_CTE.strip()},
-    landed AS (SELECT msg_id, filename FROM {files}),
-    per_batch AS (
-      SELECT filename, CAST(off_ts AS DATE) AS day, household_id, sum(units) AS units
-      FROM legacy_stream_units JOIN landed USING (msg_id) GROUP BY ALL
-    )
-    SELECT day, household_id,
-           CAST(sum(sign(units) * ((abs(units) * 5) // 576)) AS BIGINT) AS scaled
-    FROM per_batch GROUP BY ALL
-    """
-    want = {(r[0], r[1]): r[2] for r in con.sql(per_file).fetchall()}
-    got = as_dict(store.totals("household_day_fixed"), ["day", "household_id"], "scaled")
+    con.execute(f"CREATE VIEW outage_messages AS SELECT * REPLACE (kafka_offset * 150 AS kafka_offset) "
+                f"FROM read_parquet('{sf_small}/outage_messages.parquet')")
+    want = {(r[0], r[1]): r[2] for r in con.sql(FIXED_POINT_COUNTER_SQL).fetchall()}
     assert len(want) > 100
-    assert got == want
-    # read back as a coefficient: the stored total over 10,000
-    assert as_dict(jobs.household_day_fixed_point(store), ["day", "household_id"], "coefficient") == {
-        k: v / 10_000 for k, v in want.items()
-    }
+    assert as_dict(jobs.household_day_scaled(store), ["day", "household_id"], "scaled") == want
+    coefficients = {k: v / 10_000 for k, v in want.items()}
+    assert as_dict(jobs.household_day_fixed_point(store), ["day", "household_id"], "coefficient") == coefficients
+    rows = jobs.outage_counter_rows(store, legacy=True)
+    assert as_dict(rows.where("counter = 'household_day'"), ["day", "household_id"], "coefficient") == coefficients
+    years = as_dict(rows.where("counter = 'household_year'"), ["year", "household_id"], "outage_count")
+    assert years == as_dict(jobs.household_year_totals(store), ["year", "household_id"], "outage_count")
 
 
 def test_one_write_feeds_every_table_and_all_totals_agree(spark):
@@ -374,3 +374,19 @@ def test_only_the_wanted_counter_is_written(spark, sf_small):
 
     store = streams.run_outage_counters(spark, sf_small, counters=(jobs.REGION_YEAR,))
     assert [r[0] for r in store.all_totals().select("counter").distinct().collect()] == ["region_year"]
+
+
+def test_archive_reports_from_path_to_path(spark, tmp_path):
+    """Lines made up for the test, in two files with different line ends."""
+    (tmp_path / "in").mkdir()
+    line = "1\tFDR-{}\tNorth, upper\t{}\t20270101010000\t20270101020000\tnote\t2"
+    (tmp_path / "in" / "a.txt").write_bytes("\r\n".join([line.format("1", "storm"), line.format("1", "storm"), "x"]).encode())
+    (tmp_path / "in" / "b.txt").write_bytes((line.format("a,b", "tree") + "\n").encode())
+    out = str(tmp_path / "out")
+    batch_jobs.write_archive_reports(spark, str(tmp_path / "in"), out)
+    hour = 3600 * 14 / 1_152_000
+    got = {(r.report, r.entry): r.amount for r in batch_jobs.read_archive_reports(spark, out).collect()}
+    assert got == {("coefficient", "20270101_FDR-1"): 2 * hour, ("coefficient", "20270101_FDR-a,b"): hour,
+                   ("category", "storm"): 2.0, ("category", "tree"): 1.0}
+    with pytest.raises(FileExistsError):
+        batch_jobs.write_archive_reports(spark, str(tmp_path / "in"), out)
