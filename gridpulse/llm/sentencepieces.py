@@ -94,18 +94,19 @@ class PieceModel:
 
     def pieces(self, run: str) -> list[str]:
         """The pieces of a text, unknown characters as they are."""
-        ending: dict[int, list[str]] = {}
-        for end, piece in self._automaton.iter(run):
-            ending.setdefault(end, []).append(piece)
-        last = []
-        for end, character in enumerate(run):
-            for piece in ending.get(end, ()):  # the longest comes first
-                start = end - len(piece)
-                if self._fit(last[start] if start >= 0 else "", piece):
-                    last.append(piece)
-                    break
-            else:
-                last.append(character)
+        last, compatible = [], self._compatible
+        for end, piece in self._automaton.iter(run):  # by end, the longest first
+            done = len(last)
+            if done > end:
+                continue
+            if done < end:  # no piece ends at these characters: they stand alone
+                last.extend(run[done:end])
+            start = end - len(piece)
+            left = last[start] if start >= 0 else ""
+            fit = compatible.get((left, piece))
+            if self._fit(left, piece) if fit is None else fit:
+                last.append(piece)
+        last.extend(run[len(last):])
         found, end = [], len(run)
         while end:
             found.append(last[end - 1])
