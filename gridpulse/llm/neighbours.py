@@ -7,7 +7,9 @@ has.  The lists start from blocks of vectors that lie on the same side of
 random planes, and settle after few rounds.
 
 Equal vectors share one node, so a large group of copies is one point to the
-graph.  All per-node lists have a fixed length.
+graph.  All per-node lists have a fixed length.  The search is widened until it
+finds enough of the true neighbours of some queries, which are compared with
+all vectors.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from gridpulse.llm.shared import read, saved
 from gridpulse.llm.topk import usable
@@ -30,8 +33,11 @@ MEMBERS = 12
 ORDERS, PLANES, BLOCK = 12, 24, 1024
 #: Rounds end when fewer than this share of the list entries change.
 SETTLED, ROUNDS = 0.03, 6
-#: Nodes that a search keeps, those it expands at a time, and how often.
-KEPT, EXPANDED, STEPS = 128, 32, 6
+#: Nodes that a search keeps, and those it expands at a time, before it is widened.
+KEPT, EXPANDED = 128, 32
+#: Share of the true neighbours that a search must find, and queries whose true neighbours are compared with it.
+#: The share lies above 0.9, so that the chance in the choice of queries does not take the rest below it.
+RECALL, COMPARED = 0.93, 200
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -131,33 +137,37 @@ def neighbour_graph(nodes: DataFrame, dims: int) -> DataFrame:
     return edges.drop("fresh")
 
 
-def greedy_search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, kept: int = KEPT) -> DataFrame:
-    """`query, node, distance`: nodes found near each query by following the graph from its start.
+@F.pandas_udf(DoubleType())
+def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
+    left, right = (np.frombuffer(b"".join(x), np.float32).reshape(len(x), -1).astype(np.float64) for x in (a, b))
+    return pd.Series(((left - right) ** 2).sum(axis=1))
 
-    `queries` has `query, vector, start`, the node where the search begins.
-    Each step follows the nearest nodes not yet followed; `distance` is squared.
-    """
+
+def search_links(graph: DataFrame) -> DataFrame:
+    """`node, other`: links in both directions, at most twice `NEIGHBOURS` of each node."""
     both = graph.select("node", "other").union(graph.select("other", "node"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("node", "other")))
-    links = saved(both.distinct().withColumn("rank", rank).where(F.col("rank") <= 2 * NEIGHBOURS).drop("rank"), "graph-links")
-
-    @F.pandas_udf("double")
-    def distance(a: pd.Series, b: pd.Series) -> pd.Series:
-        left, right = (np.frombuffer(b"".join(x), np.float32).reshape(len(x), -1).astype(np.float64) for x in (a, b))
-        return pd.Series(((left - right) ** 2).sum(axis=1))
+    return both.distinct().withColumn("rank", rank).where(F.col("rank") <= 2 * NEIGHBOURS).drop("rank")
 
-    asked = queries.select("query", F.col("vector").alias("wanted"))
 
-    def measured(pairs: DataFrame) -> DataFrame:
-        return pairs.join(nodes, "node").join(asked, "query").select("query", "node", distance("wanted", "vector").alias("distance"))
+def greedy_search(nodes: DataFrame, links: DataFrame, queries: DataFrame, starts: DataFrame, kept: int = KEPT,
+                  expanded: int = EXPANDED) -> DataFrame:
+    """`query, node, distance`: nodes found near each query by following the links from its starts.
 
-    found = saved(measured(queries.select("query", F.col("start").alias("node"))).withColumn("followed", F.lit(False)), "found")
+    `queries` has `query, vector`, and `starts` has `query, node, distance`.
+    Each step follows the nearest nodes not yet followed, until all of the
+    `kept` nearest are; `distance` is squared.
+    """
+    asked = queries.select("query", F.col("vector").alias("wanted"))
     nearest = Window.partitionBy("query").orderBy("distance", "node")
-    for _ in range(STEPS):
-        ahead = found.where("not followed").withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= EXPANDED)
+    found = starts.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= kept).drop("rank")
+    found = saved(found.withColumn("followed", F.lit(False)), "found")
+    while not found.where("not followed").isEmpty():
+        ahead = found.where("not followed").withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= expanded)
         ahead = ahead.select("query", "node")
         reached = ahead.join(links, "node").select("query", F.col("other").alias("node")).distinct()
-        new = measured(reached.join(found, ["query", "node"], "left_anti")).withColumn("followed", F.lit(False))
+        new = reached.join(found, ["query", "node"], "left_anti").join(nodes, "node").join(asked, "query").select(
+            "query", "node", _distance("wanted", "vector").alias("distance"), F.lit(False).alias("followed"))
         followed = found.join(ahead.withColumn("now", F.lit(True)), ["query", "node"], "left").select(
             "query", "node", "distance", (F.col("followed") | F.coalesce("now", F.lit(False))).alias("followed"))
         every = followed.unionByName(new).withColumn("rank", F.row_number().over(nearest))
@@ -165,6 +175,55 @@ def greedy_search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, kept:
     return found.drop("followed")
 
 
+def true_reach(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """`query, reach, n`: squared distance of the k-th nearest node, itself included, for `COMPARED` of the queries.
+
+    They are compared with all nodes; `n` is k, or the number of nodes if there are fewer.
+    """
+    chosen = queries.orderBy(F.xxhash64("query"), "query").limit(COMPARED).select("query", "vector").collect()
+    ids = np.array([row.query for row in chosen], np.int64)
+    wanted = np.array([np.frombuffer(row.vector, np.float32) for row in chosen], np.float64)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            vectors = np.stack([np.frombuffer(v, np.float32) for v in batch["vector"]]).astype(np.float64)
+            near = np.argsort(_distances(wanted, vectors), axis=1)[:, :k]
+            exact = np.stack([((vectors[own] - q) ** 2).sum(axis=1) for own, q in zip(near, wanted, strict=True)])
+            yield pd.DataFrame({"query": np.repeat(ids, near.shape[1]), "distance": exact.ravel()})
+
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("distance"))
+    near = nodes.select("vector").mapInPandas(compare, "query long, distance double").withColumn("rank", rank)
+    return near.where(F.col("rank") <= k).groupBy("query").agg(F.max("distance").alias("reach"), F.count("*").alias("n"))
+
+
+def recall(found: DataFrame, truth: DataFrame) -> float:
+    """Share of the true neighbours in `truth` that `found` has; equally near ones stand for each other."""
+    hits = found.join(F.broadcast(truth), "query").where(F.col("distance") <= F.col("reach") * (1 + 1e-9))
+    hits = hits.groupBy("query", "n").agg(F.count("*").alias("hits")).agg(F.sum(F.least("hits", "n"))).first()[0]
+    return (hits or 0) / (truth.agg(F.sum("n")).first()[0] or 1)
+
+
+def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, k: int, kept: int = KEPT, expanded: int = EXPANDED) -> DataFrame:
+    """`query, node, distance`: nodes near each query, among them at least `RECALL` of its k nearest on average.
+
+    The queries are nodes.  While too few true neighbours are found, the search
+    keeps twice as many nodes, and also starts from four times as many others;
+    with all of them it would be exact.
+    """
+    links = saved(search_links(graph), "graph-links")
+    truth = saved(true_reach(nodes, queries, k), "true-neighbours")
+    found = greedy_search(nodes, links, queries, queries.select("query", F.col("query").alias("node"), F.lit(0.0).alias("distance")),
+                          max(kept, k), expanded)
+    total, others = nodes.count(), EXPANDED
+    while recall(found, truth) < RECALL and others < 4 * total:
+        kept, expanded, others = 2 * max(kept, k), 2 * expanded, 4 * others
+        spread = nodes.where(F.pmod(F.xxhash64("node"), F.lit(total)) < others)
+        more = queries.select("query", F.col("vector").alias("wanted")).crossJoin(spread).select(
+            "query", "node", _distance("wanted", "vector").alias("distance"))
+        found = greedy_search(nodes, links, queries, found.union(more).dropDuplicates(["query", "node"]), kept, expanded)
+    return found
+
+
 def nearest_vectors(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     """The k nearest other vectors of each query row: `query_id, rank, vec_id, score`.
 
@@ -195,9 +254,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     nodes = saved(points.select("node", single("embedding").alias("vector")), "nodes")
     graph = neighbour_graph(nodes, dims)
     asked = saved(good.where(is_query).join(points, "embedding").select(F.col("vec_id").alias("query_id"), "node"), "queries")
-    starts = asked.select("node").distinct().join(nodes, "node").select(
-        F.col("node").alias("query"), "vector", F.col("node").alias("start"))
-    found = greedy_search(nodes, graph, starts)
+    queries = saved(asked.select("node").distinct().join(nodes, "node").select(F.col("node").alias("query"), "vector"), "query-vectors")
+    found = search(nodes, graph, queries, k + 1)
 
     exact = F.sqrt(F.aggregate(F.zip_with("a", "b", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, d: s + d))
     near = found.join(points.select(F.col("node").alias("query"), F.col("embedding").alias("a")), "query").join(

@@ -261,6 +261,29 @@ def test_near_vectors_are_mostly_the_nearest(spark):
     assert neighbours.nearest_vectors(frame.limit(0), "vec_id > 0", 10).count() == 0
 
 
+def _line_of_nodes(spark, n):
+    """Nodes on a line, a graph that links each to the next ones only, and queries at every 40th."""
+    nodes = spark.createDataFrame([(i, np.float32([i, 0]).tobytes()) for i in range(n)], "node long, vector binary")
+    return nodes, nodes.where("node % 40 = 0").withColumnRenamed("node", "query")
+
+
+def test_search_widens_until_it_finds_the_true_neighbours(spark):
+    nodes, queries = _line_of_nodes(spark, 400)
+    # Even and odd nodes are not linked, so that following links finds half of the neighbours.
+    graph = nodes.select("node", F.explode(F.array(*[F.col("node") + i for i in (-2, 2)])).alias("other")).where(
+        "other between 0 and 399").withColumn("distance", F.lit(4.0))
+    found = neighbours.search(nodes, graph, queries, 11, kept=16, expanded=4)
+    assert neighbours.recall(found, neighbours.true_reach(nodes, queries, 11)) >= neighbours.RECALL
+
+
+def test_search_follows_links_to_the_end(spark):
+    nodes, queries = _line_of_nodes(spark, 100)
+    links = nodes.select("node", (F.col("node") + 1).alias("other")).where("other < 100")
+    starts = queries.where("query = 80").select("query", F.lit(68).cast("long").alias("node"), F.lit(144.0).alias("distance"))
+    found = neighbours.greedy_search(nodes, links, queries, starts, kept=8, expanded=4).collect()
+    assert {r.node for r in found} >= set(range(77, 84))
+
+
 def test_largest_products_are_exact(spark):
     rows, frame = _vectors(spark, 2000)
     whole = frame.where(topk.usable(F.col("embedding"))).select(
