@@ -144,10 +144,12 @@ def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def search_links(graph: DataFrame) -> DataFrame:
-    """`node, other`: links in both directions, at most twice `NEIGHBOURS` of each node."""
-    both = graph.select("node", "other").union(graph.select("other", "node"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("node", "other")))
-    return both.distinct().withColumn("rank", rank).where(F.col("rank") <= 2 * NEIGHBOURS).drop("rank")
+    """`node, other`: each node's own neighbours, and the nearest of the nodes that have it as theirs."""
+    own = graph.select("node", "other")
+    nearest = F.row_number().over(Window.partitionBy("node").orderBy("distance", "other"))
+    listed = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance")
+    listed = listed.join(own, ["node", "other"], "left_anti").withColumn("rank", nearest).where(F.col("rank") <= NEIGHBOURS)
+    return own.union(listed.select("node", "other"))
 
 
 def greedy_search(nodes: DataFrame, links: DataFrame, queries: DataFrame, starts: DataFrame, kept: int = KEPT,

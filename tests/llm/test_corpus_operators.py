@@ -284,6 +284,14 @@ def test_search_follows_links_to_the_end(spark):
     assert {r.node for r in found} >= set(range(77, 84))
 
 
+def test_hubs_keep_their_own_neighbours(spark):
+    # Node 0 has 24 neighbours of its own, and 500 others have it as theirs.
+    own = [(0, i, float(i)) for i in range(1, 25)]
+    graph = spark.createDataFrame(own + [(i, 0, float(i)) for i in range(100, 600)], "node long, other long, distance double")
+    links = {r.other for r in neighbours.search_links(graph).where("node = 0").collect()}
+    assert links == set(range(1, 25)) | set(range(100, 124))
+
+
 def test_largest_products_are_exact(spark):
     rows, frame = _vectors(spark, 2000)
     whole = frame.where(topk.usable(F.col("embedding"))).select(
