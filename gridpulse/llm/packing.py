@@ -5,9 +5,12 @@ the plan is made on the length histogram, whose size the capacity bounds.  The
 plan is a configuration program: a configuration lists the lengths that share
 one sequence, and the fewest sequences must cover the number of pieces of each
 length.  Multiplicative weights solve it: a length's price starts at its share
-of the capacity and falls as it is covered, and a knapsack table finds the
-configurations worth most at these prices.  Rounding takes whole sequences of
-each configuration; the few pieces left are combined best fit first.
+of the capacity and falls the more it is covered compared with others, and a
+knapsack table finds the configurations worth most at these prices.  Each
+pricing adds a small step of these; their average is the fractional solution.
+Rounding takes whole sequences of each configuration; the few pieces left are
+combined longest first.  The prices also prove how many sequences any plan
+needs, which tells when to stop.
 
 The pieces never meet: each one's rank among the pieces of its length decides
 its sequence and place.
@@ -26,11 +29,14 @@ from pyspark.sql import functions as F
 from gridpulse.llm.shared import read, saved, tokenizer_file
 from gridpulse.llm.tokenizing import part_encoder
 
-#: Price updates, and configurations taken at each set of prices.
-PRICINGS = 60
-COLUMNS = 48
+#: Price updates that are averaged, averages made at most, and configurations taken at each set of prices.
+PRICINGS, AVERAGES, COLUMNS = 60, 6, 48
 #: Configurations worth less than this share of the best one are not taken.
-NEAR_BEST = 0.999
+NEAR_BEST = 0.99
+#: How much a price falls when its length is covered once by the steps of an average, at first.
+RATE = 1.0
+#: A plan is good enough with this share of sequences above the proven least number.
+EXCESS = 0.0002
 #: Rank table rows (24 bytes each) up to which it is sent to every task; beyond, the join shuffles.
 BROADCAST_ROWS = 1_000_000
 
@@ -51,63 +57,85 @@ def _knapsack(prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return worth, first
 
 
-def plan_sequences(demand: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
-    """Configurations (copies by length) and how many sequences take each; they cover `demand` exactly.
-
-    `demand[n]` is the number of pieces of length n, for n from 0 to `capacity`.
-    """
-    left = demand.astype(np.float64)
-    present = demand > 0
-    lengths = np.arange(capacity + 1)
-    fractional: dict[tuple[int, ...], float] = {}
-    for _ in range(PRICINGS):
-        uncovered = np.divide(left, demand, out=np.zeros(capacity + 1), where=present)
-        if not (left * lengths).sum() > 0.02 * (demand * lengths).sum():
-            break
-        prices = np.where(left > 0, lengths / capacity * np.exp(0.1 * (uncovered - 1)), -1.0)
-        worth, first = _knapsack(prices, capacity)
-        for length in np.argsort(-left * lengths, kind="stable")[:COLUMNS]:
-            if left[length] <= 0 or prices[length] + worth[capacity - length] < NEAR_BEST * worth[capacity]:
-                continue
-            taken, room = [int(length)], capacity - int(length)
-            while room > 0:
-                if first[room]:
-                    taken.append(int(first[room]))
-                    room -= int(first[room])
-                else:
-                    room -= 1
-            kinds, copies = np.unique(taken, return_counts=True)
-            share = float((left[kinds] / copies).min())
-            if share > 0:
-                left[kinds] = np.maximum(left[kinds] - share * copies, 0)
-                key = tuple(sorted(taken))
-                fractional[key] = fractional.get(key, 0) + share
+def _best_configurations(prices: np.ndarray, weight: np.ndarray, worth: np.ndarray, first: np.ndarray) -> set[tuple[int, ...]]:
+    """The configurations worth most that hold each of the lengths with the greatest weight, if near the best of all."""
+    capacity = len(prices) - 1
+    held = np.flatnonzero(prices > 0)
+    held = held[prices[held] + worth[capacity - held] >= NEAR_BEST * worth[capacity]]
+    found = set()
+    for length in held[np.argsort(-weight[held], kind="stable")[:COLUMNS]].tolist():
+        taken, room = [length], capacity - length
+        while room > 0:
+            if first[room]:
+                taken.append(int(first[room]))
+                room -= taken[-1]
+            else:
+                room -= 1
+        found.add(tuple(sorted(taken)))
+    return found
+
+
+def _rounded(fractional: dict[tuple[int, ...], float], demand: np.ndarray) -> list[tuple[dict[int, int], int]]:
+    """Whole sequences of each configuration, most used first; what is left is combined longest first."""
     rest = demand.astype(np.int64).copy()
-    plan = []
-    for taken, share in fractional.items():
+    capacity, plan = len(demand) - 1, []
+    for taken, share in sorted(fractional.items(), key=lambda x: (-x[1], x[0])):
         kinds, copies = np.unique(taken, return_counts=True)
         times = int(min(share + 1e-6, (rest[kinds] // copies).min()))
         if times:
             rest[kinds] -= times * copies
             plan.append((dict(zip(kinds.tolist(), copies.tolist(), strict=True)), times))
-    while True:
-        filled = np.flatnonzero(rest[1:]) + 1
-        if not len(filled):
-            return plan
-        taken, room, free = {}, capacity, rest.copy()
+    while rest[1:].any():
+        taken, room, free = {}, capacity, np.flatnonzero(rest[1:]) + 1
         while True:
-            fitting = np.flatnonzero(free[1:room + 1])
-            if not len(fitting):
+            free = free[:np.searchsorted(free, room, side="right")]
+            if not len(free):
                 break
-            length = int(fitting[-1]) + 1
-            copies = int(min(free[length], room // length))
-            taken[length] = copies
-            free[length] = 0
-            room -= copies * length
+            length, free = int(free[-1]), free[:-1]
+            taken[length] = int(min(rest[length], room // length))
+            room -= taken[length] * length
         times = min(int(rest[n]) // c for n, c in taken.items())
         for n, c in taken.items():
             rest[n] -= times * c
         plan.append((taken, times))
+    return plan
+
+
+def plan_sequences(demand: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Configurations (copies by length) and how many sequences take each; they cover `demand` exactly.
+
+    `demand[n]` is the number of pieces of length n, for n from 0 to `capacity`.
+    """
+    def size(plan: list[tuple[dict[int, int], int]]) -> int:
+        return sum(times for _, times in plan)
+
+    demand = np.where(np.arange(capacity + 1) > 0, demand, 0)
+    present, lengths = demand > 0, np.arange(capacity + 1)
+    best, least = _rounded({}, demand), (demand * lengths).sum() / capacity
+    fall, rate = np.zeros(capacity + 1), RATE
+    for _ in range(AVERAGES):
+        fractional: dict[tuple[int, ...], float] = {}
+        covered = np.zeros(capacity + 1)
+        for _ in range(PRICINGS):
+            if size(best) <= np.ceil(least * (1 + EXCESS) - 1e-6):
+                return best
+            prices = np.where(present, lengths / capacity * np.exp(fall[present].min(initial=0) - fall), -1.0)
+            worth, first = _knapsack(prices, capacity)
+            least = max(least, float((prices * demand).sum() / worth[capacity]))
+            added, steps = np.zeros(capacity + 1), []
+            for taken in _best_configurations(prices, prices * demand, worth, first):
+                kinds, copies = np.unique(taken, return_counts=True)
+                steps.append((taken, float((demand[kinds] / copies).min())))
+                added[kinds] += copies * steps[-1][1] / demand[kinds]
+            for taken, step in steps:
+                fractional[taken] = fractional.get(taken, 0) + step / added.max()
+            covered += added / added.max()
+            fall += rate * added / added.max()
+        # The pieces as a whole are covered so many times.
+        times = (covered * demand * lengths).sum() / (demand * lengths).sum()
+        best = min(best, _rounded({taken: share / times for taken, share in fractional.items()}, demand), key=size)
+        rate /= 2
+    return best
 
 
 def _places(plan: list[tuple[dict[int, int], int]]) -> np.ndarray:

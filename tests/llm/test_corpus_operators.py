@@ -85,6 +85,17 @@ def test_sequence_plan_covers_each_length_exactly(seed, capacity):
     assert n <= 1.02 * lengths.sum() / capacity + 1
 
 
+@pytest.mark.parametrize("capacity, demand, fewest", [
+    (4096, {2500: 10000, 1024: 10000}, 10000),  # no two long pieces fit together
+    (4096, {2000: 10000, 1300: 10000, 700: 10000}, 10000),  # one of each fills 4000
+    (100, {51: 6000, 27: 6000, 26: 6000, 23: 12000}, 9000),  # full sequences only: 51 26 23, and 27 27 23 23
+])
+def test_few_lengths_take_the_fewest_sequences(capacity, demand, fewest):
+    counts = np.zeros(capacity + 1, int)
+    counts[list(demand)] = list(demand.values())
+    assert sum(times for _, times in packing.plan_sequences(counts, capacity)) == fewest
+
+
 def test_packed_sequences_have_no_gaps(spark, docs, empty):
     path = tokenizer_file("word_bpe_49k.json")
     rows = packing.pack_documents(docs, path, 1, 512).collect()
