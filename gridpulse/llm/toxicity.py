@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,9 +31,11 @@ PREFIXES = (4, 5, 6)
 #: Training passages of each label, at most, and words in each.
 TRAINING_PASSAGES = 1500
 PASSAGE_WORDS = 150
-#: A form is toxic if toxic documents have it in so many different contexts (and in this share of their passages),
-#: and clean ones in at most this share of as many.
-CONTEXTS, PASSAGE_SHARE, CLEAN_SHARE = 4, 0.01, 0.02
+#: Clean passages, for each of these, in which the contexts of forms are counted: they tell rare insults from rare words.
+CLEAN_PASSAGES = 4
+#: A form is toxic if toxic documents have it in so many different contexts, clean ones in at most this share of as many,
+#: and chance alone would put them all in toxic passages less often than this.
+CONTEXTS, CLEAN_SHARE, CHANCE = 4, 0.02, 1e-4
 #: Words at or above this probability count as toxic; less likely ones don't add up over a long text.
 SPAN_PROBABILITY = 0.3
 THRESHOLD = 0.3
@@ -125,17 +127,29 @@ class ToxicField:
         return np.split(toxic, ends[:-1])
 
 
-def learn_field(passages: list[tuple[list[str], int]], steps: int = 40, rate: float = 0.3) -> ToxicField:
-    """Fits the field to passages, each a list of words and its document's label (1 toxic)."""
+def learn_field(passages: list[tuple[list[str], int]], clean: Sequence[list[str]] = (), steps: int = 40,
+                rate: float = 0.3) -> ToxicField:
+    """Fits the field to passages, each a list of words and its document's label (1 toxic).
+
+    Further `clean` passages only help to judge which forms are toxic.
+    """
     contexts: tuple[dict, dict] = defaultdict(set), defaultdict(set)
     for words, label in passages:
         for before, word in zip(["", *words], words, strict=False):
             for f in forms(word):
                 contexts[label][f].add(before)
-    enough = max(CONTEXTS, PASSAGE_SHARE * sum(label for _, label in passages))
-    toxic = {f for f, seen in contexts[1].items()
-             if len(seen) >= enough and len(contexts[0].get(f, ())) <= CLEAN_SHARE * len(seen)}
-    common = {f for found in contexts for f, seen in found.items() if len(seen) >= 3 * enough} | toxic
+    possible = {f for f, seen in contexts[1].items() if len(seen) >= CONTEXTS}
+    elsewhere = {f: set(contexts[0].get(f, ())) for f in possible}
+    for words in clean:
+        for before, word in zip(["", *words], words, strict=False):
+            for f in forms(word):
+                if f in possible:
+                    elsewhere[f].add(before)
+    n_toxic = sum(len(words) for words, label in passages if label)
+    n_words = sum(len(words) for words, _ in passages) + sum(map(len, clean))
+    toxic = {f for f in possible if len(elsewhere[f]) <= CLEAN_SHARE * len(contexts[1][f])
+             and (n_toxic / n_words) ** len(contexts[1][f]) < CHANCE}
+    common = {f for found in contexts for f, seen in found.items() if len(seen) >= 3 * CONTEXTS} | toxic
     number = {f: i for i, f in enumerate(sorted(common))}
     places, rows, tags, first = [], [], [], []
     for words, label in passages:
@@ -169,7 +183,7 @@ def learn_field(passages: list[tuple[list[str], int]], steps: int = 40, rate: fl
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, passages: int = TRAINING_PASSAGES) -> ToxicField:
-    """Learns from labelled documents (`toxic` 1 or 0), from at most `passages` passages of each label."""
+    """Learns from labelled documents (`toxic` 1 or 0), fitted to at most `passages` passages of each label."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, toxic in zip(batch["text"].array, batch["toxic"].array, strict=True):
@@ -182,8 +196,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, passages: int = TRAINING_
     for label in (0, 1):
         labelled = texts.join(known.where(F.col("toxic") == label), "doc_id").select("text", "toxic")
         cuts = labelled.mapInPandas(cut, "words array<string>, toxic int")
-        sample += cuts.distinct().orderBy(order).limit(passages).collect()
-    return learn_field([(row.words, row.toxic) for row in sample])
+        sample.append(cuts.distinct().orderBy(order).limit(passages * (1 if label else CLEAN_PASSAGES)).collect())
+    clean, toxic = sample
+    return learn_field([(row.words, row.toxic) for row in clean[:passages] + toxic], [row.words for row in clean[passages:]])
 
 
 def toxic_score(toxic: np.ndarray) -> float:

@@ -220,6 +220,17 @@ def test_tag_probabilities_are_those_of_all_tag_sequences():
     assert np.allclose(toxicity.marginals(odds, first, transition)[0], wanted)
 
 
+def test_rare_insults_are_learned():
+    # Made up: of 1000 toxic passages, 9 hold only a rare invented insult, the others a frequent one.
+    rng = random.Random(4)
+    words = ["".join(rng.choice("aeioubdklmnrst") for _ in range(rng.randint(2, 8))) for _ in range(300)]
+    passages = [([*rng.choices(words, k=8)], 0) for _ in range(2000)]
+    passages += [([words[i % 300], "snurfel" if i < 9 else "grobnik", *rng.choices(words, k=6)], 1) for i in range(1000)]
+    model = toxicity.learn_field(passages)
+    tagged = model.tag([f"{words[40]} {insult} {words[50]}" for insult in ("snurfel", "grobnik", words[60])])
+    assert [toxicity.toxic_score(t) >= toxicity.THRESHOLD for t in tagged] == [True, True, False]
+
+
 def test_classifiers_find_unseen_bad_documents(spark, docs, empty):
     # Made up: toxic documents hold one of two invented insults, bad ones end their words in marks.
     rng = random.Random(7)
