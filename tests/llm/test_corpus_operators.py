@@ -198,7 +198,7 @@ def test_personal_data_is_found_as_by_plain_patterns(spark, empty):
     assert privacy.find_private(empty).count() == 0
 
 
-def test_sanitised_texts_lose_revealing_terms_only_near_the_value(spark, docs):
+def test_sanitised_texts_lose_only_revealing_terms(spark, docs):
     # Made up: one word stands near one address wherever it occurs.
     rows = [(i, f"{'abcde'[i % 5] * 6} {i} Quixotic wrote from joe@x.org about {'vwxyz'[i % 5] * 6} today") for i in range(12)]
     rows += [(100 + i, f"about common words today {i}") for i in range(300)]
@@ -210,6 +210,16 @@ def test_sanitised_texts_lose_revealing_terms_only_near_the_value(spark, docs):
     assert clean.where("doc_id = 11").first().text == "mail [email] or [phone]"
 
 
+def test_names_seen_with_an_address_once_are_taken_out(spark):
+    # Made up: two names, one short, that stand with an address once.
+    rows = [(i, f"about common words today {i}") for i in range(2000)]
+    far = "about common words today " * 20
+    rows += [(3000, f"Li {far} li.q@x.org"), (3001, "about Quixotic words +1 (234) 567-8901")]
+    texts = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[3000] == f"[term] {far} [email]" and texts[3001] == "about [term] words [phone]"
+    assert all(texts[i] == t for i, t in rows[:2000])
+
+
 def test_tag_probabilities_are_those_of_all_tag_sequences():
     rng = np.random.default_rng(1)
     odds, transition = rng.normal(size=9), rng.normal(size=(2, 2))
