@@ -210,14 +210,14 @@ def test_sanitised_texts_lose_only_revealing_terms(spark, docs):
     assert clean.where("doc_id = 11").first().text == "mail [email] or [phone]"
 
 
-def test_names_seen_with_an_address_once_are_taken_out(spark):
-    # Made up: two names, one short, that stand with an address once.
+def test_names_seen_with_an_address_once_are_taken_out_everywhere(spark):
+    # Made up: two names, one short, that stand with an address once; one also stands in a text without it.
     rows = [(i, f"about common words today {i}") for i in range(2000)]
     far = "about common words today " * 20
-    rows += [(3000, f"Li {far} li.q@x.org"), (3001, "about Quixotic words +1 (234) 567-8901")]
+    rows += [(3000, f"Li {far} li.q@x.org"), (3001, "about Quixotic words +1 (234) 567-8901"), (3002, "common words by QUIXOTIC")]
     texts = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert texts[3000] == f"[term] {far} [email]" and texts[3001] == "about [term] words [phone]"
-    assert all(texts[i] == t for i, t in rows[:2000])
+    assert texts[3002] == "common words by [term]" and all(texts[i] == t for i, t in rows[:2000])
 
 
 def test_tag_probabilities_are_those_of_all_tag_sequences():
