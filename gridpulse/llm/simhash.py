@@ -157,10 +157,15 @@ def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_of_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates of another one: of each component, the one with the smallest id stays.
+    """The documents without near duplicates of another one: one row of each component stays.
 
-    Of rows that share that id, one stays.  Rows with a null id are kept.
+    It is the one with the smallest id, a null id last; among rows that share
+    the id, their texts decide.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    unique = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return unique.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    found = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    ids = keyed.select("_row", "doc_id").distinct()
+    rows = found.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

@@ -168,6 +168,14 @@ def test_fingerprint_components_are_those_of_all_pairs(spark, docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_different_texts_stay_though_they_share_an_id(spark):
+    # Made up: two different texts under one id, and copies without an id.
+    rows = [(1, "the quick brown fox jumps over the lazy dog today"), (1, "nine large ships sailed north before winter came back"),
+            (None, "a letter about bread and butter on the kitchen table"), (None, "a letter about bread and butter on the kitchen table")]
+    kept = simhash.first_of_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted({text for _, text in rows})
+
+
 def _plain_spans(text: str) -> str:
     """Personal data by plain patterns, for texts short enough for them."""
     def luhn(digits):
