@@ -13,6 +13,7 @@ into equal blocks that are worked side by side.
 from __future__ import annotations
 
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -127,11 +128,11 @@ class ToxicField:
         return np.split(toxic, ends[:-1])
 
 
-def learn_field(passages: list[tuple[list[str], int]], clean: Sequence[list[str]] = (), steps: int = 40,
+def learn_field(passages: list[tuple[list[str], int]], clean: Sequence[str] = (), steps: int = 40,
                 rate: float = 0.3) -> ToxicField:
     """Fits the field to passages, each a list of words and its document's label (1 toxic).
 
-    Further `clean` passages only help to judge which forms are toxic.
+    Further `clean` passages, words with spaces between, only help to judge which forms are toxic.
     """
     contexts: tuple[dict, dict] = defaultdict(set), defaultdict(set)
     for words, label in passages:
@@ -140,13 +141,15 @@ def learn_field(passages: list[tuple[list[str], int]], clean: Sequence[list[str]
                 contexts[label][f].add(before)
     possible = {f for f, seen in contexts[1].items() if len(seen) >= CONTEXTS}
     elsewhere = {f: set(contexts[0].get(f, ())) for f in possible}
-    for words in clean:
+    n_toxic = sum(len(words) for words, label in passages if label)
+    n_words = sum(len(words) for words, _ in passages)
+    for passage in clean:
+        words = passage.split(" ")
+        n_words += len(words)
         for before, word in zip(["", *words], words, strict=False):
             for f in forms(word):
                 if f in possible:
                     elsewhere[f].add(before)
-    n_toxic = sum(len(words) for words, label in passages if label)
-    n_words = sum(len(words) for words, _ in passages) + sum(map(len, clean))
     toxic = {f for f in possible if len(elsewhere[f]) <= CLEAN_SHARE * len(contexts[1][f])
              and (n_toxic / n_words) ** len(contexts[1][f]) < CHANCE}
     common = {f for found in contexts for f, seen in found.items() if len(seen) >= 3 * CONTEXTS} | toxic
@@ -186,19 +189,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, passages: int = TRAINING_
     """Learns from labelled documents (`toxic` 1 or 0), fitted to at most `passages` passages of each label."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, toxic in zip(batch["text"].array, batch["toxic"].array, strict=True):
+            for text in batch["text"].array:
                 words = [w[:40] for w in WORD.findall(text)]
-                parts = [words[i:i + PASSAGE_WORDS] for i in range(0, len(words), PASSAGE_WORDS)]
-                yield pd.DataFrame({"words": parts, "toxic": toxic})
+                parts = [" ".join(words[i:i + PASSAGE_WORDS]) for i in range(0, len(words), PASSAGE_WORDS)]
+                yield pd.DataFrame({"words": parts})
 
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts, order, sample = docs.where("text is not null").select("doc_id", "text"), F.xxhash64("words"), []
     for label in (0, 1):
-        labelled = texts.join(known.where(F.col("toxic") == label), "doc_id").select("text", "toxic")
-        cuts = labelled.mapInPandas(cut, "words array<string>, toxic int")
-        sample.append(cuts.distinct().orderBy(order).limit(passages * (1 if label else CLEAN_PASSAGES)).collect())
+        labelled = texts.join(known.where(F.col("toxic") == label), "doc_id").select("text")
+        cuts = labelled.mapInPandas(cut, "words string")
+        found = cuts.distinct().orderBy(order).limit(passages * (1 if label else CLEAN_PASSAGES)).collect()
+        sample.append([row.words for row in found])
     clean, toxic = sample
-    return learn_field([(row.words, row.toxic) for row in clean[:passages] + toxic], [row.words for row in clean[passages:]])
+    # Each different word is held once.
+    fitted = [([sys.intern(w) for w in words.split(" ")], label) for label, own in enumerate((clean[:passages], toxic)) for words in own]
+    return learn_field(fitted, clean[passages:])
 
 
 def toxic_score(toxic: np.ndarray) -> float:
