@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +48,15 @@ def kept_rows(docs: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]) ->
             yield batch.filter(pa.array(keep(batch)))
 
     return docs.mapInArrow(rows, docs.schema)
+
+
+def char_slices(texts: pd.Series, size: int = 2_000_000) -> Iterator[slice]:
+    """Neighbouring texts of about `size` characters together, so that memory doesn't grow with their lengths."""
+    start = held = 0
+    for at, text in enumerate(texts.array):
+        held += len(text)
+        if held >= size:
+            yield slice(start, at + 1)
+            start, held = at + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))
