@@ -47,3 +47,22 @@ def referrer_host(referrer: Column) -> Column:
     """
     pieces = split_tokens(F.replace(referrer, F.lit("//"), F.lit("/")), "/")
     return F.when(referrer == "-", F.lit("")).otherwise(field(pieces, 1))
+
+
+#: Parameters that search pages carry their search text in.
+SEARCH_PARAMETERS = ("q", "wd")
+
+
+def search_text(address: Column, parameters: tuple[str, ...] = SEARCH_PARAMETERS) -> Column:
+    """What was searched for, from the address of a result page; null without any, or with broken codes.
+
+    The first of the named parameters in the address counts.  A plus sign is a
+    space and `%XX` a byte of UTF-8; all else stays as it is.
+    """
+    query = F.regexp_extract(address, r"^[^?]*[?]([^#]*)", 1)
+    coded = F.regexp_extract(query, f"(?s)(?:^|&)(?:{'|'.join(parameters)})=([^&]*)", 1)
+    text = F.try_url_decode(F.when(~coded.rlike("%(?![0-9A-Fa-f]{2})"), coded))
+    # Bytes that are no UTF-8 come out as the replacement character; it may also have been meant.
+    unknown = "\N{REPLACEMENT CHARACTER}"
+    meant = F.regexp_count(coded, F.lit(f"(?i)%EF%BF%BD|{unknown}"))
+    return F.when((text != "") & (F.regexp_count(text, F.lit(unknown)) == meant), text)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.coefficient import FIXED_POINT_SCALE, to_coefficient, to_fixed_point
 from gridpulse.functions.times import elapsed_seconds
-from gridpulse.functions.web import referrer_host
+from gridpulse.functions.web import referrer_host, search_text
 from gridpulse.session import work_dir
 
 
@@ -41,6 +41,25 @@ def daily_distinct_course_clicks(course_clicks: DataFrame) -> DataFrame:
     )
 
 
+def course_search_terms(course_clicks: DataFrame) -> DataFrame:
+    """course_id, search_text, click_count: what people searched for before they clicked on a course."""
+    searched = course_clicks.select("course_id", search_text(F.col("referrer")).alias("search_text"))
+    return _count(searched.where(F.col("search_text").isNotNull()), [F.col("course_id"), F.col("search_text")], "click_count")
+
+
+def click_day_completeness(course_clicks: DataFrame) -> DataFrame:
+    """day, days_late, click_count, total_so_far, share_so_far: how much of a day's clicks had arrived so many days later.
+
+    Only the counts per day and delay are put in order, at most one row for each pair of dates.
+    """
+    day = F.to_date("ts")
+    counts = _count(course_clicks, [day.alias("day"), F.date_diff(F.to_date("arrival_ts"), day).alias("days_late")], "click_count")
+    by_day = Window.partitionBy("day")
+    so_far = F.sum("click_count").over(by_day.orderBy("days_late").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counts.select("day", "days_late", "click_count", so_far.alias("total_so_far"),
+                         (so_far / F.sum("click_count").over(by_day)).alias("share_so_far"))
+
+
 def daily_referrer_clicks(referred: DataFrame) -> DataFrame:
     """day, referrer_host, click_count (the course is not part of the key)."""
     return _count(referred, [F.to_date("ts").alias("day"), F.col("referrer_host")], "click_count")

@@ -13,6 +13,7 @@ from gridpulse.functions.coefficient import to_coefficient
 from gridpulse.functions.times import period_prefix
 from gridpulse.operators import aggregates as agg
 from gridpulse.operators import archive as ar
+from gridpulse.operators import audiences
 from gridpulse.operators import clicks as ck
 from gridpulse.operators import interruptions as ir
 from gridpulse.operators import outages as og
@@ -88,6 +89,27 @@ def visitor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits(ck.parse_clicks(tb.click_messages(spark, base_dir)))
 
 
+def related_courses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every course, the ten other courses that most of its visitors also viewed."""
+    return audiences.related_courses(ck.course_clicks(ck.parse_clicks(tb.click_messages(spark, base_dir))))
+
+
+def referrer_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every two referring hosts, the visitors who reached courses through both."""
+    clicks = ck.course_clicks(ck.parse_clicks(tb.click_messages(spark, base_dir)))
+    return audiences.audience_overlap(ck.referred_clicks(clicks))
+
+
+def course_search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What people searched for before they clicked on a course."""
+    return agg.course_search_terms(ck.course_clicks(ck.parse_clicks(tb.click_messages(spark, base_dir))))
+
+
+def click_day_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How complete each day's course clicks are after so many days."""
+    return agg.click_day_completeness(ck.course_clicks(ck.parse_clicks(tb.click_messages(spark, base_dir))))
+
+
 # ---- messages ---------------------------------------------------------------------
 
 

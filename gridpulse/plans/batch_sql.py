@@ -549,3 +549,33 @@ SELECT day, household_id, CAST(sum(sign(units) * ((abs(units) * 5) // 576)) AS B
        CAST(sum(sign(units) * ((abs(units) * 5) // 576)) AS BIGINT) / 10000.0 AS coefficient
 FROM per_batch GROUP BY ALL
 """)
+
+_AUDIENCES_CTE = """,
+seen AS (SELECT DISTINCT ip, course_id FROM course_clicks),
+arrived AS (SELECT DISTINCT ip, referrer_host FROM referred)
+"""
+
+RELATED_COURSES_SQL = _with(CLICK_LINES_CTE + _AUDIENCES_CTE, """
+SELECT course_id, CAST(course_rank AS INTEGER) AS course_rank, related_course_id, shared_visitors
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY shared_visitors DESC, related_course_id) AS course_rank
+  FROM (SELECT a.course_id, b.course_id AS related_course_id, count(*) AS shared_visitors
+        FROM seen a JOIN seen b ON a.ip = b.ip AND a.course_id <> b.course_id GROUP BY ALL)
+) WHERE course_rank <= 10
+""")
+
+REFERRER_AUDIENCE_OVERLAP_SQL = _with(CLICK_LINES_CTE + _AUDIENCES_CTE, """
+SELECT a.referrer_host, b.referrer_host AS other_host,
+       any_value(v.visitor_count) AS visitor_count, count(*) AS shared_visitors
+FROM arrived a JOIN arrived b ON a.ip = b.ip
+JOIN (SELECT referrer_host, count(*) AS visitor_count FROM arrived GROUP BY ALL) v ON v.referrer_host = a.referrer_host
+GROUP BY 1, 2
+""")
+
+CLICK_DAY_COMPLETENESS_SQL = _with(CLICK_LINES_CTE, """
+SELECT day, days_late, click_count, CAST(sum(click_count) OVER upto AS BIGINT) AS total_so_far,
+       sum(click_count) OVER upto / sum(click_count) OVER (PARTITION BY day) AS share_so_far
+FROM (SELECT CAST(ts AS DATE) AS day, CAST(date_diff('day', CAST(ts AS DATE), CAST(arrival_ts AS DATE)) AS INTEGER) AS days_late,
+             count(*) AS click_count FROM course_clicks GROUP BY ALL)
+WINDOW upto AS (PARTITION BY day ORDER BY days_late ROWS UNBOUNDED PRECEDING)
+""")

@@ -15,8 +15,12 @@ from gridpulse.operators.aggregates import first_offsets
 from gridpulse.session import work_dir
 from gridpulse.sinks.counters import CounterSpec, CounterStore
 from gridpulse.sources import tables as tb
-from gridpulse.sources.landing import land_in_rounds, land_messages, landing_stream, offset_window, table_stream
-from gridpulse.streaming import jobs
+from gridpulse.sources.groups import ExportGroup
+from gridpulse.sources.landing import (
+    land_in_rounds, land_messages, landing_stream, offset_window, table_stream, tables_stream,
+)
+from gridpulse.streaming import jobs, merging
+from gridpulse.streaming.click_log import click_log, start_click_log
 
 # The capped rate of the outage stream: 100 messages per second and partition,
 # so at most one minute of that per partition in a 60-second micro-batch.
@@ -142,20 +146,16 @@ def stream_rate_limited_outages(spark: SparkSession, base_dir: str,
                                 window_seconds: int = RATE_WINDOW_SECONDS) -> DataFrame:
     """Yearly household counts from a stream read at most `rate x window` messages per partition per batch.
 
-    The export lands in rounds of at most that many offsets per partition,
-    one file per round in offset order, and each micro-batch takes one file:
-    every batch holds at most the cap of each partition, and each partition
-    is read in offset order (`land_in_rounds`).
+    The export lands in rounds of at most that many offsets per partition, and
+    each round is drained before the next one lands (`land_in_rounds`).
     """
-    cap = rate_per_partition * window_seconds
-    messages = tb.outage_messages(spark, base_dir)
     root = work_dir(spark, "rate-limited")
     landing = f"{root}/_landing"
-    land_in_rounds(messages, landing, cap, f"{root}/_rounds")
-    store = jobs.outage_store(spark, root)
-    stream = landing_stream(spark, landing, tb.OUTAGE_TOPICS, max_files_per_trigger=1)
-    jobs.run_to_end(jobs.start_outage_counters(stream, store, jobs.DRAIN))
-    return jobs.household_year_totals(store)
+    store = jobs.outage_store(spark, root, counters=(jobs.HOUSEHOLD_YEAR,))
+    for _ in land_in_rounds(tb.outage_messages(spark, base_dir), landing, rate_per_partition * window_seconds, f"{root}/_rounds"):
+        stream = landing_stream(spark, landing, tb.OUTAGE_TOPICS)
+        jobs.run_to_end(jobs.start_outage_counters(stream, store, jobs.DRAIN))
+    return jobs.household_year_totals(store.create())
 
 
 def outage_stream_drain_resume(spark: SparkSession, base_dir: str, stages: int = 2) -> DataFrame:
@@ -196,6 +196,41 @@ def click_stream_resume(spark: SparkSession, base_dir: str, stages: int = 2) ->
     return jobs.course_totals(store)
 
 
+# ---- results that merge -----------------------------------------------------------------
+
+
+def stream_course_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct visitors per course, by day and over the whole log."""
+    table = merging.visitor_table(spark, work_dir(spark, "course-visitors"))
+    stream = table_stream(spark, base_dir, "click_messages", tb.CLICK_TOPICS)
+    jobs.run_to_end(merging.start_course_visitors(stream, table, jobs.DRAIN))
+    return merging.course_visitors(table)
+
+
+def stream_outage_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of outages and their typical and extreme lengths, per region and year."""
+    table = merging.length_table(spark, work_dir(spark, "outage-lengths"))
+    stream = table_stream(spark, base_dir, "outage_messages", tb.OUTAGE_TOPICS)
+    jobs.run_to_end(merging.start_outage_lengths(stream, table, jobs.DRAIN))
+    return merging.outage_length_quantiles(table)
+
+
+def stream_household_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and how long each household was without power, by year."""
+    table = merging.interruption_table(spark, work_dir(spark, "reliability"))
+    stream = table_stream(spark, base_dir, "outage_messages", tb.OUTAGE_TOPICS)
+    jobs.run_to_end(merging.start_interruptions(stream, table, jobs.DRAIN))
+    return merging.household_reliability(table)
+
+
+def stream_click_log_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed click log of both exports, every different line once."""
+    root = work_dir(spark, "click-log")
+    stream = tables_stream(spark, base_dir, ("click_messages", "click_messages_later"), tb.CLICK_TOPICS)
+    jobs.run_to_end(start_click_log(stream, root, jobs.DRAIN))
+    return click_log(spark, root)
+
+
 # ---- message sources ------------------------------------------------------------------
 
 
@@ -219,3 +254,13 @@ def kafka_source_earliest(spark: SparkSession, base_dir: str,
     )
     jobs.run_to_end(query)
     return spark.read.schema(lines.schema).parquet(out)
+
+
+def kafka_source_resume(spark: SparkSession, base_dir: str, group: str = "course-reports",
+                        topics: str | None = None) -> DataFrame:
+    """What a group reads that subscribed when the first click export was all there was, and then got the later one."""
+    names = None if topics is None else tb.parse_topic_list(topics)
+    root = work_dir(spark, "groups")
+    for export in ("click_messages", "click_messages_later"):
+        ExportGroup(spark, root, group).read(tb.read_table(spark, base_dir, export), names)
+    return ExportGroup(spark, root, group).lines()

@@ -1,54 +1,31 @@
 """Durable counter tables built from per-batch deltas.
 
 The service keeps running totals (clicks per day and course, outages per year
-and household, ...).  A streaming job adds to them once per micro-batch.
-Micro-batches run at least once: a batch that dies after writing can run
-again with the same id.  So totals are not updated in place; instead:
-
-* each batch writes the deltas of all its tables in one write to a fresh
-  folder `deltas/batch_id=<n>/attempt=<a>`, partitioned by `counter` (a new
-  attempt id per run), so a batch costs one job however many tables it feeds,
-* after the batch is written, one commit row `(batch_id, attempt)` is
-  appended to `<root>/_commits`,
-* readers take, per batch, the latest committed attempt and read only the
-  folders of those attempts, so a half-written batch contributes nothing, a
-  batch written twice counts once, and superseded folders are never listed.
-
-All tables share one dataset; a table is its `counter` partition, and each
-row carries the columns of every table of the store (null where they do not
-apply), so a reader of one table prunes the other partitions and columns.
-Totals are a `groupBy(keys).sum(delta)` over the committed deltas, planned
-as a partial and a final aggregate; `all_totals` reads every table in one
-scan and one shuffle.  Compaction replaces the deltas of batches up to some
-id with one consolidated snapshot, committed the same way; it never touches
-later batches and can run while the stream writes.
-
-The stream checkpoint lives in `<root>/_checkpoint`, next to the tables it
-feeds: batch ids restart with a new checkpoint, so the two must never be
-separated.  Nothing here deletes files; superseded attempts and compacted
-deltas stay on disk until a retention job removes them.
+and household, ...).  A streaming job adds to them once per micro-batch, as a
+committed batch (see `gridpulse.sinks.commits`): a half-written batch
+contributes nothing, and a batch written twice counts once.
+
+A batch writes the deltas of all its tables in one job, partitioned by
+`counter`, however many tables it feeds.  All tables share one dataset; a table
+is its `counter` partition, and each row carries the columns of every table of
+the store (null where they do not apply), so a reader of one table prunes the
+other partitions and columns.  Totals are a `groupBy(keys).sum(delta)` over the
+committed deltas, planned as a partial and a final aggregate; `all_totals`
+reads every table in one scan and one shuffle.  Compaction replaces the deltas
+of batches up to some id with one snapshot; it never touches later batches and
+can run while the stream writes.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-    ]
-)
-BATCH = "batch"
-COMPACTION = "compaction"
+from gridpulse.sinks.commits import COMPACTION, CommittedBatches, new_attempt
 
 
 @dataclass(frozen=True)
@@ -70,10 +47,6 @@ class CounterSpec:
         return T.StructType(fields)
 
 
-def new_attempt(prefix: str = "a") -> str:
-    return f"{prefix}{uuid.uuid4().hex}"
-
-
 def _shared_columns(specs: Sequence[CounterSpec]) -> dict[str, T.DataType]:
     """Every key and measure column of the store, in first-seen order; one type per name."""
     columns: dict[str, T.DataType] = {}
@@ -84,12 +57,11 @@ def _shared_columns(specs: Sequence[CounterSpec]) -> dict[str, T.DataType]:
     return columns
 
 
-class CounterStore:
+class CounterStore(CommittedBatches):
     """Counter tables, their commit log and the feeding stream's checkpoint under one root."""
 
     def __init__(self, spark: SparkSession, root: str, specs: Sequence[CounterSpec]):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root)
         self.specs = {s.name: s for s in specs}
         self.columns = _shared_columns(list(self.specs.values()))
         self.measures = list(dict.fromkeys(s.measure for s in self.specs.values()))
@@ -99,21 +71,6 @@ class CounterStore:
             raise ValueError(f"columns used as key and as measure: {sorted(both)}")
 
     # -- layout -------------------------------------------------------------------
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-    @property
-    def commit_log(self) -> str:
-        return f"{self.root}/_commits"
-
-    @property
-    def delta_root(self) -> str:
-        return f"{self.root}/deltas"
-
-    def batch_path(self, batch_id: int, attempt: str) -> str:
-        return f"{self.delta_root}/batch_id={int(batch_id)}/attempt={attempt}"
-
     @property
     def stored_schema(self) -> T.StructType:
         fields = [T.StructField(c, t) for c, t in self.columns.items()]
@@ -126,7 +83,7 @@ class CounterStore:
 
     def create(self) -> CounterStore:
         """Creates the empty commit log and delta dataset; safe to call again."""
-        self._commit_rows(self.spark.range(0), -1, "", BATCH).write.mode("append").parquet(self.commit_log)
+        super().create()
         # A partitioned write of no rows makes the folder and no data files.
         empty = self.spark.range(0).select(
             *[F.lit(None).cast(t).alias(c) for c, t in self.columns.items()], F.lit("").alias("counter")
@@ -165,79 +122,9 @@ class CounterStore:
             f"{self.batch_path(batch_id, attempt)}/counter={name}"
         )
 
-    def _commit_rows(self, rows: DataFrame, batch_id: int, attempt: str, kind: str) -> DataFrame:
-        """Commit rows stamped in UTC, so no daylight-saving or session zone change reorders them."""
-        zone = self.spark.conf.get("spark.sql.session.timeZone")
-        return rows.select(
-            F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
-            F.lit(attempt).alias("attempt"),
-            F.lit(kind).alias("kind"),
-            F.convert_timezone(F.lit(zone), F.lit("UTC"), F.localtimestamp()).alias("committed_at"),
-        )
-
-    def commit(self, batch_id: int, attempt: str, kind: str = BATCH) -> None:
-        """Publishes a written batch (or compaction) to readers.
-
-        The row is built in the JVM (no Python rows to ship), one file per commit.
-        """
-        self._commit_rows(self.spark.range(1), batch_id, attempt, kind).write.mode("append").parquet(
-            self.commit_log
-        )
-
     # -- reading ------------------------------------------------------------------
-    def commits(self) -> DataFrame:
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
-
-    def compacted_through(self) -> int | None:
-        """Highest batch id folded into a committed compaction, if any."""
-        row = self.commits().where(F.col("kind") == COMPACTION).agg(F.max("batch_id")).first()
-        return None if row is None else row[0]
-
-    def _latest_attempts(self) -> DataFrame:
-        w = Window.partitionBy("kind", "batch_id").orderBy(
-            F.col("committed_at").desc(), F.col("attempt").desc()
-        )
-        return (
-            self.commits()
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .select("kind", "batch_id", "attempt")
-        )
-
-    def valid_attempts(self, through: int | None = None) -> DataFrame:
-        """`(batch_id, attempt)` pairs that readers count.
-
-        The latest compaction snapshot plus, for every later batch, its latest
-        committed attempt.  With `through`, only batches up to that id.
-        """
-        latest = self._latest_attempts()
-        compacted = self.compacted_through()
-        if compacted is None:
-            chosen = latest.where(F.col("kind") == BATCH)
-        else:
-            chosen = latest.where(
-                ((F.col("kind") == COMPACTION) & (F.col("batch_id") == compacted))
-                | ((F.col("kind") == BATCH) & (F.col("batch_id") > compacted))
-            )
-        if through is not None:
-            chosen = chosen.where(F.col("batch_id") <= through)
-        return chosen.select("batch_id", "attempt")
-
     def _committed(self, names: Sequence[str], through: int | None = None) -> DataFrame:
-        """Rows of the valid attempts only, read from their own folders.
-
-        Only those folders are listed, never superseded attempts or batches
-        folded into a snapshot, so a read costs the same after a year of
-        micro-batches as after a day when the stream compacts.  The folder
-        list is one (batch_id, attempt) pair per batch since the last
-        compaction; no data passes through the driver.
-        """
-        chosen = self.valid_attempts(through).collect()
-        if not chosen:
-            return self.spark.createDataFrame([], self.stored_schema)
-        paths = [self.batch_path(r["batch_id"], r["attempt"]) for r in chosen]
-        stored = self.spark.read.schema(self.stored_schema).option("basePath", self.delta_root).parquet(*paths)
-        return stored.where(F.col("counter").isin(list(names)))
+        return self.read_committed(self.stored_schema, through).where(F.col("counter").isin(list(names)))
 
     def deltas(self, name: str, through: int | None = None) -> DataFrame:
         """Committed deltas of one table, with their batch_id."""
@@ -271,27 +158,6 @@ class CounterStore:
         return self._summed(list(self.specs)).select("counter", *self.columns)
 
     # -- compaction ---------------------------------------------------------------
-    def _contiguous_through(self, through: int) -> int | None:
-        """Largest id <= `through` such that every batch after the last compaction up to it is committed.
-
-        The first missing id is found with an anti-join of the committed ids
-        against themselves shifted by one; only that one number reaches the
-        driver, however many batches there are.
-        """
-        start = self.compacted_through()
-        lower = -1 if start is None else start
-        ids = (
-            self.commits()
-            .where((F.col("kind") == BATCH) & (F.col("batch_id") > lower) & (F.col("batch_id") <= through))
-            .select("batch_id")
-            .distinct()
-        )
-        if ids.where(F.col("batch_id") == lower + 1).limit(1).count() == 0:
-            return None
-        following = ids.select((F.col("batch_id") + 1).alias("batch_id"))
-        first_missing = following.join(ids, "batch_id", "left_anti").agg(F.min("batch_id")).first()[0]
-        return min(first_missing - 1, through)
-
     def compact(self, through: int) -> int | None:
         """Folds committed deltas up to `through` into one snapshot of every table.
 
@@ -300,7 +166,7 @@ class CounterStore:
         could be compacted.  Totals are unchanged.  All tables are folded by
         one aggregate and written by one job.
         """
-        upto = self._contiguous_through(through)
+        upto = self.contiguous_through(through)
         if upto is None:
             return None
         attempt = new_attempt("c")

@@ -10,7 +10,7 @@ continues with the files it has not yet committed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,11 @@ def landing_stream(spark: SparkSession, path: str, topics: Iterable[str] | None
     return subscribed(reader.parquet(path), topics)
 
 
+def tables_stream(spark: SparkSession, base_dir: str, names: Iterable[str], topics: Iterable[str] | None = None) -> DataFrame:
+    """Several message tables read as one stream."""
+    return landing_stream(spark, table_path(base_dir, "{" + ",".join(names) + "}"), topics)
+
+
 def table_stream(spark: SparkSession, base_dir: str, name: str, topics: Iterable[str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A message table read as a stream, straight from its file or folder of files."""
@@ -85,20 +90,17 @@ def offset_window(messages: DataFrame, lower: float, upper: float) -> DataFrame:
     )
 
 
-def land_in_rounds(messages: DataFrame, path: str, cap: int, staging: str) -> int:
-    """Lands messages as one file per round, the rounds in order; returns the number of rounds.
+def land_in_rounds(messages: DataFrame, path: str, cap: int, staging: str) -> Iterator[int]:
+    """Lands messages round by round; yields each round's number once its files are there.
 
     Round r holds the offsets `[first + r * cap, first + (r + 1) * cap)` of
     every partition, `first` being the partition's oldest offset.  A stream
-    taking one file per trigger then reads at most `cap` messages of any
-    partition per micro-batch, and each partition in offset order: the rounds
-    are written one after another, the file source takes the oldest file
-    first, and a file is sorted by partition and offset.  A round holds at
-    most `cap` messages per partition, so one task writing it is bounded.
-
-    The rows are staged once under `staging`, partitioned by round, and each
-    round is then copied into `path`, so the input is read once however many
-    rounds there are.
+    that is drained after each round reads at most `cap` messages of any
+    partition at once, and each partition in offset order.
+
+    The rows are staged once under `staging`, partitioned by round, so the
+    input is read once however many rounds there are.  A round is written by
+    as many tasks as there are topic partitions to deal out.
     """
     spark = messages.sparkSession
     first = messages.groupBy("topic", "kafka_partition").agg(F.min("kafka_offset").alias("_first"))
@@ -108,18 +110,10 @@ def land_in_rounds(messages: DataFrame, path: str, cap: int, staging: str) -> in
         F.floor((F.col("kafka_offset") - F.col("_first")) / int(cap)).cast("int").alias("_round"),
     )
     numbered.write.mode("errorifexists").partitionBy("_round").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(numbered.schema).parquet(staging)
     last = staged.agg(F.max("_round")).first()[0]
-    if last is None:
-        return 0
-    order = ["topic", "kafka_partition", "kafka_offset"]
-    for r in range(last + 1):
-        (
-            staged.where(F.col("_round") == r)
-            .select(*MESSAGE_COLUMNS)
-            .coalesce(1)
-            .sortWithinPartitions(*order)
-            .write.mode("append")
-            .parquet(path)
-        )
-    return last + 1
+    for r in range(0 if last is None else last + 1):
+        own = staged.where(F.col("_round") == r).select(*MESSAGE_COLUMNS)
+        own.repartition("topic", "kafka_partition").sortWithinPartitions("topic", "kafka_partition", "kafka_offset").write.mode(
+            "append").parquet(path)
+        yield r

@@ -26,7 +26,8 @@ from gridpulse.functions.coefficient import to_coefficient, to_fixed_point
 from gridpulse.operators import aggregates as agg
 from gridpulse.operators import clicks as ck
 from gridpulse.operators import outages as og
-from gridpulse.sinks.counters import CounterSpec, CounterStore, new_attempt
+from gridpulse.sinks.commits import CommittedBatches, new_attempt
+from gridpulse.sinks.counters import CounterSpec, CounterStore
 
 DEFAULT_TRIGGER = "60 seconds"
 #: Every so many batches, earlier deltas are folded into one snapshot.
@@ -84,9 +85,10 @@ def outage_store(spark: SparkSession, root: str, legacy: bool = False,
     return CounterStore(spark, root, counters or (OUTAGE_COUNTERS_LEGACY if legacy else OUTAGE_COUNTERS))
 
 
-def _run(stream: DataFrame, store: CounterStore, body: Callable[[DataFrame, int, str], None],
-         trigger: Trigger, before_commit: BatchHook | None, query_name: str | None,
-         after_commit: BatchHook | None = None, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+def run_batches(stream: DataFrame, store: CommittedBatches, body: Callable[[DataFrame, int, str], None],
+                trigger: Trigger, before_commit: BatchHook | None = None, query_name: str | None = None,
+                after_commit: BatchHook | None = None, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Feeds a stream to a store of committed batches; `body` writes one batch under a given attempt."""
     def process(batch: DataFrame, batch_id: int) -> None:
         attempt = new_attempt()
         body(batch, batch_id, attempt)
@@ -143,7 +145,7 @@ def start_click_counters(stream: DataFrame, store: CounterStore, trigger: Trigge
     def body(batch: DataFrame, batch_id: int, attempt: str) -> None:
         click_counter_batch(store, batch, batch_id, attempt, counters)
 
-    return _run(stream, store, body, trigger, before_commit, query_name, after_commit, compact_every)
+    return run_batches(stream, store, body, trigger, before_commit, query_name, after_commit, compact_every)
 
 
 def outage_counter_batch(store: CounterStore, batch: DataFrame, batch_id: int, attempt: str,
@@ -180,7 +182,7 @@ def start_outage_counters(stream: DataFrame, store: CounterStore, trigger: Trigg
     def body(batch: DataFrame, batch_id: int, attempt: str) -> None:
         outage_counter_batch(store, batch, batch_id, attempt, legacy, first_offsets)
 
-    return _run(stream, store, body, trigger, before_commit, query_name, after_commit, compact_every)
+    return run_batches(stream, store, body, trigger, before_commit, query_name, after_commit, compact_every)
 
 
 def run_to_end(query: StreamingQuery) -> None:

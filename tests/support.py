@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("click_messages", "outage_messages", "outage_archive")
+TABLES = ("click_messages", "click_messages_later", "outage_messages", "outage_archive")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

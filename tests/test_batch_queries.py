@@ -58,6 +58,9 @@ CASES = {
     "household_interruptions": batch_sql.HOUSEHOLD_INTERRUPTIONS_SQL,
     "region_outage_load": batch_sql.REGION_OUTAGE_LOAD_SQL,
     "fixed_point_loss": batch_sql.FIXED_POINT_LOSS_SQL,
+    "related_courses": batch_sql.RELATED_COURSES_SQL,
+    "referrer_audience_overlap": batch_sql.REFERRER_AUDIENCE_OVERLAP_SQL,
+    "click_day_completeness": batch_sql.CLICK_DAY_COMPLETENESS_SQL,
 }
 
 

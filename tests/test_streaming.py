@@ -310,7 +310,6 @@ def test_rounds_cap_every_partition_and_keep_offset_order(spark):
         for p, n in sizes.items()
     ]
     messages = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    assert land_in_rounds(messages, landing, 5, f"{root}/_rounds") == 5
     seen = []
 
     def record(batch, batch_id):
@@ -319,10 +318,14 @@ def test_rounds_cap_every_partition_and_keep_offset_order(spark):
                         F.count(F.lit(1)).alias("n"), F.min("kafka_offset").alias("lo"),
                         F.max("kafka_offset").alias("hi")).collect())
 
-    stream = landing_stream(spark, landing, CLICK_TOPICS, max_files_per_trigger=1)
-    q = stream.writeStream.foreachBatch(record).option("checkpointLocation", f"{root}/_checkpoint").trigger(
-        availableNow=True).start()
-    jobs.run_to_end(q)
+    rounds = 0
+    for _ in land_in_rounds(messages, landing, 5, f"{root}/_rounds"):
+        rounds += 1
+        stream = landing_stream(spark, landing, CLICK_TOPICS)
+        q = stream.writeStream.foreachBatch(record).option("checkpointLocation", f"{root}/_checkpoint").trigger(
+            availableNow=True).start()
+        jobs.run_to_end(q)
+    assert rounds == 5
     assert max(n for _, _, n, _, _ in seen) <= 5
     for p, n in sizes.items():
         ranges = sorted((b, lo, hi) for b, part, _, lo, hi in seen if part == p)
