@@ -17,6 +17,9 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,13 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.quality import in_fold
-from gridpulse.llm.shared import kept_rows, read
+from gridpulse.llm.shared import char_slices, kept_rows, read
 
 WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
 #: Training passages of each label, at most, and words in each.
 TRAINING_PASSAGES = 1500
 PASSAGE_WORDS = 150
+#: Passages taken from one document at most, clean or toxic: an insult may stand in any passage of a toxic one.
+PASSAGES_A_TEXT = (4, 16)
 #: Clean passages, for each of these, in which the contexts of forms are counted: they tell rare insults from rare words.
 CLEAN_PASSAGES = 4
 #: A form is toxic if toxic documents have it in so many different contexts, clean ones in at most this share of as many,
@@ -41,11 +46,17 @@ CONTEXTS, CLEAN_SHARE, CHANCE = 4, 0.02, 1e-4
 SPAN_PROBABILITY = 0.3
 THRESHOLD = 0.3
 REMEMBERED = 400_000
+LONGEST = 40
+
+
+def spelled(word: str) -> str:
+    """The word itself; a very long one as its first letters and a digest of all, so that it takes little room."""
+    return word if len(word) <= LONGEST else word[:PREFIXES[-1]] + blake2b(word.lower().encode(), digest_size=16).hexdigest()
 
 
 def forms(word: str) -> list[str]:
     """What the field sees of a word: the word and its first letters, in lower case."""
-    word = word[:40].lower()
+    word = word.lower()
     return ["=" + word, *(word[:n] for n in PREFIXES if len(word) > n)]
 
 
@@ -107,8 +118,7 @@ class ToxicField:
         odds = self.bias + sum(self.weights.get(f, 0.0) for f in forms(word))
         if len(self._known) >= REMEMBERED:
             self._known.clear()
-        if len(word) <= 40:
-            self._known[word] = odds
+        self._known[word] = odds
         return odds
 
     def tag(self, texts: list[str]) -> list[np.ndarray]:
@@ -116,6 +126,8 @@ class ToxicField:
         found, sizes = [], []
         for text in texts:
             words = WORD.findall(text)
+            if max(map(len, words), default=0) > LONGEST:
+                words = list(map(spelled, words))
             odds = list(map(self._known.get, words))
             for i in [i for i, known in enumerate(odds) if known is None]:
                 odds[i] = self._emission(words[i])
@@ -185,23 +197,34 @@ def learn_field(passages: list[tuple[list[str], int]], clean: Sequence[str] = ()
     return ToxicField(weights, float(table[-5]), table[-4:].reshape(2, 2))
 
 
+def _passages(text: str, most: int) -> list[str]:
+    """Some passages of a text, words with spaces between: those with the smallest checksums."""
+    words = [spelled(w) for w in WORD.findall(text)]
+    parts = [" ".join(words[i:i + PASSAGE_WORDS]) for i in range(0, len(words), PASSAGE_WORDS)]
+    return sorted(parts, key=lambda p: (crc32(p.encode()), p))[:most]
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, passages: int = TRAINING_PASSAGES) -> ToxicField:
-    """Learns from labelled documents (`toxic` 1 or 0), fitted to at most `passages` passages of each label."""
+    """Learns from labelled documents (`toxic` 1 or 0), fitted to at most `passages` passages of each label.
+
+    The documents are chosen by a hash of their id, as many of each label as
+    passages are wanted, before any text is read.  Texts are not shuffled, and
+    what reaches the driver is bounded by `passages`.
+    """
+    wanted = (passages * CLEAN_PASSAGES, passages)
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    chosen = reduce(DataFrame.unionAll, [known.where(F.col("toxic") == label).orderBy(*order).limit(n) for label, n in enumerate(wanted)])
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"].array:
-                words = [w[:40] for w in WORD.findall(text)]
-                parts = [" ".join(words[i:i + PASSAGE_WORDS]) for i in range(0, len(words), PASSAGE_WORDS)]
-                yield pd.DataFrame({"words": parts})
+            for text, label in zip(batch["text"].array, batch["toxic"].array, strict=True):
+                yield pd.DataFrame({"passage": _passages(text, PASSAGES_A_TEXT[label])}).assign(toxic=label)
 
-    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts, order, sample = docs.where("text is not null").select("doc_id", "text"), F.xxhash64("words"), []
-    for label in (0, 1):
-        labelled = texts.join(known.where(F.col("toxic") == label), "doc_id").select("text")
-        cuts = labelled.mapInPandas(cut, "words string")
-        found = cuts.distinct().orderBy(order).limit(passages * (1 if label else CLEAN_PASSAGES)).collect()
-        sample.append([row.words for row in found])
-    clean, toxic = sample
+    texts = docs.where("text is not null").join(F.broadcast(chosen), "doc_id")  # `passages` bounds the broadcast side
+    found = texts.select("text", "toxic").mapInPandas(cut, "passage string, toxic int").collect()
+    clean, toxic = (sorted({r.passage for r in found if r.toxic == label}, key=lambda p: (crc32(p.encode()), p))[:n]
+                    for label, n in enumerate(wanted))
     # Each different word is held once.
     fitted = [([sys.intern(w) for w in words.split(" ")], label) for label, own in enumerate((clean[:passages], toxic)) for words in own]
     return learn_field(fitted, clean[passages:])
@@ -221,8 +244,8 @@ def tag_toxicity(docs: DataFrame, model: ToxicField) -> DataFrame:
     """
     def tag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                own = batch.iloc[at:at + 1000]
+            for rows in char_slices(batch["text"]):
+                own = batch.iloc[rows]
                 texts = own["text"].tolist()
                 scores, spans = [], []
                 for text, toxic in zip(texts, model.tag(texts), strict=True):
@@ -240,8 +263,8 @@ def tag_toxicity(docs: DataFrame, model: ToxicField) -> DataFrame:
 def without_toxic(docs: DataFrame, model: ToxicField) -> DataFrame:
     """The documents whose score stays below `THRESHOLD`, null and empty texts among them."""
     def keep(batch: pa.RecordBatch) -> np.ndarray:
-        texts = [text or "" for text in batch.column("text").to_pylist()]
-        parts = [model.tag(texts[i:i + 1000]) for i in range(0, len(texts), 1000)]
+        texts = batch.column("text").to_pandas().fillna("")
+        parts = (model.tag(texts.iloc[rows].tolist()) for rows in char_slices(texts))
         return np.array([toxic_score(toxic) < THRESHOLD for part in parts for toxic in part], bool)
 
     return kept_rows(docs, keep)
