@@ -76,12 +76,16 @@ def _best_configurations(prices: np.ndarray, weight: np.ndarray, worth: np.ndarr
 
 
 def _rounded(fractional: dict[tuple[int, ...], float], demand: np.ndarray) -> list[tuple[dict[int, int], int]]:
-    """Whole sequences of each configuration, most used first; what is left is combined longest first."""
+    """Whole sequences of each configuration, most used first, and one more where a fraction was left and its pieces are.
+
+    What is still left is combined longest first.
+    """
     rest = demand.astype(np.int64).copy()
     capacity, plan = len(demand) - 1, []
-    for taken, share in sorted(fractional.items(), key=lambda x: (-x[1], x[0])):
+    ordered = sorted(fractional.items(), key=lambda x: (-x[1], x[0]))
+    for taken, share in [(taken, share + 1e-6) for taken, share in ordered] + [(taken, 1) for taken, _ in ordered]:
         kinds, copies = np.unique(taken, return_counts=True)
-        times = int(min(share + 1e-6, (rest[kinds] // copies).min()))
+        times = int(min(share, (rest[kinds] // copies).min()))
         if times:
             rest[kinds] -= times * copies
             plan.append((dict(zip(kinds.tolist(), copies.tolist(), strict=True)), times))
@@ -111,13 +115,15 @@ def plan_sequences(demand: np.ndarray, capacity: int) -> list[tuple[dict[int, in
 
     demand = np.where(np.arange(capacity + 1) > 0, demand, 0)
     present, lengths = demand > 0, np.arange(capacity + 1)
-    best, least = _rounded({}, demand), (demand * lengths).sum() / capacity
+    if not present.any():
+        return []
+    best, priced, least = _rounded({}, demand), False, (demand * lengths).sum() / capacity
     fall, rate = np.zeros(capacity + 1), RATE
     for _ in range(AVERAGES):
         fractional: dict[tuple[int, ...], float] = {}
         covered = np.zeros(capacity + 1)
         for _ in range(PRICINGS):
-            if size(best) <= np.ceil(least * (1 + EXCESS) - 1e-6):
+            if priced and size(best) <= np.ceil(least * (1 + EXCESS) - 1e-6):
                 return best
             prices = np.where(present, lengths / capacity * np.exp(fall[present].min(initial=0) - fall), -1.0)
             worth, first = _knapsack(prices, capacity)
@@ -133,7 +139,8 @@ def plan_sequences(demand: np.ndarray, capacity: int) -> list[tuple[dict[int, in
             fall += rate * added / added.max()
         # The pieces as a whole are covered so many times.
         times = (covered * demand * lengths).sum() / (demand * lengths).sum()
-        best = min(best, _rounded({taken: share / times for taken, share in fractional.items()}, demand), key=size)
+        own = _rounded({taken: share / times for taken, share in fractional.items()}, demand)
+        best, priced = min(own, best, key=size), True
         rate /= 2
     return best
 
