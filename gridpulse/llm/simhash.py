@@ -162,10 +162,11 @@ def first_of_duplicates(docs: DataFrame) -> DataFrame:
     It is the one with the smallest id, a null id last; among rows that share
     the id, their texts decide.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    found = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    ids = keyed.select("_row", "doc_id").distinct()
-    rows = found.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = rows.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    # Numbered once, so that each row has a number of its own; the document travels as one column.
+    keyed = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    found = near_duplicates(keyed.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    ids = keyed.select("row", F.col("doc.doc_id").alias("id"), F.xxhash64("doc.text").alias("text"))
+    rows = found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "text", "row"))
+    kept = rows.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return keyed.join(kept, "row", "left_semi").select("doc.*")
