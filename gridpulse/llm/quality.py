@@ -130,18 +130,18 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         for batch in batches:
             found = [features(t, n) for t, n in zip(batch["text"].array, batch["n_chars"].array, strict=True)]
             places = [np.flatnonzero(x) for x in found]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "places": places,
-                                "values": [x[p] for x, p in zip(found, places, strict=True)], "quality": batch["quality"]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "places": [p.tobytes() for p in places],
+                                "values": [x[p].tobytes() for x, p in zip(found, places, strict=True)], "quality": batch["quality"]})
 
     texts = _with_length(docs).withColumn("doc_id", F.col("doc_id").cast("long")).join(F.broadcast(chosen), "doc_id")  # `rows` bounds it
     # One row for each id, and all in an order that the data alone decide: the fit is the same however the table is cut.
     sample = texts.withColumn("key", F.xxhash64("doc_id", "text")).mapInPandas(
-        vectors, "doc_id long, key long, places array<int>, values array<float>, quality int").groupBy("doc_id").agg(
+        vectors, "doc_id long, key long, places binary, values binary, quality int").groupBy("doc_id").agg(
         F.min(F.struct("key", "places", "values", "quality")).alias("row")).select("doc_id", "row.*").collect()
     sample.sort(key=lambda row: (row.key, row.doc_id))
     x, y = np.zeros((len(sample), FEATURES), np.float32), np.zeros(len(sample))
     for i, row in enumerate(sample):
-        x[i, row.places], y[i] = row["values"], row.quality
+        x[i, np.frombuffer(row.places, np.int64)], y[i] = np.frombuffer(row["values"], np.float32), row.quality
     return fit(x, y)
 
 

@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from hashlib import blake2b
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -140,39 +141,51 @@ class ToxicField:
         return np.split(toxic, ends[:-1])
 
 
+def _contexts(passages: Iterable[Sequence[str]], number: dict[str, int], add: bool = False) -> np.ndarray:
+    """In how many different contexts (the word before) each numbered form stands; `add` numbers new forms.
+
+    Words are kept as hashes, so that large samples take little room.
+    """
+    seen, contexts = array("q"), array("q")
+    for words in passages:
+        for before, word in zip(["", *words], words, strict=False):
+            for f in forms(word):
+                i = number.setdefault(f, len(number)) if add else number.get(f)
+                if i is not None:
+                    seen.append(i)
+                    contexts.append(hash(before))
+    form, context = np.array(seen, np.int64), np.array(contexts, np.int64)
+    order = np.lexsort((context, form))
+    form, context = form[order], context[order]
+    different = np.append(True, (np.diff(form) != 0) | (np.diff(context) != 0))[:len(form)]
+    return np.bincount(form[different], minlength=len(number))
+
+
 def learn_field(passages: list[tuple[list[str], int]], clean: Sequence[str] = (), steps: int = 40,
                 rate: float = 0.3) -> ToxicField:
     """Fits the field to passages, each a list of words and its document's label (1 toxic).
 
     Further `clean` passages, words with spaces between, only help to judge which forms are toxic.
     """
-    contexts: tuple[dict, dict] = defaultdict(set), defaultdict(set)
-    for words, label in passages:
-        for before, word in zip(["", *words], words, strict=False):
-            for f in forms(word):
-                contexts[label][f].add(before)
-    possible = {f for f, seen in contexts[1].items() if len(seen) >= CONTEXTS}
-    elsewhere = {f: set(contexts[0].get(f, ())) for f in possible}
+    number: dict[str, int] = {}
+    in_toxic = _contexts((words for words, label in passages if label), number, add=True)
+    in_clean = _contexts((words for words, label in passages if not label), number, add=True)
+    in_toxic = np.pad(in_toxic, (0, len(number) - len(in_toxic)))
+    possible = {f: i for f, i in number.items() if in_toxic[i] >= CONTEXTS}
+    elsewhere = _contexts(chain((words for words, label in passages if not label), (p.split(" ") for p in clean)), possible)
     n_toxic = sum(len(words) for words, label in passages if label)
-    n_words = sum(len(words) for words, _ in passages)
-    for passage in clean:
-        words = passage.split(" ")
-        n_words += len(words)
-        for before, word in zip(["", *words], words, strict=False):
-            for f in forms(word):
-                if f in possible:
-                    elsewhere[f].add(before)
-    toxic = {f for f in possible if len(elsewhere[f]) <= CLEAN_SHARE * len(contexts[1][f])
-             and (n_toxic / n_words) ** len(contexts[1][f]) < CHANCE}
-    common = {f for found in contexts for f, seen in found.items() if len(seen) >= 3 * CONTEXTS} | toxic
+    n_words = sum(len(words) for words, _ in passages) + sum(p.count(" ") + 1 for p in clean)
+    toxic = {f for f, i in possible.items() if (i >= len(elsewhere) or elsewhere[i] <= CLEAN_SHARE * in_toxic[i])
+             and (n_toxic / n_words) ** in_toxic[i] < CHANCE}
+    common = {f for f, i in number.items() if max(in_toxic[i], in_clean[i]) >= 3 * CONTEXTS} | toxic
     number = {f: i for i, f in enumerate(sorted(common))}
-    places, rows, tags, first = [], [], [], []
+    places, rows, tags, first = array("q"), array("q"), [], []
     for words, label in passages:
         for i, word in enumerate(words):
             own = forms(word)
             known = [number[f] for f in own if f in number]
-            places += known
-            rows += [len(tags)] * len(known)
+            places.extend(known)
+            rows.extend([len(tags)] * len(known))
             tags.append(bool(label) and any(f in toxic for f in own))
             first.append(i == 0)
     if not any(tags):
