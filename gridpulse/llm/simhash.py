@@ -103,7 +103,8 @@ def near_links(points: DataFrame, radius: int = RADIUS) -> DataFrame:
     nearest = variants.groupBy("variant").agg(F.min(F.struct("flips", "fp")).alias("center"), F.max("fp").alias("high"),
                                               F.min("fp").alias("low"))
     nearest = nearest.where("low < high").select("variant", F.col("center.fp").alias("b"))
-    met = variants.join(nearest, "variant").where("fp != b").select(F.col("fp").alias("a"), "b")
+    # Merged, not broadcast: a table of variants that is small to ship still takes the driver much memory to build.
+    met = variants.join(nearest.hint("merge"), "variant").where("fp != b").select(F.col("fp").alias("a"), "b")
     return met.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius).distinct()
 
 
