@@ -37,7 +37,7 @@ _KINDS = np.array([5 if b <= 32 or b == 127 else 4 if b > 127 else 2 if chr(b).i
                    1 if chr(b).isupper() else 0 if chr(b).islower() else 3 for b in range(256)], np.uint8)
 
 
-@lru_cache(maxsize=300_000)
+@lru_cache(maxsize=100_000)
 def _bucket(word: str) -> int:
     """Bucket of a word, negative if it ends in two marks and more."""
     bucket = crc32(word.encode()) % WORD_BUCKETS
