@@ -9,7 +9,8 @@ random planes, and settle after few rounds.
 Equal vectors share one node, so a large group of copies is one point to the
 graph.  All per-node lists have a fixed length.  The search is widened until it
 finds enough of the true neighbours of some queries, which are compared with
-all vectors.
+all vectors; the further places it then starts from come from new blocks of
+the same kind.
 """
 
 from __future__ import annotations
@@ -31,10 +32,12 @@ NEIGHBOURS = 24
 MEMBERS = 12
 #: Random orders of the vectors for the first lists, planes in each, and vectors compared in a block.
 ORDERS, PLANES, BLOCK = 12, 24, 1024
+#: Neighbours that a node takes from each of its first blocks.
+FIRST = 10
 #: Rounds end when fewer than this share of the list entries change.
 SETTLED, ROUNDS = 0.03, 6
 #: Nodes that a search keeps, and those it expands at a time, before it is widened.
-KEPT, EXPANDED = 128, 32
+KEPT, EXPANDED = 192, 64
 #: Share of the true neighbours that a search must find, and queries whose true neighbours are compared with it.
 #: The share lies above 0.9, so that the chance in the choice of queries does not take the rest below it.
 RECALL, COMPARED = 0.93, 200
@@ -53,9 +56,12 @@ def _nearest_per_node(edges: DataFrame, k: int) -> DataFrame:
     return once.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
-def _first_edges(nodes: DataFrame, dims: int, orders: int) -> DataFrame:
-    """Neighbours within blocks of vectors that random planes put side by side."""
-    random = np.random.default_rng(11)
+def _block_edges(nodes: DataFrame, dims: int, orders: int, near: int, seed: int) -> DataFrame:
+    """Of each `asked` node, the nearest ones within blocks of vectors that random planes put side by side.
+
+    `node, other, distance, fresh`: at most `near` edges of a node in each of the orders.
+    """
+    random = np.random.default_rng(seed)
     planes = random.normal(size=(orders, PLANES, dims))
     bits = 1 << np.arange(PLANES, dtype=np.int64)[::-1]
 
@@ -76,19 +82,22 @@ def _first_edges(nodes: DataFrame, dims: int, orders: int) -> DataFrame:
                 if batch is not None and size != BLOCK:
                     break
                 own, held = held.iloc[:size], held.iloc[size:]
-                ids = own["node"].to_numpy()
+                ids, asked = own["node"].to_numpy(), own["asked"].to_numpy(bool)
+                if not asked.any():
+                    continue
                 vectors = np.stack([np.frombuffer(v, np.float32) for v in own["vector"]]).astype(np.float64)
-                distances = _distances(vectors, vectors)
-                distances[ids[:, None] == ids] = np.inf
-                near = np.argpartition(distances, min(10, size - 1), axis=1)[:, :10]
-                found = np.take_along_axis(distances, near, axis=1)
+                distances = _distances(vectors[asked], vectors)
+                distances[ids[asked][:, None] == ids] = np.inf
+                nearest = np.argpartition(distances, min(near, size - 1), axis=1)[:, :near]
+                found = np.take_along_axis(distances, nearest, axis=1)
                 real = np.isfinite(found)
-                yield pd.DataFrame({"node": np.repeat(ids, near.shape[1])[real.ravel()], "other": ids[near][real],
+                yield pd.DataFrame({"node": np.repeat(ids[asked], nearest.shape[1])[real.ravel()], "other": ids[nearest][real],
                                     "distance": found[real], "fresh": True})
 
-    placed = nodes.mapInPandas(keyed, "node long, vector binary, `order` int, side long")
+    placed = nodes.select("node", "vector", "asked").mapInPandas(
+        keyed, "node long, vector binary, asked boolean, `order` int, side long")
     placed = placed.repartitionByRange("order", "side", "node").sortWithinPartitions("order", "side", "node")
-    return placed.select("node", "vector").mapInPandas(compare, "node long, other long, distance double, fresh boolean")
+    return placed.select("node", "vector", "asked").mapInPandas(compare, "node long, other long, distance double, fresh boolean")
 
 
 def _round(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -127,7 +136,9 @@ def neighbour_graph(nodes: DataFrame, dims: int) -> DataFrame:
 
     `nodes` has `node` and `vector`, single-precision components in binary.
     """
-    edges = saved(_nearest_per_node(_first_edges(nodes, dims, ORDERS), NEIGHBOURS), "neighbours")
+    # Few edges a node, so they can be brought together before equal ones are merged.
+    first = _block_edges(nodes.withColumn("asked", F.lit(True)), dims, ORDERS, FIRST, seed=11).repartition("node")
+    edges = saved(_nearest_per_node(first, NEIGHBOURS), "neighbours")
     total = edges.count()
     for _ in range(ROUNDS):
         old = edges.withColumn("fresh", F.lit(False))
@@ -199,29 +210,32 @@ def true_reach(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
-    """Share of the true neighbours in `truth` that `found` has; equally near ones stand for each other."""
+    """Share of the true neighbours in `truth` that `found` has, 1 if there are none; equally near ones stand for each other."""
     hits = found.join(F.broadcast(truth), "query").where(F.col("distance") <= F.col("reach") * (1 + 1e-9))
     hits = hits.groupBy("query", "n").agg(F.count("*").alias("hits")).agg(F.sum(F.least("hits", "n"))).first()[0]
-    return (hits or 0) / (truth.agg(F.sum("n")).first()[0] or 1)
+    wanted = truth.agg(F.sum("n")).first()[0]
+    return (hits or 0) / wanted if wanted else 1.0
 
 
 def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, k: int, kept: int = KEPT, expanded: int = EXPANDED) -> DataFrame:
     """`query, node, distance`: nodes near each query, among them at least `RECALL` of its k nearest on average.
 
     The queries are nodes.  While too few true neighbours are found, the search
-    keeps twice as many nodes, and also starts from four times as many others;
-    with all of them it would be exact.
+    keeps twice as many nodes, and also starts from the nearest ones within new
+    blocks; it ends when there is room for all nodes.
     """
     links = saved(search_links(graph), "graph-links")
     truth = saved(true_reach(nodes, queries, k), "true-neighbours")
+    kept, total, seed = max(kept, k), nodes.count(), 12
     found = greedy_search(nodes, links, queries, queries.select("query", F.col("query").alias("node"), F.lit(0.0).alias("distance")),
-                          max(kept, k), expanded)
-    total, others = nodes.count(), EXPANDED
-    while recall(found, truth) < RECALL and others < 4 * total:
-        kept, expanded, others = 2 * max(kept, k), 2 * expanded, 4 * others
-        spread = nodes.where(F.pmod(F.xxhash64("node"), F.lit(total)) < others)
-        more = queries.select("query", F.col("vector").alias("wanted")).crossJoin(spread).select(
-            "query", "node", _distance("wanted", "vector").alias("distance"))
+                          kept, expanded)
+    marked = nodes.join(queries.select(F.col("query").alias("node"), F.lit(True).alias("asked")), "node", "left").select(
+        "node", "vector", F.coalesce("asked", F.lit(False)).alias("asked"))
+    while recall(found, truth) < RECALL and kept < 2 * total:
+        kept, expanded, seed = 2 * kept, 2 * expanded, seed + 1
+        dims = queries.select(F.length("vector")).first()[0] // 4
+        more = _block_edges(marked, dims, ORDERS, min(kept, BLOCK), seed).select(
+            F.col("node").alias("query"), F.col("other").alias("node"), "distance")
         found = greedy_search(nodes, links, queries, found.union(more).dropDuplicates(["query", "node"]), kept, expanded)
     return found
 
