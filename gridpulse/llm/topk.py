@@ -22,8 +22,8 @@ from gridpulse.llm.shared import read, saved
 CANDIDATES, QUERIES = 8192, 256
 #: Dimensions read at a time.
 STEP = 16
-#: Groups of candidate blocks; each gets every query block once.
-CELLS = 96
+#: Groups of candidate blocks for each core of the cluster, at most; a group gets every query block once.
+CELLS = 4
 
 
 def usable(embedding: Column) -> Column:
@@ -82,9 +82,12 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     is compared with vectors of its length, except those of its own id.  Sums
     beyond 2^53 are computed in exact integers and limited to the long range.
     """
-    blocks = saved(_blocks(vectors, CANDIDATES).withColumn("cell", F.abs(F.xxhash64("ids")) % CELLS), "candidate-blocks")
+    blocks = saved(_blocks(vectors, CANDIDATES), "candidate-blocks")
+    # Few blocks need few copies of the queries, and many are spread over all cores.
+    cells = max(1, min(2 * blocks.count(), CELLS * vectors.sparkSession.sparkContext.defaultParallelism))
+    blocks = blocks.withColumn("cell", F.pmod(F.xxhash64("ids"), F.lit(cells)))
     asked = _blocks(queries, QUERIES).select("dims", F.col("ids").alias("query_ids"), F.col("columns").alias("query_columns"))
-    every = asked.withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CELLS - 1).cast("long"))))
+    every = asked.withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cells - 1).cast("long"))))
     pairs = blocks.join(every, ["dims", "cell"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
