@@ -16,7 +16,7 @@ from array import array
 from functools import lru_cache
 
 #: Parts remembered per worker process; when full, the memory starts afresh.
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 500_000
 #: Longer parts (text without spaces) are encoded each time they occur.
 LONGEST_REMEMBERED = 60
 
@@ -43,6 +43,7 @@ class PartEncoder:
         self._merge = self._tokenizer.model.tokenize
         self._normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else None
         self._letters = _byte_letters()
+        self._ascii = str.maketrans({c: self._spelled(c) for c in map(chr, range(0x20, 0x7F))})
         self._space = " " if self._library("a") != self._library(" a") else ""
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._line_end = self._library("a\nb")[len(self._library("a")):-len(self._library("b"))]
@@ -52,10 +53,14 @@ class PartEncoder:
     def _library(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _spelled(self, word: str) -> str:
+        """A normalised word in the letters of the vocabulary."""
+        text = self._normalize(word) if self._normalize else word
+        return text.encode().decode("latin-1").translate(self._letters)
+
     def _merged(self, word: str) -> bytes:
         """Ids of one word of the split pattern, which the vocabulary's merges alone decide."""
-        text = self._normalize(word) if self._normalize else word
-        spelled = text.encode().decode("latin-1").translate(self._letters)
+        spelled = word.translate(self._ascii) if word.isascii() else self._spelled(word)
         return array("I", [t.id for t in self._merge(spelled)]).tobytes()
 
     def _word(self, word: str) -> bytes:
