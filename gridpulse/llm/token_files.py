@@ -40,7 +40,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes unsigned 64-bit ids; returns the words, where each block's words begin, and the escaped ids."""
     n_blocks = -(-len(ids) // BLOCK)
     top = int(ids.max(initial=0)).bit_length()
-    narrow = np.uint32 if top <= 32 else np.uint64
+    narrow = np.uint16 if top <= 16 else np.uint32 if top <= 32 else np.uint64
     grid = np.zeros((n_blocks, BLOCK + 60), narrow)  # zeros pad a block's last word
     padded = np.zeros(n_blocks * BLOCK, narrow)
     padded[: len(ids)] = ids
@@ -48,13 +48,17 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # The densest layout that holds the ids from each position on, tried from the widest to the densest.
     widest = next((i for i, (_, bits) in enumerate(LAYOUTS) if i and bits >= top), 0)
     layout = np.full((n_blocks, BLOCK), widest, np.int8)
+    blocks, held = np.arange(n_blocks), grid
     for number in range((widest or len(LAYOUTS)) - 1, 0, -1):
         count, bits = LAYOUTS[number]
-        fits, span = grid < narrow(1 << bits), 1
+        fits, span = held < narrow(1 << bits), 1
         while span < count:  # fits[i]: the next `span` ids are narrow enough
             step = min(span, count - span)
             fits, span = fits[:, :-step] & fits[:, step:], span + step
-        np.copyto(layout, np.int8(number), where=fits[:, :BLOCK])
+        fits = fits[:, :BLOCK]
+        layout[blocks] = np.where(fits, np.int8(number), layout[blocks])
+        dense = fits.any(axis=1)  # a block where this layout fits nowhere has no place for a denser one
+        blocks, held = blocks[dense], held[dense]
     # Walk all blocks at once, a word a step.
     at, live, steps = np.zeros(n_blocks, np.int64), np.arange(n_blocks), []
     while len(live):
