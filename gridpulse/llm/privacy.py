@@ -6,9 +6,9 @@ that the corpus has almost only together with one address says as much as the
 address.  The terms of documents with a protected value are therefore measured
 by the information they carry about it: how much likelier the value is in
 documents with the term than in any document, against what there is to know
-about the value.  Only words that stand beside a value somewhere, or share its
-letters, are measured.  A term above the first threshold is generalised, and one above
-the second is removed, in all documents.
+about the value.  All words of the texts with a value are measured, however far
+from it they stand.  A term above the first threshold is generalised, and one
+above the second is removed, in all documents.
 
 Everything is built from column expressions; texts stay in the JVM.
 """
@@ -39,8 +39,8 @@ GENERALISE, REMOVE = 0.8, 0.95
 
 #: So many characters on either side of a value count as beside it.
 BESIDE = 25
-#: Buckets of term hashes that may be sent to all workers.
-BUCKETS = 1 << 20
+#: Rows, of 64 buckets of term hashes each, that may be sent to all workers.
+BUCKET_ROWS = 1 << 20
 
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: string>>"
 
@@ -124,13 +124,15 @@ def _words(text: Column) -> Column:
 def _only(terms: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rows whose `term` may be among the wanted ones; the others are dropped before any shuffle.
 
-    What is broadcast are buckets of hashes, `BUCKETS` at most.
+    What is broadcast are buckets of hashes, a bit each, in `BUCKET_ROWS` rows at most.
     """
-    bucket = F.pmod("term", F.lit(BUCKETS))
-    return terms.join(F.broadcast(wanted.select(bucket.alias("_bucket")).distinct()), bucket == F.col("_bucket"), "left_semi")
+    bucket = F.pmod("term", F.lit(64 * BUCKET_ROWS))
+    row, bit = F.shiftright(bucket, 6), F.expr(f"shiftleft(1L, cast(pmod(term, {64 * BUCKET_ROWS}) & 63 as int))")
+    buckets = wanted.select(row.alias("_row"), bit.alias("_bit")).groupBy("_row").agg(F.bit_or("_bit").alias("_bits"))
+    return terms.join(F.broadcast(buckets), (row == F.col("_row")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
-def _candidates(valued: DataFrame) -> DataFrame:
+def _beside(valued: DataFrame) -> DataFrame:
     """`value, term`: words that stand beside a value somewhere, or whose letters it shares."""
     text, s = F.col("text"), F.explode("spans").alias("span")
     start, end = F.col("span.start"), F.col("span.end")
@@ -152,27 +154,32 @@ def revealing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
     largest of all values counts.  Each term is taken to be in one more document,
     which has the value as often as any: so a term seen once is not certain.
 
-    Only words that stand beside the value at least once, or share letters with
-    it, are judged, and at least half of a word's documents must have the value:
-    a rare word somewhere in the same text says nothing about it.  `found` has
-    `text, spans`.
+    All words of the texts with the value are judged.  More of a word's documents
+    must have the value than lack it; as many are enough for a word that stands
+    beside the value somewhere, or shares letters with it.  `found` has
+    `row, text, spans`.
     """
     n = rows.count()
-    valued = found.where(F.size("spans") > 0).select("text", "spans")
-    with_values = valued.withColumn("values", F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"]))))
-    counts = with_values.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
-    candidates = saved(_candidates(valued).join(counts.where(F.col("n_value") < n), "value"), "term-candidates")
+    valued = found.where(F.size("spans") > 0)
+    pairs = valued.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"])))).alias("value"))
+    # Values with the same documents say the same about every term, so they count as one.
+    documents = F.struct(F.sum(F.xxhash64("row").cast("decimal(20,0)")), F.sum(F.crc32("row"))).alias("documents")
+    counts = saved(pairs.groupBy("value").agg(F.count("*").alias("n_value"), documents).where(F.col("n_value") < n), "value-counts")
+    most = counts.agg(F.max("n_value")).first()[0] or 0
+    terms = saved(valued.select("row", F.explode(_words(F.col("text"))).alias("term")), "valued-terms")
     every = rows.select(F.explode(_words(F.col("text"))).alias("term"))
-    with_term = _only(every, candidates).groupBy("term").agg(F.count("*").alias("n_term"))
-    rare = saved(candidates.join(with_term, "term").where(F.col("n_term") <= 2 * F.col("n_value")), "term-counts")
-    together = _only(with_values.select("values", F.explode(_words(F.col("text"))).alias("term")), rare)
-    both = together.select("term", F.explode("values").alias("value")).join(rare, ["term", "value"]).groupBy(
-        "value", "term", "n_term", "n_value").agg(F.count("*").alias("n_both"))
+    with_term = saved(_only(every, terms).groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") <= 2 * most),
+                      "term-counts")
+    values = pairs.join(counts, "value").select("row", "documents", "n_value").distinct()
+    both = _only(terms, with_term).join(with_term, "term").join(values, "row").where(F.col("n_term") <= 2 * F.col("n_value")).groupBy(
+        "documents", "term", "n_term", "n_value").agg(F.count("*").alias("n_both")).where(F.col("n_term") <= 2 * F.col("n_both"))
+    beside = _beside(valued).join(counts, "value").select("documents", "term", F.lit(True).alias("beside")).distinct()
+    judged = both.join(beside, ["documents", "term"], "left").where((F.col("n_term") < 2 * F.col("n_both")) | F.col("beside"))
     usual = F.col("n_value") / n
     likely = (F.col("n_both") + usual) / (F.col("n_term") + 1)
     share = F.log2(likely / usual) / -F.log2(usual)
-    return both.where(F.col("n_term") <= 2 * F.col("n_both")).select("term", share.alias("share")).where(
-        F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share"))
+    return judged.select("term", share.alias("share")).where(F.col("share") >= GENERALISE).groupBy("term").agg(
+        F.max("share").alias("share"))
 
 
 def _row_key(text: Column) -> Column:

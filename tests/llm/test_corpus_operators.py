@@ -228,6 +228,20 @@ def test_names_seen_with_an_address_once_are_taken_out_everywhere(spark):
     assert texts[3002] == "common words by [term]" and all(texts[i] == t for i, t in rows[:2000])
 
 
+def test_words_far_from_an_address_are_judged(spark):
+    # Made up: one name is always far from the address it comes with, one word is far from a number in the only text that has it.
+    far = "about common words today " * 20
+    rows = [(i, f"about common words today {i}") for i in range(2000)]
+    rows += [(3000 + i, f"Quixotic {far} joe@x.org") for i in range(3)] + [(3003, "common words by Quixotic")]
+    rows += [(3004, f"+1 (234) 567-8901 {far} Dulcinea")]
+    # As often without the value as with it, and never beside it: no sign of it.
+    rows += [(3005, f"10.1.2.3 {far} windmill"), (3006, "about a windmill")]
+    texts = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [texts[3000 + i] for i in range(3)] == [f"[term] {far} [email]"] * 3 and texts[3003] == "common words by [term]"
+    assert texts[3004] == f"[phone] {far} [term]"
+    assert texts[3005] == f"[ip] {far} windmill" and all(texts[i] == t for i, t in rows[:2000] + rows[-1:])
+
+
 def test_tag_probabilities_are_those_of_all_tag_sequences():
     rng = np.random.default_rng(1)
     odds, transition = rng.normal(size=9), rng.normal(size=(2, 2))
