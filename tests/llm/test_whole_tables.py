@@ -117,6 +117,15 @@ def test_columns_with_helper_names_survive(spark):
     assert privacy.sanitise(docs).where("doc_id = 1").first().text == "mail [email]"
 
 
+def test_pipeline_takes_out_words_far_from_personal_data(spark, sf_small):
+    # Made up: a name that always comes with one address, but never beside it.
+    far = "about common words today " * 20
+    rows = [(i, f"about common words today {i}") for i in range(500)] + [(1000 + i, f"Quixotic {far} joe@x.org") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in dict(corpus_pipeline.STAGES)["personal_data"](spark, docs, sf_small).collect()}
+    assert clean == {i: t if i < 1000 else f"[term] {far} [email]" for i, t in rows}
+
+
 def test_phrases_and_pipeline_cover_the_tables(spark, sf_small):
     assert types(collocations.document_collocations(spark, sf_small).schema) == {
         "lang": "string", "rank": "bigint", "phrase": "string", "a": "bigint", "l": "bigint", "r": "bigint", "n": "bigint", "score": "bigint"}
