@@ -19,16 +19,18 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridpulse.llm.shared import read, saved
+from gridpulse.llm.shared import read, row_slices, saved
 
 BITS = 64
 SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
+#: Fingerprints whose variants, up to 2081 each, one task makes.
+VARIED_AT_ONCE = 1000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -53,13 +55,13 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """`doc_id, fp`: each document's fingerprint as a signed 64-bit integer."""
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.array([fingerprint(t, shingle_words) for t in batch["text"].array], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": found.view(np.int64)})
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches):
+            found = np.array([fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
-    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.mapInPandas(compute, "doc_id string, fp long").withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return texts.mapInArrow(compute, "doc_id long, fp long")
 
 
 def _masks(flips: int) -> list[int]:
@@ -92,19 +94,15 @@ def near_links(points: DataFrame, radius: int = RADIUS) -> DataFrame:
     """
     near, far = radius // 2, radius - radius // 2
     candidates = saved(_crowded(points, radius), "crowded-fingerprints") if radius else points
-    variants = None
-    for flips in range(far + 1):
-        masks = F.array(*[F.lit(m) for m in _masks(flips)])
-        # Two fingerprints an odd number of bits apart differ in parity, so only one of them need go the longer way.
-        emitting = candidates if flips <= near else candidates.where(F.bit_count("fp") % 2 == 1)
-        some = emitting.select("fp", F.lit(flips).alias("flips"), F.explode(masks).alias("mask"))
-        some = some.select(F.col("fp").bitwiseXOR(F.col("mask")).alias("variant"), "flips", "fp")
-        variants = some if variants is None else variants.unionByName(some)
-    nearest = variants.groupBy("variant").agg(F.min(F.struct("flips", "fp")).alias("center"), F.max("fp").alias("high"),
-                                              F.min("fp").alias("low"))
-    nearest = nearest.where("low < high").select("variant", F.col("center.fp").alias("b"))
-    # Merged, not broadcast: a table of variants that is small to ship still takes the driver much memory to build.
-    met = variants.join(nearest.hint("merge"), "variant").where("fp != b").select(F.col("fp").alias("a"), "b")
+    few, all_masks = (F.array(*[F.lit(m) for flips in range(most + 1) for m in _masks(flips)]) for most in (near, far))
+    # Two fingerprints an odd number of bits apart differ in parity, so only one of them need go the longer way.
+    masks = F.when(F.bit_count("fp") % 2 == 1, all_masks).otherwise(few)
+    # A small file of fingerprints makes very many variants, so they are dealt out before they grow.
+    dealt = candidates.repartition(candidates.count() // VARIED_AT_ONCE + 1, "fp")
+    variants = dealt.select("fp", F.explode(masks).alias("mask")).select(F.col("fp").bitwiseXOR(F.col("mask")).alias("variant"), "fp")
+    # No more fingerprints than there are masks reach a variant, so each window is small.
+    nearest = Window.partitionBy("variant").orderBy(F.bit_count(F.col("variant").bitwiseXOR(F.col("fp"))), "fp")
+    met = variants.select(F.col("fp").alias("a"), F.first("fp").over(nearest).alias("b")).where("a != b")
     return met.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius).distinct()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridpulse.llm import (
     neighbours, packing, privacy, quality, sentencepieces, sharding, simhash, token_files, topk, toxicity,
 )
-from gridpulse.llm.shared import tokenizer_file
+from gridpulse.llm.shared import kept_rows, tokenizer_file
 from gridpulse.llm.tokenizing import PartEncoder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size int, score string, spans string"
@@ -168,6 +168,23 @@ def test_fingerprint_components_are_those_of_all_pairs(spark, docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_variants_are_dealt_out_and_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "VARIED_AT_ONCE", 10)
+    points = spark.createDataFrame([(p,) for i in range(30) for p in (i << 32, (i << 32) + 1)], "fp long").coalesce(1)
+    links = simhash.near_links(points)
+    plan = links._jdf.queryExecution().toString()
+    assert "Join" not in plan and "RepartitionByExpression [fp" in plan and "], 7" in plan
+    assert {(r.a, r.b) for r in links.collect()} >= {((i << 32) + 1, i << 32) for i in range(30)}
+
+
+def test_documents_are_judged_few_at_a_time(spark):
+    def keep(batch):
+        assert batch.num_rows <= 512
+        return np.array(batch.column("id")) % 2 == 0
+
+    assert sorted(r.id for r in kept_rows(spark.range(3000).coalesce(1), keep).collect()) == list(range(0, 3000, 2))
+
+
 def test_different_texts_stay_though_they_share_an_id(spark):
     # Made up: two different texts under one id, and copies without an id.
     rows = [(1, "the quick brown fox jumps over the lazy dog today"), (1, "nine large ships sailed north before winter came back"),
