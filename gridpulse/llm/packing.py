@@ -22,11 +22,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridpulse.llm.shared import read, saved, tokenizer_file
+from gridpulse.llm.shared import read, row_slices, saved, tokenizer_file
 from gridpulse.llm.tokenizing import part_encoder
 
 #: Price updates that are averaged, averages made at most, and configurations taken at each set of prices.
@@ -199,21 +200,21 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if counts.count() <= BROADCAST_ROWS:
         ranks = F.broadcast(ranks)
     ranked = pieces.join(ranks, ["part", "length"]).withColumn("rank", F.col("before") + F.col("nth"))
-    ranked = ranked.drop("part", "nth", "before")
+    kept = ["length", "doc_id", "piece", "start", "ids"]
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_of = np.searchsorted(places[:, 0], np.arange(capacity + 2))
         shift = int(places[:, 1].max(initial=0)) + 1
         keys = places[:, 0].astype(object) * shift + places[:, 1] if shift > 1 << 48 else places[:, 0] * shift + places[:, 1]
-        for batch in batches:
-            length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
+        for batch in row_slices(batches):  # the ids stay as they came: they are most of the data
+            length, rank = np.array(batch.column("length")), np.array(batch.column("rank"))
             row = np.searchsorted(keys, length * shift + np.minimum(rank, shift - 1), side="right") - 1
             row = np.maximum(row, first_of[length])
             nth, copies = rank - places[row, 1], places[row, 2]
-            yield batch.drop(columns="rank").assign(
-                sequence_id=places[row, 3] + nth // copies, offset=places[row, 4] + nth % copies * length)
+            placed = {"sequence_id": places[row, 3] + nth // copies, "offset": places[row, 4] + nth % copies * length}
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, placed.values())], [*kept, *placed])
 
-    return ranked.mapInPandas(
+    return ranked.select(*kept, "rank").mapInArrow(
         place, "length long, doc_id long, piece int, start long, ids binary, sequence_id long, offset long")
 
 

@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpulse.llm.tokenizing import part_encoder
 from gridpulse.session import work_dir
 from gridpulse.sources.tables import table_path
 
@@ -51,8 +52,10 @@ def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[p
 def kept_rows(docs: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """The rows that `keep` marks, batch by batch, with all their columns and types; nothing is shuffled."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches):
+        part_encoder.cache_clear()  # a worker that tokenised before still holds hundreds of thousands of words
+        for batch in row_slices(batches, 128):
             yield batch.filter(pa.array(keep(batch)))
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(rows, docs.schema)
 

@@ -7,8 +7,10 @@ import os
 import random
 import re
 from array import array
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from gridpulse.llm import (
     neighbours, packing, privacy, quality, sentencepieces, sharding, simhash, token_files, topk, toxicity,
 )
 from gridpulse.llm.shared import kept_rows, tokenizer_file
-from gridpulse.llm.tokenizing import PartEncoder
+from gridpulse.llm.tokenizing import PartEncoder, part_encoder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size int, score string, spans string"
 #: Made-up texts: null, empty, white space, odd characters, a long one, ties and repeats.
@@ -185,6 +187,16 @@ def test_documents_are_judged_few_at_a_time(spark):
     assert sorted(r.id for r in kept_rows(spark.range(3000).coalesce(1), keep).collect()) == list(range(0, 3000, 2))
 
 
+def test_judging_documents_frees_what_tokenising_left():
+    def keep(batch):
+        assert batch.num_rows <= 128 and not part_encoder.cache_info().currsize
+        return np.ones(batch.num_rows, bool)
+
+    part_encoder(tokenizer_file("word_bpe_49k.json"))
+    judge = kept_rows(SimpleNamespace(schema=None, mapInArrow=lambda rows, schema: rows), keep)
+    assert sum(b.num_rows for b in judge(iter([pa.RecordBatch.from_pydict({"id": range(300)})]))) == 300
+
+
 def test_different_texts_stay_though_they_share_an_id(spark):
     # Made up: two different texts under one id, and copies without an id.
     rows = [(1, "the quick brown fox jumps over the lazy dog today"), (1, "nine large ships sailed north before winter came back"),
