@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridpulse.llm.shared import read, row_slices, saved, tokenizer_file
+from gridpulse.llm.shared import batches_of, read, row_slices, saved, tokenizer_file
 from gridpulse.llm.tokenizing import part_encoder
 
 #: Price updates that are averaged, averages made at most, and configurations taken at each set of prices.
@@ -40,6 +40,8 @@ RATE = 1.0
 EXCESS = 0.0002
 #: Rank table rows (24 bytes each) up to which it is sent to every task; beyond, the join shuffles.
 BROADCAST_ROWS = 1_000_000
+#: Whole texts that go to a Python worker together; many would take more memory than the tokenizer.
+TEXTS_AT_ONCE = 500
 
 
 def _knapsack(prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,23 +170,27 @@ def cut_documents(docs: DataFrame, encode: Callable[[], Callable[[str], bytes]],
     """
     end = b"" if end_id is None else np.uint32(end_id).tobytes()
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+                        ("ids", pa.binary()), ("part", pa.int32()), ("nth", pa.int64())])
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids, part, seen = encode(), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in (b.iloc[i:i + 1000] for b in batches for i in range(0, len(b), 1000)):  # keeps memory low
+        for batch in row_slices(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"].array, strict=True):
+            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 ids = to_ids(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
                     length = len(own) // 4
-                    rows.append((None if pd.isna(doc_id) else int(doc_id), piece, at // 4, length, own, part,
-                                 int(seen[length])))
+                    rows.append((doc_id, piece, at // 4, length, own, part, int(seen[length])))
                     seen[length] += 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "part", "nth"]).astype(
-                {"doc_id": "Int64"})
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), schema, strict=True)],
+                                                 schema=schema)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInPandas(pieces, "doc_id long, piece int, start long, length long, ids binary, part int, nth long")
+    return texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary, part int, nth long")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -200,27 +206,28 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if counts.count() <= BROADCAST_ROWS:
         ranks = F.broadcast(ranks)
     ranked = pieces.join(ranks, ["part", "length"]).withColumn("rank", F.col("before") + F.col("nth"))
-    kept = ["length", "doc_id", "piece", "start", "ids"]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        part_encoder.cache_clear()  # all texts are tokenised: the words remembered for that are of no more use
         first_of = np.searchsorted(places[:, 0], np.arange(capacity + 2))
         shift = int(places[:, 1].max(initial=0)) + 1
         keys = places[:, 0].astype(object) * shift + places[:, 1] if shift > 1 << 48 else places[:, 0] * shift + places[:, 1]
-        for batch in row_slices(batches):  # the ids stay as they came: they are most of the data
-            length, rank = np.array(batch.column("length")), np.array(batch.column("rank"))
+        for length, rank in ((length.to_numpy(), rank.to_numpy()) for length, rank in batches):
             row = np.searchsorted(keys, length * shift + np.minimum(rank, shift - 1), side="right") - 1
             row = np.maximum(row, first_of[length])
             nth, copies = rank - places[row, 1], places[row, 2]
-            placed = {"sequence_id": places[row, 3] + nth // copies, "offset": places[row, 4] + nth % copies * length}
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, placed.values())], [*kept, *placed])
+            yield pd.DataFrame({"sequence_id": places[row, 3] + nth // copies, "offset": places[row, 4] + nth % copies * length})
 
-    return ranked.select(*kept, "rank").mapInArrow(
-        place, "length long, doc_id long, piece int, start long, ids binary, sequence_id long, offset long")
+    # Only lengths and ranks go to Python: the ids are most of the data.
+    kept = ["length", "doc_id", "piece", "start", "ids"]
+    return ranked.select(*kept, place("length", "rank").alias("place")).select(*kept, "place.*")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int | None, capacity: int = 4096) -> DataFrame:
     """Tokenises, cuts and packs documents: `doc_id, piece, start, length, ids, sequence_id, offset`."""
-    pieces = saved(cut_documents(docs, lambda: part_encoder(tokenizer_path).encode, end_id, capacity), "pieces")
+    with batches_of(docs.sparkSession, TEXTS_AT_ONCE):
+        pieces = saved(cut_documents(docs, lambda: part_encoder(tokenizer_path).encode, end_id, capacity), "pieces")
     return pack_pieces(pieces, capacity)
 
 

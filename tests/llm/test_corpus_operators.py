@@ -116,6 +116,20 @@ def test_packed_sequences_have_no_gaps(spark, docs, empty):
     assert packing.pack_documents(empty, path, 1).count() == 0
 
 
+def test_packing_hands_few_texts_to_a_worker_at_once(spark, monkeypatch):
+    def slices(batches):
+        for batch in batches:
+            assert batch.num_rows <= 500
+            yield batch
+
+    monkeypatch.setattr(packing, "row_slices", slices)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(1200).coalesce(1).selectExpr("id AS doc_id", "'one two' AS text")
+    assert packing.pack_documents(texts, tokenizer_file("word_bpe_49k.json"), 1).count() == 1200
+    assert spark.conf.get(setting) == before
+
+
 def test_pieces_are_those_of_the_library(spark, docs, empty):
     from sentencepiece import SentencePieceProcessor
 
