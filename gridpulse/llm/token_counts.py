Count tokens of unseen words by merging them directly

Symptom: The token counts query (document_token_counts) took 623 CPU seconds per GB of documents, nearly all in Python workers.
Evidence: In one process over 26 million characters, half of the time went into full library calls for words not seen before; each form of a word with marks was encoded anew, and every text built sets of its rare words.
Fix: With byte-level vocabularies, a plain word is merged without the library's splitting and its length is remembered without the marks after it; other words and other vocabularies are still encoded by the library.
Effect: at 0.6 GB of input CPU 554 -> 457 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4730 -> 3117 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 78 -> 46 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 244 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,15 +15,17 @@ the same whatever it holds.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.shared import char_slices, read, tokenizer_file
+from gridpulse.llm.tokenizing import _PLAIN, _byte_letters
 from gridpulse.llm.words import spaced_words
 
 #: Slots of the shared table: at most so many words, each with its length, are sent to a worker.
@@ -34,8 +36,12 @@ PROPOSED, COUNTED = 10_000, 1_000_000
 REMEMBERED = 800_000
 #: Longer words are never proposed.
 LONGEST_PROPOSED = 60
+#: Pieces inside words (marks, line ends and what follows them) whose lengths a worker keeps at hand.
+INNER_PIECES = 1 << 14
 LIMIT = 512
 
+#: A plain word, and maybe a line end and another one: each group is a piece of its own to the split pattern.
+_PLAIN_LINES = re.compile(rf"{_PLAIN.pattern}(?:(\n){_PLAIN.pattern})?")
 
 
 class TokenCounter:
@@ -44,36 +50,48 @@ class TokenCounter:
     def __init__(self, path: str, frequent: Mapping[str, int] | None = None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._frequent = frequent or {}
-        self._known: dict[str, int] = {}
+        self._known = dict(self._frequent)
+        # Byte-level vocabularies split a plain word the same way everywhere, so its pieces can be merged directly.
+        splits = self._tokenizer.pre_tokenizer
+        self._direct = isinstance(splits, ByteLevel) and splits.use_regex and self._tokenizer.normalizer is None
+        self._merge, letters = self._tokenizer.model.tokenize, _byte_letters()
+        self._letters = [letters.get(byte, chr(byte)) for byte in range(256)]
+        self._inner = lru_cache(INNER_PIECES)(self._merged)
 
     def encoded(self, texts: Sequence[str]) -> list[int]:
         """The library's own counts."""
         return [len(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self._known) + len(words) > REMEMBERED:
-            self._known.clear()
-        ordered = list(words)
-        self._known.update(zip(ordered, self.encoded([" " + w for w in ordered]), strict=True))
+    def _merged(self, piece: str) -> int:
+        """Tokens of one piece of the split pattern."""
+        return len(self._merge("".join(map(self._letters.__getitem__, piece.encode()))))
+
+    def _length(self, word: str) -> int:
+        """Tokens of a space and a word; of a plain word only its letters are remembered, as it comes with many marks."""
+        plain = _PLAIN_LINES.fullmatch(word) if self._direct else None
+        first, *others = plain.groups("") if plain else [word]
+        length = self._known.get(first)
+        if length is None:
+            if len(self._known) >= len(self._frequent) + REMEMBERED:
+                self._known = dict(self._frequent)
+            length = self._known[first] = self._merged(" " + first) if plain else self.encoded([" " + word])[0]
+        return length + sum(map(self._inner, filter(None, others)))
 
     def counts(self, texts: Sequence[str]) -> list[int]:
         # Special strings are found before a text is split into words, so texts with one are encoded whole.
         cut = [[t] if any(s in t for s in self._special) else spaced_words(t) for t in texts]
         totals = self.encoded([words[0] for words in cut])
-        lengths = [list(map(self._frequent.get, words[1:])) for words in cut]
-        rare = [[w for w, n in zip(words[1:], own, strict=True) if n is None] if None in own else []
-                for words, own in zip(cut, lengths, strict=True)]
-        different = set(chain.from_iterable(rare))
-        new = different - self._known.keys()
-        if len(self._known) + len(new) > REMEMBERED:
-            new = different
-        self._learn(new)
-        return [total + sum(filter(None, own)) + sum(map(self._known.__getitem__, others))
-                for total, own, others in zip(totals, lengths, rare, strict=True)]
+        for i, (_, *words) in enumerate(cut):
+            lengths = list(map(self._known.get, words))
+            if None in lengths:
+                lengths = [self._length(w) if n is None else n for w, n in zip(words, lengths, strict=True)]
+            totals[i] += sum(lengths)
+        return totals
 
 
 def frequent_lengths(docs: DataFrame, tokenizer: str, slots: int = SLOTS) -> dict[str, int]:

@@ -56,6 +56,26 @@ def test_full_memory_starts_afresh(monkeypatch, texts, vocabulary):
         assert counter.counts([text]) == [len(vocabulary.encode(text, add_special_tokens=False).ids)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_with_marks_count_as_in_the_library(texts, name):
+    from tokenizers import Tokenizer
+
+    library, counter = Tokenizer.from_file(tokenizer_file(name)), token_counts.TokenCounter(tokenizer_file(name))
+    joined = ["a " + w + m + w + n for w in ("word", "Über", "naïve", "don", "ÿ×÷", "s") for m in ("\n", ".\n", "'", ",-", "_", "\n\n", "\r\n")
+              for n in ("", ".", "\n", "'s", " ", "\n x")]
+    for text in [*joined, " ".join(joined), *filter(None, texts)]:
+        assert counter.counts([text]) == [len(library.encode(text, add_special_tokens=False).ids)], text[:100]
+
+
+def test_plain_words_are_merged_once_whatever_marks_follow(monkeypatch):
+    counter, whole = token_counts.TokenCounter(tokenizer_file("byte_bpe_50k.json")), []
+    merge, merged = counter._merge, []
+    monkeypatch.setattr(counter, "_merge", lambda piece: merged.append(piece) or merge(piece))
+    monkeypatch.setattr(counter, "encoded", lambda texts: whole.extend(texts) or [1] * len(texts))
+    counter.counts(["The thonher, thonher. thonher.\nthonher"])
+    assert whole == ["The"] and merged.count("Ġthonher") == 1
+
+
 def plain_alignment(texts):
     """Groups and links as stated, text by text: the tokens' byte ranges from the libraries' own outputs."""
     from sentencepiece import SentencePieceProcessor
