Read token files back without shuffling their coded ids

Symptom: The token files query (token_stream) wrote and read 1146 MB of shuffle for 0.51 GB of documents.
Evidence: 563 MB were the texts, put in order of their ids; 583 MB were the finished token files, shuffled again only to join each segment with the number of ids before its part.
Fix: Those numbers, one small row per written part, are broadcast, so segments are decoded by the tasks that read them.
Effect: at 0.6 GB of input CPU 483 -> 432 s, shuffle 1.38 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3690 -> 3365 s, shuffle 13.76 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 19.67 -> 19.67 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 234 -> 253 s, shuffle 0.40 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -164,9 +164,10 @@ def read_token_files(segments: DataFrame) -> DataFrame:
                     "ids": [ids[e - n:e].tobytes() for e, n in zip(ends, lengths, strict=True)]})
 
     # One row per written part, so numbering them in one task stays small however long the texts are.
+    # Sent to all tasks, they let the coded ids stay where they are read.
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     before = F.coalesce(F.sum("part_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = segments.join(parts.select("part", before.alias("before")), "part")
+    placed = segments.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
     return placed.mapInPandas(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 

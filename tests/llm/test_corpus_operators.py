@@ -72,6 +72,27 @@ def test_token_files_return_every_document_in_order(spark, docs, empty):
     assert token_files.read_token_files(segments).count() == 0
 
 
+def test_reading_token_files_moves_no_coded_ids(spark):
+    segments = spark.createDataFrame([], token_files.SEGMENT_SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        plan = token_files.read_token_files(segments)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_token_files_keep_null_and_repeated_ids_in_order(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    made = [(2, "b"), (None, "z"), (2, "a a"), (1, None), (None, None), (2, "a a")]
+    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    segments = token_files.write_token_files(docs, lambda: token_files.part_encoder(path).encode, 2)
+    found = sorted(token_files.read_token_files(segments).collect(), key=lambda row: row.start)
+    assert [(row.doc_id, row.start, row.n_tokens) for row in found] == [
+        (None, 0, 1), (None, 1, 2), (1, 3, 1), (2, 4, 3), (2, 7, 3), (2, 10, 2)]
+
+
 @pytest.mark.parametrize("seed, capacity", [(1, 64), (2, 100), (3, 4096)])
 def test_sequence_plan_covers_each_length_exactly(seed, capacity):
     rng = np.random.default_rng(seed)
