Search exact largest products for several queries at once

Symptom: The exact products query (embedding_products) took 1054 CPU seconds per GB of embeddings, 886 of them in Python.
Evidence: One stage took nearly all the time. For each query alone it read, copied and fully sorted the candidates of a block and sent its five results to Spark as a table of their own.
Fix: 16 queries now read each group of dimensions together and drop the candidates that none of them needs; only the best are sorted, and the results of a block go back together.
Effect: at 0.6 GB of input CPU 152 -> 110 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3307 -> 967 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 279 -> 72 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 127 -> 118 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, with vectors stored by dimension.
 
-Vectors stand in blocks, one array per dimension.  For each query, scores are
-added up a few dimensions at a time.  What the other dimensions can still add
-is at most the product of the remaining lengths of both vectors, so candidates
-that cannot reach the k-th best any more are dropped, and the rest are moved
-together before the next dimensions are read.
+Vectors stand in blocks, one array per dimension.  For a few queries at once,
+scores are added up a few dimensions at a time.  What the other dimensions can
+still add is at most the product of the remaining lengths of both vectors, so
+candidates that cannot reach the k-th best of any of these queries any more are
+dropped, and the rest are moved together before the next dimensions are read.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from gridpulse.llm.shared import read, saved
 
 #: Vectors in a block of candidates, and of queries.
 CANDIDATES, QUERIES = 8192, 256
-#: Dimensions read at a time.
-STEP = 16
+#: Dimensions read at a time, and queries that read them together; with more queries, fewer candidates can be dropped.
+STEP, TOGETHER = 16, 16
 #: Groups of candidate blocks for each core of the cluster, at most; a group gets every query block once.
 CELLS = 4
 
@@ -53,26 +53,39 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
     return vectors.mapInPandas(build, "dims int, ids binary, columns binary")
 
 
-def best_products(ids: np.ndarray, columns: np.ndarray, own: int, query: np.ndarray, k: int,
-                  rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k largest inner products, ties to smaller ids, without the query's own id.
+def best_products(ids: np.ndarray, columns: np.ndarray, own: np.ndarray, queries: np.ndarray, k: int,
+                  rest: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, ids and scores of the k largest inner products, ties to smaller ids, without its own id.
 
-    `columns` has a row per dimension; `rest[i]` are the candidates' lengths
-    over the dimensions from the i-th step on.
+    `columns` has a row per dimension, `queries` a row per query; `rest[i]` are
+    the candidates' lengths over the dimensions from the i-th step on.
     """
-    alive = np.flatnonzero(ids != own)
-    scores = np.zeros(len(alive))
-    for step, at in enumerate(range(0, len(query), STEP)):
-        part = query[at:at + STEP]
-        scores += part @ (columns[at:at + STEP] if len(alive) == len(ids) else columns[at:at + STEP, alive])
-        ahead = np.sqrt((query[at + STEP:] ** 2).sum())
-        if len(alive) > k and ahead:
-            reach = ahead * rest[step + 1][alive] * (1 + 1e-9)  # covers rounding of the lengths
-            needed = np.partition(scores - reach, -k)[-k]
-            kept = scores + reach >= needed
-            alive, scores = alive[kept], scores[kept]
-    order = np.lexsort((ids[alive], -scores))[:k]
-    return ids[alive[order]], scores[order]
+    alive = np.arange(len(ids))
+    scores = np.where(own[:, None] == ids, -np.inf, 0.0)
+    for step, at in enumerate(range(0, len(columns), STEP)):
+        part = columns[at:at + STEP]
+        scores += queries[:, at:at + STEP] @ (part if len(alive) == len(ids) else part[:, alive])
+        ahead = np.sqrt((queries[:, at + STEP:] ** 2).sum(axis=1))
+        if len(alive) > k and ahead.any():
+            reach = np.outer(ahead, rest[step + 1][alive] * (1 + 1e-9))  # covers rounding of the lengths
+            needed = np.partition(scores - reach, -k, axis=1)[:, -k]
+            kept = (scores + reach >= needed[:, None]).any(axis=0)
+            if not kept.all():
+                alive, scores = alive[kept], scores[:, kept]
+    least = np.partition(scores, -k, axis=1)[:, -k] if len(alive) > k else np.full(len(own), -np.inf)
+    for sums, lowest in zip(scores, least, strict=True):
+        best = np.flatnonzero((sums >= lowest) & (sums > -np.inf))
+        best = best[np.lexsort((ids[alive[best]], -sums[best]))[:k]]
+        yield ids[alive[best]], sums[best]
+
+
+def exact_products(ids: np.ndarray, columns: np.ndarray, own: np.ndarray, queries: np.ndarray,
+                   k: int) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """The same for sums beyond 2^53, in Python's integers, limited to the long range."""
+    for query_id, query in zip(own, queries, strict=True):
+        sums = [sum(int(a) * int(b) for a, b in zip(query, c, strict=True)) for c in columns.T]
+        order = [i for i in sorted(range(len(ids)), key=lambda i: (-sums[i], ids[i])) if ids[i] != query_id][:k]
+        yield ids[order], [max(-(1 << 63), min((1 << 63) - 1, sums[i])) for i in order]
 
 
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -96,17 +109,18 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
                 ids, query_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.query_ids, np.int64)
                 columns = np.frombuffer(row.columns).reshape(row.dims, -1)
                 asked = np.frombuffer(row.query_columns).reshape(row.dims, -1).T
-                squares = np.cumsum((columns ** 2)[::-1], axis=0)[::-1]
-                rest = np.sqrt(np.vstack([squares[::STEP], np.zeros((1, len(ids)))]))
+                squares = np.add.reduceat(columns ** 2, np.arange(0, row.dims, STEP))  # of each step
+                rest = np.sqrt(np.vstack([np.cumsum(squares[::-1], axis=0)[::-1], np.zeros((1, len(ids)))]))
                 exact = rest[0].max() * np.sqrt((asked ** 2).sum(axis=1)).max() < 2**53
-                for own, query in zip(query_ids.tolist(), asked, strict=True):
-                    if exact:
-                        found, scores = best_products(ids, columns, own, query, k, rest)
-                    else:
-                        sums = [sum(int(a) * int(b) for a, b in zip(query, c, strict=True)) for c in columns.T]
-                        order = [i for i in sorted(range(len(ids)), key=lambda i: (-sums[i], ids[i])) if ids[i] != own][:k]
-                        found, scores = ids[order], [max(-(1 << 63), min((1 << 63) - 1, sums[i])) for i in order]
-                    yield pd.DataFrame({"query_id": own, "vec_id": found, "score": np.asarray(scores, np.int64)})
+                if exact:
+                    lists = [best for at in range(0, len(asked), TOGETHER) for best in best_products(
+                        ids, columns, query_ids[at:at + TOGETHER], asked[at:at + TOGETHER], k, rest)]
+                else:
+                    lists = list(exact_products(ids, columns, query_ids, asked, k))
+                yield pd.DataFrame({
+                    "query_id": np.repeat(query_ids, [len(best) for best, _ in lists]),
+                    "vec_id": np.concatenate([best for best, _ in lists]),
+                    "score": np.concatenate([np.asarray(scores, np.int64) for _, scores in lists])})
 
     found = pairs.select("dims", "ids", "columns", "query_ids", "query_columns").mapInPandas(
         search, "query_id long, vec_id long, score long")

@@ -427,6 +427,20 @@ def test_largest_products_are_exact(spark):
     assert [r.vec_id for r in topk.largest_products(huge, huge.where("vec_id = 2"), 5).orderBy("rank").collect()] == [3, 1]
 
 
+@pytest.mark.parametrize("n, dims, falling", [(1, 3, 1.0), (4, 16, 1.0), (300, 40, 1.0), (300, 70, 0.8)])
+def test_queries_searched_together_get_their_own_largest_products(n, dims, falling):
+    rng = np.random.default_rng(n + dims)
+    vectors = np.floor(rng.normal(size=(n, dims)) * 20 * falling ** np.arange(dims))
+    vectors[n // 2:] = vectors[:n - n // 2]  # ties
+    ids = rng.permutation(n) // 2  # most ids twice
+    squares = np.cumsum((vectors.T ** 2)[::-1], axis=0)[::-1]
+    rest = np.sqrt(np.vstack([squares[::topk.STEP], np.zeros((1, n))]))
+    found = topk.best_products(ids, np.ascontiguousarray(vectors.T), ids[:9], vectors[:9], 5, rest)
+    for own, query, (best, scores) in zip(ids[:9], vectors[:9], found, strict=True):
+        wanted = sorted((-int(query @ v), int(i)) for i, v in zip(ids, vectors, strict=True) if i != own)[:5]
+        assert [(-int(s), int(i)) for i, s in zip(best, scores, strict=True)] == wanted
+
+
 def test_pipeline_keeps_the_document_columns(spark, odd_dir):
     import corpus_pipeline
 
